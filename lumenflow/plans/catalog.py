@@ -82,3 +82,137 @@ def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_score_quantiles(films(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view ``films``, used to test the queries above. Means are
+# rounded exactly from integer tenths of a score: round_half_away(T / (10 n), 2) = floor((20T + n) / 2n) / 100.
+RATED = "rating_score > 0 AND NOT isnan(rating_score)"
+TENTHS = "CAST(round(rating_score * 10) AS BIGINT)"
+DECADE = "CAST(floor(year / 10) * 10 AS INTEGER)"
+
+
+def _rounded_mean(tenths_sum: str, n: str) -> str:
+    return f"CAST((20 * {tenths_sum} + {n}) // (2 * {n}) AS DOUBLE) / 100"
+
+
+RATED_TAGS_SQL = f"""
+  SELECT movie_id, title, year, rating_score, {TENTHS} AS tenths, unnest(string_split(genres, '/')) AS genre
+  FROM films WHERE {RATED}"""
+
+GENRE_STATS_SQL = f"""
+WITH t AS ({RATED_TAGS_SQL})
+SELECT genre, count(*) AS movie_count, {_rounded_mean('sum(tenths)', 'count(*)')} AS avg_rating
+FROM t WHERE genre <> '' GROUP BY genre ORDER BY movie_count DESC, genre LIMIT 10
+"""
+
+TOP_RATED_SQL = f"""
+SELECT movie_id, title, year, rating_score, rating_count, genres FROM films
+WHERE {RATED} ORDER BY rating_score DESC, movie_id LIMIT 15
+"""
+
+DECADE_TREND_SQL = f"""
+SELECT {DECADE} AS decade, count(*) AS movie_count, {_rounded_mean(f'sum({TENTHS})', 'count(*)')} AS avg_rating
+FROM films WHERE year > 0 AND {RATED} GROUP BY 1 ORDER BY 1
+"""
+
+BEST_PER_GENRE_SQL = f"""
+WITH t AS ({RATED_TAGS_SQL})
+SELECT genre, max(rating_score) AS rating_score FROM t WHERE genre <> ''
+GROUP BY genre ORDER BY rating_score DESC, genre LIMIT 10
+"""
+
+DECADE_BASELINE_SQL = f"""
+SELECT {DECADE} AS decade, CAST(sum({TENTHS}) AS DOUBLE) / (10 * count(*)) AS decade_avg, count(*) AS n_films
+FROM films WHERE year > 0 AND {RATED} GROUP BY 1
+"""
+
+ABOVE_DECADE_AVG_SQL = f"""
+WITH b AS (
+  SELECT {DECADE} AS decade, sum({TENTHS}) AS t, count(*) AS n
+  FROM films WHERE year > 0 AND {RATED} GROUP BY 1
+), c AS (
+  SELECT f.movie_id, f.title, f.year, f.rating_score, b.t, b.n, CAST(round(f.rating_score * 10) AS BIGINT) AS s
+  FROM films f JOIN b ON CAST(floor(f.year / 10) * 10 AS INTEGER) = b.decade
+  WHERE f.rating_score > 0 AND NOT isnan(f.rating_score)
+)
+SELECT movie_id, title, year, round(rating_score, 2) AS rating_score,
+       {_rounded_mean('t', 'n')} AS decade_avg,
+       CAST((20 * (s * n - t) + n) // (2 * n) AS DOUBLE) / 100 AS diff
+FROM c WHERE s * n > t
+ORDER BY CAST(s * n - t AS DOUBLE) / n DESC, movie_id LIMIT 15
+"""
+
+DECADE_BUCKET_SQL = f"SELECT movie_id, year, {DECADE} AS decade FROM films WHERE year IS NOT NULL"
+
+FILTER_RATED_SQL = f"SELECT movie_id, title, year, rating_score, rating_count, genres FROM films WHERE {RATED}"
+
+EXPLODE_TAGS_SQL = """
+WITH p AS (
+  SELECT movie_id, generate_subscripts(string_split(genres, '/'), 1) AS position,
+         unnest(string_split(genres, '/')) AS genre
+  FROM films)
+SELECT movie_id, CAST(position AS INTEGER) AS position, genre FROM p WHERE genre <> ''
+"""
+
+GENRE_DECADE_MATRIX_SQL = f"""
+WITH t AS (
+  SELECT unnest(string_split(genres, '/')) AS genre, {DECADE} AS decade, {TENTHS} AS tenths
+  FROM films WHERE year > 0 AND {RATED}
+), g AS (
+  SELECT genre, decade, count(*) AS movie_count, sum(tenths) AS t FROM t WHERE genre <> '' GROUP BY 1, 2
+)
+SELECT genre, decade, movie_count, {_rounded_mean('t', 'movie_count')} AS avg_rating,
+       CAST(movie_count AS DOUBLE) / sum(movie_count) OVER (PARTITION BY decade) AS share
+FROM g
+"""
+
+TOP_FILMS_PER_GENRE_SQL = f"""
+WITH t AS ({RATED_TAGS_SQL}),
+d AS (SELECT DISTINCT movie_id, title, rating_score, genre FROM t WHERE genre <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rating_score DESC, movie_id) AS rnk FROM d)
+SELECT genre, CAST(rnk AS INTEGER) AS rank, movie_id, title, rating_score FROM r WHERE rnk <= 3
+"""
+
+DECADE_RANK_SQL = f"""
+WITH f AS (SELECT movie_id, {DECADE} AS decade, rating_score FROM films WHERE year > 0 AND {RATED})
+SELECT movie_id, decade, rating_score,
+       CAST(rank() OVER (PARTITION BY decade ORDER BY rating_score DESC) AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY decade) AS n_in_decade
+FROM f
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+SELECT title, year, count(*) AS n_rows, list_sort(list(movie_id)) AS movie_ids, max(rating_count) AS best_votes
+FROM films WHERE title IS NOT NULL GROUP BY title, year HAVING count(*) >= 2
+"""
+
+GENRE_COOCCURRENCE_SQL = """
+WITH t AS (
+  SELECT DISTINCT movie_id, genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '/')) AS genre FROM films)
+  WHERE genre <> '')
+SELECT a.genre AS tag_a, b.genre AS tag_b, count(*) AS n_films
+FROM t a JOIN t b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY 1, 2
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+SELECT CAST(floor({TENTHS} / 5) AS DOUBLE) / 2 AS bucket, count(*) AS movie_count
+FROM films WHERE {RATED} GROUP BY 1
+"""
+
+# The 29 whitespace code points of the tokenizer, as an RE2 class.
+WS = "[\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+DIRECTOR_STATS_SQL = f"""
+SELECT directors, count(*) AS n_films, {_rounded_mean(f'sum({TENTHS})', 'count(*)')} AS avg_rating,
+       max(rating_score) AS best_score
+FROM films WHERE {RATED} AND directors IS NOT NULL AND NOT regexp_full_match(directors, '{WS}*')
+GROUP BY directors
+"""
+
+COUNTRY_STATS_SQL = f"""
+SELECT countries, count(*) AS n_films, {_rounded_mean(f'sum({TENTHS})', 'count(*)')} AS avg_rating
+FROM films WHERE {RATED} AND countries IS NOT NULL AND NOT regexp_full_match(countries, '{WS}*')
+GROUP BY countries
+"""

@@ -93,3 +93,29 @@ def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = messages(spark, data_dir)
     as_of = msgs.agg(F.max("received_at")).first()[0]
     return ops.silent_devices(ops.telemetry_log(msgs), as_of)
+
+
+# Reference SQL (DuckDB dialect) over a view ``sensor_messages``, used to test the queries above that
+# do not depend on JSON validation (DuckDB's JSON grammar differs from the gateway's on NaN,
+# Infinity and repeated keys).
+UNIQUE_MESSAGES_SQL = "SELECT DISTINCT msg_id, topic, payload, qos, received_at FROM sensor_messages"
+SUBSCRIBED = "(topic = 'edge/sensors' OR starts_with(topic, 'edge/sensors/'))"
+
+TOPIC_FILTER_SQL = f"SELECT msg_id, topic, {SUBSCRIBED} AS subscribed FROM ({UNIQUE_MESSAGES_SQL})"
+
+DEVICE_FROM_TOPIC_SQL = f"""
+SELECT msg_id, coalesce(string_split(topic, '/')[3], 'unknown') AS device_id
+FROM ({UNIQUE_MESSAGES_SQL}) WHERE {SUBSCRIBED}
+"""
+
+TOPIC_VOLUME_SQL = f"""
+SELECT topic, count(*) AS n_messages, CAST(sum(octet_length(payload)) AS BIGINT) AS n_bytes,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({UNIQUE_MESSAGES_SQL}) GROUP BY topic
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT min(msg_id) AS first_msg_id, topic, count(*) AS n_deliveries,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({UNIQUE_MESSAGES_SQL}) GROUP BY topic, payload HAVING count(*) >= 2
+"""

@@ -38,3 +38,52 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.vocabulary_size(lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view ``corpus_lines``, used to test the queries above.
+WS = "[\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+TOKENS_SQL = f"""
+  SELECT line_id, file_name, line_no, line,
+         list_filter(regexp_split_to_array(regexp_replace(line, '^\\x{{FEFF}}', ''), '{WS}+'), lambda x: x <> '') AS toks
+  FROM corpus_lines"""
+
+TOKENIZE_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT line_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS position, unnest(toks) AS token FROM t
+"""
+
+WORD_COUNT_SQL = f"""
+WITH t AS ({TOKENS_SQL}), w AS (SELECT unnest(toks) AS word FROM t)
+SELECT word, count(*) AS count FROM w GROUP BY word ORDER BY count DESC, word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"""
+WITH t AS ({TOKENS_SQL}), w AS (SELECT file_name, unnest(toks) AS word FROM t)
+SELECT file_name, word, count(*) AS count FROM w GROUP BY file_name, word
+"""
+
+BIGRAM_COUNT_SQL = f"""
+WITH t AS ({TOKENS_SQL}),
+p AS (SELECT unnest(list_transform(range(1, len(toks)), lambda i: {{'first': toks[i], 'second': toks[i + 1]}}),
+                    recursive := true) FROM t WHERE len(toks) >= 2)
+SELECT first, second, count(*) AS count FROM p GROUP BY first, second
+"""
+
+REPEATED_LINES_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT line, count(*) AS n_rows, count(DISTINCT file_name) AS n_files FROM t
+WHERE len(toks) > 0 GROUP BY line HAVING count(*) >= 2
+"""
+
+TEXT_FILE_STATS_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE len(toks) = 0) AS n_blank_lines,
+       CAST(sum(len(toks)) AS BIGINT) AS n_tokens, CAST(sum(length(line)) AS BIGINT) AS n_chars,
+       max(line_no) AS max_line_no
+FROM t GROUP BY file_name
+"""
+
+TEXT_LINES_SQL = """
+SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^\\x{FEFF}', '') ELSE line END AS line
+FROM corpus_lines
+"""
