@@ -33,7 +33,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = False) -> DataFrame:
     """Read headed CSV files. With ``schema`` the header's order must match it; without, types are
     inferred (one extra pass)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", str(multiline).lower())
+    # Spark turns a field equal to ``nullValue`` into NULL after unquoting. Reading with a NUL-character
+    # ``nullValue`` keeps the two apart: an unquoted empty field still comes back as NULL, while a quoted
+    # empty field ("") comes back as the empty string.
+    reader = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
+              .option("multiLine", str(multiline).lower()))
     reader = reader.option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
