@@ -137,8 +137,7 @@ def inspect_payload_bytes(payload: bytes | None) -> tuple:
     )
 
 
-@F.pandas_udf(PAYLOAD_STRUCT)
-def inspect_payload(payloads: pd.Series) -> pd.DataFrame:
+def _inspect_batch(payloads: pd.Series) -> pd.DataFrame:
     rows = [inspect_payload_bytes(p) for p in payloads]
     out = pd.DataFrame(rows, columns=[f.name for f in PAYLOAD_STRUCT.fields])
     out["is_object"] = out["is_object"].astype("object")
@@ -147,6 +146,11 @@ def inspect_payload(payloads: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Declared non-deterministic only so that the optimizer never copies the call into both a filter and
+# a projection: each payload is parsed exactly once per plan.
+inspect_payload = F.pandas_udf(_inspect_batch, PAYLOAD_STRUCT).asNondeterministic()
+
+
 def payload_text(payload: str | Column) -> Column:
     """Payload bytes as text; exact for payloads that passed the UTF-8 check."""
     return col_(payload).cast("string")

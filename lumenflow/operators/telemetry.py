@@ -26,7 +26,7 @@ from lumenflow.functions.messages import (
     topic_matches,
 )
 from lumenflow.functions.time import seconds_between, utc_date, utc_hour
-from lumenflow.operators.ordered import broadcast_if_small, latest_marker, with_previous
+from lumenflow.operators.ordered import assign_segments, broadcast_if_small
 
 LOG_COLUMNS = ["msg_id", "topic", "device_id", "payload", "received_at", "qos"]
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
@@ -159,10 +159,8 @@ def sequence_gaps(rd: DataFrame) -> DataFrame:
     order = ["reading_time", "seq", "msg_id"]
     base = (rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull())
             .select("device_id", "msg_id", "seq", "reading_time", utc_hour("reading_time").alias("_b")))
-    prev = with_previous(base, ["device_id"], order, "_b", ["seq"], out="_prev")
-    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("seq") <= F.col("_prev.seq")),
-                                              F.struct(*order)))
-    runs = latest_marker(starts, ["device_id"], order, "_b", "_start", out="_run")
+    runs = assign_segments(base, ["device_id"], order, "_b", ["seq"],
+                           starts=lambda prev, cur: cur["seq"] <= prev["seq"], out="_run")
     return (runs.groupBy("device_id", "_run")
             .agg(F.max_by("seq", F.struct(*order)).alias("last_seq"),
                  F.count(F.lit(1)).alias("n_readings"),
@@ -176,12 +174,11 @@ def device_sessions(rd: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Sessions of device time per device: a gap of ``gap_seconds`` or more starts a new one."""
     base = (rd.filter(F.col("reading_time").isNotNull())
             .select("device_id", "reading_time", utc_hour("reading_time").alias("_b")))
-    prev = with_previous(base, ["device_id"], ["reading_time"], "_b", ["reading_time"], out="_prev")
-    gap = seconds_between("reading_time", "_prev.reading_time")
-    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap >= gap_seconds),
-                                              F.col("reading_time")))
-    sessions = latest_marker(starts, ["device_id"], ["reading_time"], "_b", "_start", out="session_start")
-    return (sessions.groupBy("device_id", "session_start")
+    sessions = assign_segments(
+        base, ["device_id"], ["reading_time"], "_b", ["reading_time"],
+        starts=lambda prev, cur: seconds_between(cur["reading_time"], prev["reading_time"]) >= gap_seconds,
+        out="_session")
+    return (sessions.groupBy("device_id", F.col("_session.reading_time").alias("session_start"))
             .agg(F.max("reading_time").alias("session_end"), F.count(F.lit(1)).alias("n_readings")))
 
 

@@ -17,6 +17,7 @@ def data_root() -> str:
 def spark():
     session = build_session("lumenflow-tests", master="local[4]", shuffle_partitions=8,
                             extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.sql.adaptive.coalescePartitions.enabled": "false",
                                    "spark.checkpoint.dir": tempfile.mkdtemp(prefix="lumenflow-tests-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
