@@ -156,3 +156,8 @@ WITH p AS (
   FROM film_text_rows)
 SELECT line_no, problems FROM p WHERE len(problems) > 0
 """
+
+
+def clean_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning rules alone (drop unscored rows, fill defaults), without writing anything."""
+    return ops.clean_catalog(films(spark, data_dir))

@@ -87,3 +87,8 @@ TEXT_LINES_SQL = """
 SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^\\x{FEFF}', '') ELSE line END AS line
 FROM corpus_lines
 """
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of the whole corpus, most frequent first (no table written)."""
+    return ops.word_count(lines(spark, data_dir))
