@@ -39,6 +39,12 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["msg_id"])
 
 
+def subscribed_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
+    """Subscribed messages, one row per ``msg_id``. Copies share their topic, so the subscription
+    filter runs first and unsubscribed traffic never reaches the deduplication shuffle."""
+    return unique_messages(df.filter(topic_matches("topic", pattern)))
+
+
 def topic_filter(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Every message with a flag telling whether its topic matches the subscription."""
     return unique_messages(df).select("msg_id", "topic", topic_matches("topic", pattern).alias("subscribed"))
@@ -46,8 +52,7 @@ def topic_filter(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame
 
 def device_from_topic(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Device id of each subscribed message: third topic piece, or 'unknown' if there is none."""
-    return (unique_messages(df).filter(topic_matches("topic", pattern))
-            .select("msg_id", topic_device("topic").alias("device_id")))
+    return subscribed_messages(df, pattern).select("msg_id", topic_device("topic").alias("device_id"))
 
 
 def classify_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
@@ -73,18 +78,18 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 
 def validate_payload(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Per subscribed message: valid UTF-8 holding exactly one JSON value."""
-    return (classify_messages(unique_messages(df), pattern)
+    return (classify_messages(subscribed_messages(df, pattern), pattern)
             .select("msg_id", F.col("check.reason").isNull().alias("valid")))
 
 
 def telemetry_log(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """The telemetry log: one row per valid subscribed message."""
-    return log_rows(classify_messages(unique_messages(df), pattern))
+    return log_rows(classify_messages(subscribed_messages(df, pattern), pattern))
 
 
 def rejected_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """The quarantine: one row per subscribed message that fails validation, with the reason."""
-    return rejected_rows(classify_messages(unique_messages(df), pattern))
+    return rejected_rows(classify_messages(subscribed_messages(df, pattern), pattern))
 
 
 def latest_per_device(log: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def latest_per_device(log: DataFrame) -> DataFrame:
 
 def decode_telemetry(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Reading fields of every valid subscribed message whose payload is a JSON object."""
-    c = classify_messages(unique_messages(df), pattern)
+    c = classify_messages(subscribed_messages(df, pattern), pattern)
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object"))
             .select("msg_id", "check.device_id", "check.seq", "check.temperature", "check.humidity",
                     "check.voltage", F.timestamp_micros("check.reading_us").alias("reading_time")))
@@ -240,7 +245,7 @@ def duplicate_deliveries(df: DataFrame) -> DataFrame:
 
 def device_message_quality(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Per topic device: subscribed messages, logged ones and rejections by reason."""
-    c = classify_messages(unique_messages(df), pattern)
+    c = classify_messages(subscribed_messages(df, pattern), pattern)
     reason = F.col("check.reason")
     agg = c.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -253,7 +258,7 @@ def device_message_quality(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) ->
 
 def device_id_mismatch(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Valid messages whose payload names another device than their topic."""
-    c = classify_messages(unique_messages(df), pattern)
+    c = classify_messages(subscribed_messages(df, pattern), pattern)
     payload_device = F.col("check.device_id")
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object") & payload_device.isNotNull()
                      & (payload_device != F.col("device_id")))

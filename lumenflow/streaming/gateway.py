@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import SENSOR_SUBSCRIPTION
 from lumenflow.functions.time import utc_date
-from lumenflow.operators.telemetry import classify_messages, latest_per_device, log_rows
+from lumenflow.operators.telemetry import classify_messages, latest_per_device, log_rows, subscribed_messages
 from lumenflow.sources.stream import message_stream
 from lumenflow.streaming.sinks import idempotent_append, overwrite_batch, read_or_empty
 
@@ -64,7 +64,7 @@ class GatewayTables:
 def process_messages(batch: DataFrame, batch_id: int, tables: GatewayTables,
                      pattern: str = SENSOR_SUBSCRIPTION) -> None:
     """Handle one micro-batch of landed messages (also callable on a batch DataFrame)."""
-    unique = batch.dropDuplicates(["msg_id"])
+    unique = subscribed_messages(batch, pattern)
     classified = (classify_messages(unique, pattern).withColumn("day", utc_date("received_at"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
