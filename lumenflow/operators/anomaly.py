@@ -44,9 +44,10 @@ def fit_device_model(rd: DataFrame, min_readings: int = 10, rel_ridge: float = 1
 
 def score_readings(rd: DataFrame, model: DataFrame, threshold: float = CHI2_3DOF_999) -> DataFrame:
     """Add ``score`` (Mahalanobis distance) and ``is_anomaly`` to readings; readings of devices
-    without a model, or with a missing field, keep NULL scores. ``model`` should be broadcastable
-    (one row per device)."""
-    joined = rd.join(F.broadcast(model), "device_id", "left")
+    without a model, or with a missing field, keep NULL scores. The model has one row per device;
+    Spark broadcasts it when its stored size is under the broadcast threshold and otherwise joins by
+    device (a stream-static join on a stream)."""
+    joined = rd.join(model, "device_id", "left")
     x = {k: F.col(f) - F.col(f"mean_{f}") for k, f in zip("thv", FEATURES)}
     d2 = (F.col("i_tt") * x["t"] * x["t"] + F.col("i_hh") * x["h"] * x["h"] + F.col("i_vv") * x["v"] * x["v"]
           + 2 * (F.col("i_th") * x["t"] * x["h"] + F.col("i_tv") * x["t"] * x["v"] + F.col("i_hv") * x["h"] * x["v"]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenflow.functions.catalog import exact_mean, is_rated
+from lumenflow.functions.catalog import exact_mean
 from lumenflow.functions.numbers import (
     is_whole,
     parse_double,

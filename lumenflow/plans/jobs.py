@@ -23,7 +23,6 @@ from lumenflow.session import run_dir
 from lumenflow.sources.csv import csv_scan_multiline
 from lumenflow.sources.tables import FILMS_SCHEMA, read_table
 from lumenflow.streaming.gateway import GatewayTables, process_messages, read_rejected, read_state
-from lumenflow.streaming.sinks import read_or_empty
 
 
 @dataclass
@@ -158,7 +157,3 @@ def run_top_rated_benchmark(spark: SparkSession, csv_path: str, output_dir: str,
     films = csv_scan_multiline(spark, csv_path, FILMS_SCHEMA)
     cat.top_rated(films, n).write.mode("overwrite").parquet(f"{output_dir}/top_rated")
     return BenchmarkResult(f"{output_dir}/top_rated", time.perf_counter() - start)
-
-
-def read_result(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_or_empty(spark, path, schema)

@@ -52,8 +52,3 @@ def read_text_files(spark: SparkSession, path: str, file_col: str = "file_name")
     manifest = spark.read.parquet(f"{path}/manifest")
     return (lines.join(broadcast_if_small(manifest), "file_key", "inner")
             .select(file_col, "line_no", "line"))
-
-
-def text_lines_from_table(df: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """The lines of a stored line table, in the reader's layout."""
-    return df.select(file_col, "line_no", "line")

@@ -21,9 +21,15 @@ def stream_readings(messages: DataFrame) -> DataFrame:
 
 
 def start_anomaly_scoring(spark: SparkSession, source_dir: str, model_path: str, output_dir: str,
-                          checkpoint_dir: str, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                          checkpoint_dir: str, glob: str | None = None, available_now: bool = True,
+                          since=None) -> StreamingQuery:
+    """Score readings landing in ``source_dir`` (only those received at or after ``since``, if given)
+    against the model stored at ``model_path`` and append them to ``output_dir``."""
     model = spark.read.parquet(model_path)
-    scored = score_readings(stream_readings(message_stream(spark, source_dir, glob)), model)
+    messages = message_stream(spark, source_dir, glob)
+    if since is not None:
+        messages = messages.filter(F.col("received_at") >= F.lit(since))
+    scored = score_readings(stream_readings(messages), model)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
