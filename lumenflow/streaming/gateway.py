@@ -24,7 +24,7 @@ from lumenflow.functions.messages import SENSOR_SUBSCRIPTION
 from lumenflow.functions.time import utc_date
 from lumenflow.operators.telemetry import classify_messages, latest_per_device, log_rows, subscribed_messages
 from lumenflow.sources.stream import message_stream
-from lumenflow.streaming.sinks import idempotent_append, overwrite_batch, read_or_empty
+from lumenflow.streaming.sinks import idempotent_append, overwrite_batch, partition_values, read_or_empty
 
 LOG_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
@@ -68,11 +68,12 @@ def process_messages(batch: DataFrame, batch_id: int, tables: GatewayTables,
     classified = (classify_messages(unique, pattern).withColumn("day", utc_date("received_at"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        days = partition_values(classified)
         valid = log_rows(classified).withColumn("day", utc_date("received_at"))
-        idempotent_append(valid, tables.log, ["msg_id"], batch_id).unpersist()
+        idempotent_append(valid, tables.log, ["msg_id"], batch_id, parts=days)
         bad = (classified.filter(F.col("check.reason").isNotNull())
                .select("msg_id", "topic", F.col("check.reason").alias("reason"), "day"))
-        idempotent_append(bad, tables.rejected, ["msg_id"], batch_id).unpersist()
+        idempotent_append(bad, tables.rejected, ["msg_id"], batch_id, parts=days)
         overwrite_batch(latest_per_device(valid), tables.state, batch_id)
     finally:
         classified.unpersist()
