@@ -22,7 +22,14 @@ from lumenflow.functions.time import utc_date
 from lumenflow.session import run_dir
 from lumenflow.sources.csv import csv_scan_multiline
 from lumenflow.sources.tables import FILMS_SCHEMA, read_table
-from lumenflow.streaming.gateway import GatewayTables, process_messages, read_rejected, read_state
+from lumenflow.streaming.gateway import (
+    GatewayTables,
+    append_rejected,
+    classify_batch,
+    read_rejected,
+    read_state,
+    upsert_state,
+)
 
 
 @dataclass
@@ -133,14 +140,14 @@ def telemetry_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest payload per device, upserted into the gateway's state table in one batch."""
     out = run_dir(spark, "latest_per_device")
-    process_messages(read_table(spark, data_dir, "sensor_messages"), 0, GatewayTables(out))
+    upsert_state(classify_batch(read_table(spark, data_dir, "sensor_messages")), 0, GatewayTables(out))
     return read_state(spark, out)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid subscribed messages, appended to the gateway's quarantine table in one batch."""
     out = run_dir(spark, "rejected_messages")
-    process_messages(read_table(spark, data_dir, "sensor_messages"), 0, GatewayTables(out))
+    append_rejected(classify_batch(read_table(spark, data_dir, "sensor_messages")), 0, GatewayTables(out))
     return read_rejected(spark, out)
 
 

@@ -61,20 +61,38 @@ class GatewayTables:
         return f"{self.output_dir}/state"
 
 
+def classify_batch(batch: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
+    """Subscribed messages of a batch, once per msg_id, with device id, payload check and arrival day."""
+    return classify_messages(subscribed_messages(batch, pattern), pattern).withColumn("day", utc_date("received_at"))
+
+
+def append_log(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None) -> None:
+    """Append the valid messages to the telemetry log (partitioned by arrival day)."""
+    valid = log_rows(classified).withColumn("day", utc_date("received_at"))
+    idempotent_append(valid, tables.log, ["msg_id"], batch_id, parts=days)
+
+
+def append_rejected(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None) -> None:
+    """Append the invalid messages, with their reason, to the quarantine."""
+    bad = (classified.filter(F.col("check.reason").isNotNull())
+           .select("msg_id", "topic", F.col("check.reason").alias("reason"), "day"))
+    idempotent_append(bad, tables.rejected, ["msg_id"], batch_id, parts=days)
+
+
+def upsert_state(classified: DataFrame, batch_id: int, tables: GatewayTables) -> None:
+    """Upsert the latest payload of every device seen in the batch into the state table."""
+    overwrite_batch(latest_per_device(log_rows(classified)), tables.state, batch_id)
+
+
 def process_messages(batch: DataFrame, batch_id: int, tables: GatewayTables,
                      pattern: str = SENSOR_SUBSCRIPTION) -> None:
     """Handle one micro-batch of landed messages (also callable on a batch DataFrame)."""
-    unique = subscribed_messages(batch, pattern)
-    classified = (classify_messages(unique, pattern).withColumn("day", utc_date("received_at"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    classified = classify_batch(batch, pattern).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = partition_values(classified)
-        valid = log_rows(classified).withColumn("day", utc_date("received_at"))
-        idempotent_append(valid, tables.log, ["msg_id"], batch_id, parts=days)
-        bad = (classified.filter(F.col("check.reason").isNotNull())
-               .select("msg_id", "topic", F.col("check.reason").alias("reason"), "day"))
-        idempotent_append(bad, tables.rejected, ["msg_id"], batch_id, parts=days)
-        overwrite_batch(latest_per_device(valid), tables.state, batch_id)
+        append_log(classified, batch_id, tables, days)
+        append_rejected(classified, batch_id, tables, days)
+        upsert_state(classified, batch_id, tables)
     finally:
         classified.unpersist()
 
