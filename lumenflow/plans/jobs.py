@@ -45,15 +45,15 @@ def run_cleaning_job(films: DataFrame, output_dir: str, preview_rows: int = 10)
     """Profile missing values of the raw table, drop unscored rows, fill defaults, write the cleaned
     table, and report counts, a numeric summary and the first cleaned rows."""
     profile = cln.missing_profile(films)
-    profile.write.mode("overwrite").parquet(f"{output_dir}/missing_profile")
+    profile.write.mode("errorifexists").parquet(f"{output_dir}/missing_profile")
     audit = cln.clean_audit(films)
-    audit.write.mode("overwrite").parquet(f"{output_dir}/clean_audit")
+    audit.write.mode("errorifexists").parquet(f"{output_dir}/clean_audit")
     cleaned_path = f"{output_dir}/cleaned"
-    cln.clean_catalog(films).write.mode("overwrite").parquet(cleaned_path)
+    cln.clean_catalog(films).write.mode("errorifexists").parquet(cleaned_path)
     spark = films.sparkSession
     cleaned = spark.read.schema(films.schema).parquet(cleaned_path)
     summary = cln.numeric_summary(cleaned)
-    summary.write.mode("overwrite").parquet(f"{output_dir}/numeric_summary")
+    summary.write.mode("errorifexists").parquet(f"{output_dir}/numeric_summary")
     return CleaningReport(
         cleaned_path=cleaned_path,
         profile=[r.asDict() for r in spark.read.parquet(f"{output_dir}/missing_profile").collect()],
@@ -81,11 +81,11 @@ def run_analysis_job(films: DataFrame, output_dir: str) -> DataFrame:
     """Run Q1 to Q5 on the raw catalog, write each result as its own table, and return
     (query, result_rows) read back from the written tables."""
     overview = cln.table_overview(films)
-    overview.write.mode("overwrite").parquet(f"{output_dir}/table_overview")
+    overview.write.mode("errorifexists").parquet(f"{output_dir}/table_overview")
     spark = films.sparkSession
     counts = []
     for name, query in ANALYSIS_QUERIES.items():
-        query(films).write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        query(films).write.mode("errorifexists").parquet(f"{output_dir}/{name}")
         counts.append(spark.read.parquet(f"{output_dir}/{name}")
                       .agg(F.count(F.lit(1)).alias("result_rows"))
                       .select(F.lit(name).alias("query"), "result_rows"))
@@ -102,7 +102,7 @@ def film_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_word_count_job(lines: DataFrame, output_dir: str, line: str = "line") -> DataFrame:
     """Count every token of every line and write the counts as a table, most frequent first."""
     path = f"{output_dir}/word_counts"
-    txt.word_count(lines, line).write.mode("overwrite").parquet(path)
+    txt.word_count(lines, line).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.parquet(path).orderBy(F.col("count").desc(), F.col("word").asc())
 
 
@@ -114,8 +114,8 @@ def run_row_validation(text_rows: DataFrame, output_dir: str) -> tuple[str, str]
     """Quarantine failing rows of the text export (with their problems) and write passing rows
     typed. Returns (valid_path, quarantine_path)."""
     valid, failing = cln.validate_film_rows(text_rows)
-    valid.write.mode("overwrite").parquet(f"{output_dir}/valid")
-    failing.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    valid.write.mode("errorifexists").parquet(f"{output_dir}/valid")
+    failing.write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     return f"{output_dir}/valid", f"{output_dir}/quarantine"
 
 
@@ -126,7 +126,9 @@ def film_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_log_by_day(log: DataFrame, path: str) -> None:
-    """Write the telemetry log partitioned by UTC arrival day; a rewritten day replaces the old one."""
+    """Write the telemetry log partitioned by UTC arrival day. Only the days present in ``log`` are
+    replaced (dynamic partition overwrite), so rewriting a day never duplicates it and other days
+    stay untouched."""
     (log.withColumn("day", utc_date("received_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
@@ -162,5 +164,5 @@ def run_top_rated_benchmark(spark: SparkSession, csv_path: str, output_dir: str,
     write the result, and time read plus query end to end."""
     start = time.perf_counter()
     films = csv_scan_multiline(spark, csv_path, FILMS_SCHEMA)
-    cat.top_rated(films, n).write.mode("overwrite").parquet(f"{output_dir}/top_rated")
+    cat.top_rated(films, n).write.mode("errorifexists").parquet(f"{output_dir}/top_rated")
     return BenchmarkResult(f"{output_dir}/top_rated", time.perf_counter() - start)

@@ -71,5 +71,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     costs a re-read rather than a recomputation of everything upstream."""
     spark = df.sparkSession
     path = f"{run_dir(spark, name)}/table"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

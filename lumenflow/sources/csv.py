@@ -24,8 +24,8 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed UTF-8 CSV files (one per partition)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed UTF-8 CSV files (one per partition) into a new folder."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 

@@ -40,10 +40,10 @@ def write_text_files(df: DataFrame, path: str, file_col: str = "file_name", orde
     """Write one UTF-8 text file per distinct ``file_col``, lines in ``order_col`` order, each ended by
     LF. Files go to ``path/files/file_key=<hash>/``; ``path/manifest`` maps keys back to names."""
     keyed = df.withColumn("file_key", F.xxhash64(file_col))
-    keyed.select("file_key", file_col).distinct().write.mode("overwrite").parquet(f"{path}/manifest")
+    keyed.select("file_key", file_col).distinct().write.mode("errorifexists").parquet(f"{path}/manifest")
     (keyed.repartition("file_key").sortWithinPartitions("file_key", order_col)
      .select("file_key", line_col)
-     .write.mode("overwrite").option("lineSep", LINE_SEP).partitionBy("file_key").text(f"{path}/files"))
+     .write.mode("errorifexists").option("lineSep", LINE_SEP).partitionBy("file_key").text(f"{path}/files"))
 
 
 def read_text_files(spark: SparkSession, path: str, file_col: str = "file_name") -> DataFrame:
