@@ -139,3 +139,25 @@ def test_python_json_is_the_grammar_for_real_payloads(spark, sf_tiny):
         except ValueError:
             expected = INVALID_JSON
         assert inspect_payload_bytes(p)[0] == expected
+
+
+def test_hourly_stats_stream_equals_batch_with_late_files(spark, sf_tiny):
+    from lumenflow.streaming.readings import read_device_hourly_stats, start_device_hourly_stats
+
+    batch = read_table(spark, sf_tiny, "sensor_messages")
+    rows = sorted((tuple(r) for r in batch.collect()), key=lambda r: r[4])
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="hourly-")
+    # arrival order is shuffled across files: the second file holds the oldest readings
+    _land(rows[len(rows) // 2:], landing, "part-0.parquet")
+    start_device_hourly_stats(spark, landing, f"{out}/t", f"{out}/c", glob="*.parquet").awaitTermination()
+    _land(rows[: len(rows) // 2 + 10], landing, "part-1.parquet")
+    start_device_hourly_stats(spark, landing, f"{out}/t", f"{out}/c", glob="*.parquet").awaitTermination()
+    got = {(r.device_id, r.hour): r for r in read_device_hourly_stats(spark, f"{out}/t").collect()}
+    want = {(r.device_id, r.hour): r for r in tel.device_hourly_stats(tel.readings(batch)).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert g.n_readings == w.n_readings
+        for f in ("avg_temperature", "min_temperature", "max_temperature", "avg_humidity", "avg_voltage"):
+            assert (g[f] is None and w[f] is None) or g[f] == pytest.approx(w[f], rel=1e-12)
