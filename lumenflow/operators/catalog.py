@@ -228,3 +228,25 @@ def genre_score_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (rated_tag_scores(df).groupBy("genre")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("genre", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def genre_tag_variants(df: DataFrame) -> DataFrame:
+    """Tags written in more than one way (padding, letter case) that mean the same tag: per
+    normalised tag (whitespace-trimmed, lower-cased), its distinct spellings and the films using it.
+    The spellings of one tag are few, so they are returned as a sorted array."""
+    tags = explode_tags(df).withColumn("tag", F.lower(strip_whitespace("genre"))).filter(F.col("tag") != "")
+    return (tags.groupBy("tag")
+            .agg(F.array_sort(F.collect_set("genre")).alias("spellings"),
+                 F.countDistinct("movie_id").alias("n_films"))
+            .filter(F.size("spellings") >= 2)
+            .select("tag", F.size("spellings").cast("long").alias("n_spellings"), "spellings", "n_films"))
+
+
+def implausible_years(df: DataFrame, first_year: int = 1888, last_year: int = 2030) -> DataFrame:
+    """Films whose release year is set (non-zero) but outside ``first_year``..``last_year``, with
+    the reason; year 0 is the catalog's placeholder for unknown and is not reported."""
+    year = F.col("year")
+    reason = (F.when(year < first_year, F.lit("before_first_year"))
+              .when(year > last_year, F.lit("after_last_year")))
+    return (df.filter(year.isNotNull() & (year != 0) & ((year < first_year) | (year > last_year)))
+            .select("movie_id", "title", "year", reason.alias("reason")))

@@ -216,3 +216,25 @@ SELECT countries, count(*) AS n_films, {_rounded_mean(f'sum({TENTHS})', 'count(*
 FROM films WHERE {RATED} AND countries IS NOT NULL AND NOT regexp_full_match(countries, '{WS}*')
 GROUP BY countries
 """
+
+
+def genre_tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.genre_tag_variants(films(spark, data_dir))
+
+
+def implausible_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.implausible_years(films(spark, data_dir))
+
+
+GENRE_TAG_VARIANTS_SQL = f"""
+WITH p AS (SELECT movie_id, unnest(string_split(genres, '/')) AS genre FROM films),
+t AS (SELECT movie_id, genre, lower(regexp_replace(genre, '^{WS}+|{WS}+$', '', 'g')) AS tag FROM p WHERE genre <> '')
+SELECT tag, count(DISTINCT genre) AS n_spellings, list_sort(list(DISTINCT genre)) AS spellings,
+       count(DISTINCT movie_id) AS n_films
+FROM t WHERE tag <> '' GROUP BY tag HAVING count(DISTINCT genre) >= 2
+"""
+
+IMPLAUSIBLE_YEARS_SQL = """
+SELECT movie_id, title, year, CASE WHEN year < 1888 THEN 'before_first_year' ELSE 'after_last_year' END AS reason
+FROM films WHERE year IS NOT NULL AND year <> 0 AND (year < 1888 OR year > 2030)
+"""

@@ -107,3 +107,7 @@ SELECT hour, served_by, n_requests, CAST(n_requests AS DOUBLE) / sum(n_requests)
 FROM (SELECT {HOUR} AS hour, served_by, count(*) AS n_requests, avg(latency_ms) AS mean_latency_ms
       FROM ({UNIQUE_REQUESTS_SQL}) WHERE served_by IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def replica_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.replica_error_rates(requests(spark, data_dir))

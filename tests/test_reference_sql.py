@@ -23,6 +23,8 @@ CASES = {
     "score_histogram": (catalog.score_histogram, catalog.SCORE_HISTOGRAM_SQL, False),
     "director_stats": (catalog.director_stats, catalog.DIRECTOR_STATS_SQL, False),
     "country_stats": (catalog.country_stats, catalog.COUNTRY_STATS_SQL, False),
+    "genre_tag_variants": (catalog.genre_tag_variants, catalog.GENRE_TAG_VARIANTS_SQL, False),
+    "implausible_years": (catalog.implausible_years, catalog.IMPLAUSIBLE_YEARS_SQL, False),
     "missing_profile": (cleaning.missing_profile, cleaning.MISSING_PROFILE_SQL, True),
     "clean_audit": (cleaning.clean_audit, cleaning.CLEAN_AUDIT_SQL, False),
     "numeric_summary": (cleaning.numeric_summary, cleaning.NUMERIC_SUMMARY_SQL, False),
