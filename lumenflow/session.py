@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "lumenflow", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app_name: str = "lumenflow", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     Adaptive execution stays on so that joins against small aggregates become broadcasts at
-    run time, skewed shuffle partitions are split and tiny ones coalesced.
+    run time, skewed shuffle partitions are split and tiny ones coalesced. ``shuffle_partitions``
+    should be sized to the data (a few hundred MB per partition); local sessions default to 8.
     """
+    if shuffle_partitions is None and (master or "").startswith("local"):
+        shuffle_partitions = 8
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +32,8 @@ def build_session(app_name: str = "lumenflow", master: str | None = None, shuffl
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
