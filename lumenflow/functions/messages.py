@@ -1,8 +1,8 @@
 """Broker messages: subscription matching, device id from the topic, payload validation and decoding.
 
-Validation follows Python's ``json`` module, the parser the gateway this replaces used: any single
-JSON value is valid, NaN / Infinity literals and repeated keys are accepted, and anything after the
-value (other than space, tab, CR, LF) is not. Spark's JSON readers disagree with that grammar on those
+Validation follows the grammar of Python's ``json`` module: any single JSON value is valid, NaN /
+Infinity literals and repeated keys are accepted, and anything after the value (other than space,
+tab, CR, LF) is not. Spark's JSON readers disagree with that grammar on those
 edge cases, so the check runs in an Arrow-batched pandas UDF; it also decodes the reading fields in
 the same pass so that a payload is parsed once.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import sys
 from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
 
@@ -64,7 +63,7 @@ def topic_matches(topic: str | Column, pattern: str = SENSOR_SUBSCRIPTION) -> Co
             regex_tail = "(/.*)?" if i > 0 else ".*"
             parts.append(regex_tail)
             break
-        piece = "[^/]*" if level == "+" else re.escape(level)
+        piece = "[^/]*" if level == "+" else "\\Q" + level.replace("\\E", "\\E\\\\E\\Q") + "\\E"
         parts.append(("/" if i > 0 else "") + piece)
     cond = t.rlike("^(?s)" + "".join(parts) + "$")
     if levels[0] in ("+", "#"):

@@ -161,3 +161,24 @@ def test_hourly_stats_stream_equals_batch_with_late_files(spark, sf_tiny):
         assert g.n_readings == w.n_readings
         for f in ("avg_temperature", "min_temperature", "max_temperature", "avg_humidity", "avg_voltage"):
             assert (g[f] is None and w[f] is None) or g[f] == pytest.approx(w[f], rel=1e-12)
+
+
+@pytest.mark.parametrize("pattern, matching", [
+    ("edge/sensors/#", {"edge/sensors", "edge/sensors/", "edge/sensors/a/telemetry", "edge/sensors//telemetry"}),
+    ("edge/+/a/telemetry", {"edge/sensors/a/telemetry", "edge/x.y/a/telemetry"}),
+    ("edge/sensors/+/telemetry", {"edge/sensors/a/telemetry", "edge/sensors//telemetry"}),
+    ("+/sensors/#", {"edge/sensors", "edge/sensors/", "edge/sensors/a/telemetry", "edge/sensors//telemetry"}),
+    ("#", {"edge/sensors", "edge/sensors/", "edge/sensors/a/telemetry", "edge/x.y/a/telemetry",
+           "Edge/Sensors/a", "edge/sensorsX/a", "/edge/sensors/a", "edge/sensors//telemetry",
+           "edgeXx.y/a/telemetry"}),
+    ("edge/x.y/+/telemetry", {"edge/x.y/a/telemetry"}),
+])
+def test_subscription_wildcards(spark, pattern, matching):
+    from lumenflow.functions.messages import topic_matches
+
+    topics = ["edge/sensors", "edge/sensors/", "edge/sensors/a/telemetry", "edge/x.y/a/telemetry",
+              "Edge/Sensors/a", "edge/sensorsX/a", "/edge/sensors/a", "edge/sensors//telemetry",
+              "$SYS/broker", "edgeXx.y/a/telemetry"]
+    df = spark.createDataFrame([(t,) for t in topics], "topic string")
+    got = {r.topic for r in df.filter(topic_matches("topic", pattern)).collect()}
+    assert got == matching
