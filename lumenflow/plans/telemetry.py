@@ -107,6 +107,8 @@ def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIQUE_MESSAGES_SQL = "SELECT DISTINCT msg_id, topic, payload, qos, received_at FROM sensor_messages"
 SUBSCRIBED = "(topic = 'edge/sensors' OR starts_with(topic, 'edge/sensors/'))"
 
+SUBSCRIBED_ROWS_SQL = f"SELECT msg_id, topic, payload, qos, received_at FROM sensor_messages WHERE {SUBSCRIBED}"
+
 TOPIC_FILTER_SQL = f"SELECT msg_id, topic, {SUBSCRIBED} AS subscribed FROM ({UNIQUE_MESSAGES_SQL})"
 
 DEVICE_FROM_TOPIC_SQL = f"""
