@@ -34,6 +34,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def adaptive_time_bucket(df: DataFrame, keys: Sequence[str], time_col: str, out: str = "_b",
+                         rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add bucket index ``out``: the row's time within its key, cut into equal spans sized so that a
+    key's bucket holds about ``rows_per_bucket`` rows on average. A key with a third of all rows gets
+    correspondingly narrow buckets; a quiet key gets one bucket. Rows with a NULL time get none.
+
+    The per-key statistics (count and time span) are one row per key and are joined back after a
+    size check."""
+    keys = list(keys)
+    us = F.unix_micros(F.col(time_col))
+    stats = (df.filter(F.col(time_col).isNotNull()).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")))
+    span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
+    width = F.greatest(F.lit(1.0), F.least(span, F.ceil(span * F.lit(float(rows_per_bucket)) / F.col("_n"))))
+    stats = stats.select(*keys, "_t0", width.cast("long").alias("_w"))
+    bucketed = df.join(broadcast_if_small(stats), keys, "left")
+    index = F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")
+    return bucketed.withColumn(out, index).drop("_t0", "_w")
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 

@@ -26,7 +26,7 @@ from lumenflow.functions.messages import (
     topic_matches,
 )
 from lumenflow.functions.time import seconds_between, utc_date, utc_hour
-from lumenflow.operators.ordered import assign_segments, broadcast_if_small
+from lumenflow.operators.ordered import adaptive_time_bucket, assign_segments, broadcast_if_small
 
 LOG_COLUMNS = ["msg_id", "topic", "device_id", "payload", "received_at", "qos"]
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
@@ -158,12 +158,14 @@ def range_alerts(rd: DataFrame, ranges: dict | None = None) -> DataFrame:
             .select("msg_id", "field", "device_id", "reading_time", "value"))
 
 
-def sequence_gaps(rd: DataFrame) -> DataFrame:
+def sequence_gaps(rd: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Runs of increasing sequence numbers per device (a run restarts where seq does not grow) and
     the numbers lost inside each run."""
     order = ["reading_time", "seq", "msg_id"]
-    base = (rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull())
-            .select("device_id", "msg_id", "seq", "reading_time", utc_hour("reading_time").alias("_b")))
+    base = adaptive_time_bucket(
+        rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull())
+        .select("device_id", "msg_id", "seq", "reading_time"),
+        ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket)
     runs = assign_segments(base, ["device_id"], order, "_b", ["seq"],
                            starts=lambda prev, cur: cur["seq"] <= prev["seq"], out="_run")
     return (runs.groupBy("device_id", "_run")
@@ -175,10 +177,10 @@ def sequence_gaps(rd: DataFrame) -> DataFrame:
                     (F.col("last_seq") - F.col("_run.seq") + 1 - F.col("_distinct")).alias("missing")))
 
 
-def device_sessions(rd: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def device_sessions(rd: DataFrame, gap_seconds: int = 300, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Sessions of device time per device: a gap of ``gap_seconds`` or more starts a new one."""
-    base = (rd.filter(F.col("reading_time").isNotNull())
-            .select("device_id", "reading_time", utc_hour("reading_time").alias("_b")))
+    base = adaptive_time_bucket(rd.filter(F.col("reading_time").isNotNull()).select("device_id", "reading_time"),
+                                ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket)
     sessions = assign_segments(
         base, ["device_id"], ["reading_time"], "_b", ["reading_time"],
         starts=lambda prev, cur: seconds_between(cur["reading_time"], prev["reading_time"]) >= gap_seconds,

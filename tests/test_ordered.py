@@ -94,3 +94,11 @@ def test_segments_do_not_depend_on_bucket_width(spark):
         return {(r.msg_id, r.segment.msg_id) for r in out.select("msg_id", "segment").collect()}
 
     assert segments(60) == segments(3600) == segments(10 ** 9)
+
+
+def test_results_do_not_depend_on_rows_per_bucket(spark):
+    df = spark.createDataFrame(_readings(seed=13), READING_SCHEMA)
+    for op in (device_sessions, sequence_gaps):
+        tiny = sorted(tuple(r) for r in op(df, rows_per_bucket=7).collect())
+        big = sorted(tuple(r) for r in op(df, rows_per_bucket=10 ** 9).collect())
+        assert tiny == big
