@@ -59,3 +59,27 @@ def test_file_stats_add_up(spark, sf_tiny):
     stats = txt.text_file_stats(lines).collect()
     assert sum(r.n_lines for r in stats) == lines.count()
     assert sum(r.n_tokens for r in stats) == sum(len(_python_tokens(r.line)) for r in lines.collect())
+
+
+def test_random_lines_tokenize_like_python(spark):
+    import random
+
+    rng = random.Random(17)
+    whitespace = [chr(c) for c in (*range(0x9, 0xE), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680,
+                                   *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    # look-alikes that are not separators, plus ordinary characters of several scripts
+    other = ["a", "Z", "9", ".", ",", "é", "中", "文", "​", "﻿", "᠎", "-", "'", "😀"]
+    lines = []
+    for i in range(3000):
+        n = rng.randint(0, 30)
+        text = "".join(rng.choice(whitespace if rng.random() < 0.35 else other) for _ in range(n))
+        if rng.random() < 0.1:
+            text = "﻿" + text
+        lines.append((i, "f", i + 1, text))
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string")
+    got = {}
+    for r in txt.tokenize(df).collect():
+        got.setdefault(r.line_id, []).append((r.position, r.token))
+    for i, _, _, text in lines:
+        want = list(enumerate(_python_tokens(text), start=1))
+        assert sorted(got.get(i, [])) == want, repr(text)
