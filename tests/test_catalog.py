@@ -79,3 +79,12 @@ def test_rank_and_quantiles_match_exact_versions(spark, sf_small):
     for r in ranks[:200]:
         assert r["rank"] == 1 + sum(s > r.rating_score for s in by_decade[r.decade])
         assert r.n_in_decade == len(by_decade[r.decade])
+
+
+def test_row_validation_splits_every_row(spark, sf_small):
+    rows = read_table(spark, sf_small, "film_text_rows")
+    valid, failing = cln.validate_film_rows(rows)
+    assert valid.count() + failing.count() == rows.count()
+    assert valid.join(failing, "line_no").count() == 0
+    assert dict(valid.dtypes)["year"] == "int" and dict(valid.dtypes)["rating_count"] == "bigint"
+    assert valid.filter("rating_score < 0 OR rating_score > 10 OR year < 0 OR year > 9999").count() == 0

@@ -102,3 +102,21 @@ def test_results_do_not_depend_on_rows_per_bucket(spark):
         tiny = sorted(tuple(r) for r in op(df, rows_per_bucket=7).collect())
         big = sorted(tuple(r) for r in op(df, rows_per_bucket=10 ** 9).collect())
         assert tiny == big
+
+
+def test_adaptive_buckets_bound_a_hot_key(spark):
+    from lumenflow.operators.ordered import adaptive_time_bucket
+
+    rng = np.random.default_rng(1)
+    n = 30000
+    # made-up arrivals: one key holds a third of the rows, spread evenly over a month
+    keys = np.where(rng.random(n) < 1 / 3, "hot", rng.choice(["a", "b", "c", "d"], size=n))
+    base = pd.Timestamp("2026-03-01")
+    times = [(base + pd.Timedelta(seconds=int(s))).to_pydatetime() for s in rng.integers(0, 30 * 86400, n)]
+    df = spark.createDataFrame(list(zip(keys.tolist(), times)), "k string, t timestamp")
+    sizes = (adaptive_time_bucket(df, ["k"], "t", rows_per_bucket=500)
+             .groupBy("k", "_b").count().groupBy("k").agg(F.max("count").alias("mx"), F.count("*").alias("nb"))
+             .collect())
+    by_key = {r.k: r for r in sizes}
+    assert by_key["hot"].nb >= 15 and by_key["hot"].mx <= 2 * 500
+    assert all(r.mx <= 2 * 500 for r in sizes)

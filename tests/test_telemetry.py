@@ -182,3 +182,17 @@ def test_subscription_wildcards(spark, pattern, matching):
     df = spark.createDataFrame([(t,) for t in topics], "topic string")
     got = {r.topic for r in df.filter(topic_matches("topic", pattern)).collect()}
     assert got == matching
+
+
+def test_rewriting_a_day_replaces_it(spark, sf_tiny):
+    from lumenflow.operators.telemetry import log_volume_by_day
+    from lumenflow.plans.jobs import write_log_by_day
+
+    log = tel.telemetry_log(read_table(spark, sf_tiny, "sensor_messages"))
+    path = tempfile.mkdtemp(prefix="log-") + "/log"
+    write_log_by_day(log, path)
+    first = sorted(spark_rows(log_volume_by_day(spark.read.parquet(path).drop("day"))))
+    one_day = spark.read.parquet(path).agg({"day": "min"}).first()[0]
+    write_log_by_day(log.filter(tel.utc_date("received_at") == one_day), path)
+    again = sorted(spark_rows(log_volume_by_day(spark.read.parquet(path).drop("day"))))
+    assert first == again
