@@ -24,7 +24,7 @@ from lumenflow.functions.messages import SENSOR_SUBSCRIPTION
 from lumenflow.functions.time import utc_date
 from lumenflow.operators.telemetry import classify_messages, latest_per_device, log_rows, subscribed_messages
 from lumenflow.sources.stream import message_stream
-from lumenflow.streaming.sinks import idempotent_append, overwrite_batch, partition_values, read_or_empty
+from lumenflow.streaming.sinks import idempotent_append, key_range, overwrite_batch, partition_values, read_or_empty
 
 LOG_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("topic", T.StringType()),
@@ -66,17 +66,19 @@ def classify_batch(batch: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> Data
     return classify_messages(subscribed_messages(batch, pattern), pattern).withColumn("day", utc_date("received_at"))
 
 
-def append_log(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None) -> None:
+def append_log(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None,
+               bounds: tuple | None = None) -> None:
     """Append the valid messages to the telemetry log (partitioned by arrival day)."""
     valid = log_rows(classified).withColumn("day", utc_date("received_at"))
-    idempotent_append(valid, tables.log, ["msg_id"], batch_id, parts=days)
+    idempotent_append(valid, tables.log, ["msg_id"], batch_id, parts=days, bounds=bounds)
 
 
-def append_rejected(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None) -> None:
+def append_rejected(classified: DataFrame, batch_id: int, tables: GatewayTables, days: list | None = None,
+                    bounds: tuple | None = None) -> None:
     """Append the invalid messages, with their reason, to the quarantine."""
     bad = (classified.filter(F.col("check.reason").isNotNull())
            .select("msg_id", "topic", F.col("check.reason").alias("reason"), "day"))
-    idempotent_append(bad, tables.rejected, ["msg_id"], batch_id, parts=days)
+    idempotent_append(bad, tables.rejected, ["msg_id"], batch_id, parts=days, bounds=bounds)
 
 
 def upsert_state(classified: DataFrame, batch_id: int, tables: GatewayTables) -> None:
@@ -90,8 +92,9 @@ def process_messages(batch: DataFrame, batch_id: int, tables: GatewayTables,
     classified = classify_batch(batch, pattern).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = partition_values(classified)
-        append_log(classified, batch_id, tables, days)
-        append_rejected(classified, batch_id, tables, days)
+        bounds = key_range(classified, "msg_id")
+        append_log(classified, batch_id, tables, days, bounds)
+        append_rejected(classified, batch_id, tables, days, bounds)
         upsert_state(classified, batch_id, tables)
     finally:
         classified.unpersist()
