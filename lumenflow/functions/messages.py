@@ -153,3 +153,47 @@ inspect_payload = F.pandas_udf(_inspect_batch, PAYLOAD_STRUCT).asNondeterministi
 def payload_text(payload: str | Column) -> Column:
     """Payload bytes as text; exact for payloads that passed the UTF-8 check."""
     return col_(payload).cast("string")
+
+
+# The producer's own serialisation of a reading, byte for byte (keys in order, ", " and ": " as
+# separators, printable-ASCII device id without escapes, JSON number grammar, device time with at most
+# nine fraction digits). Any text matching it is a single valid JSON object under Python's grammar, so
+# such payloads are decoded with built-in functions and only the others need the Python parser.
+_JSON_INT = "-?(?:0|[1-9][0-9]*)"
+_JSON_NUMBER = _JSON_INT + "(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_EPOCH = "-?(?:0|[1-9][0-9]{0,18})(?:\\.[0-9]{1,9})?"
+CANONICAL_READING = (
+    '^\\{"device_id": "([\\x20\\x21\\x23-\\x5B\\x5D-\\x7E]*)", "seq": (' + _JSON_INT + '), '
+    '"temperature": (' + _JSON_NUMBER + '), "humidity": (' + _JSON_NUMBER + '), '
+    '"voltage": (' + _JSON_NUMBER + '), "timestamp": (' + _EPOCH + ')\\}$'
+)
+
+
+def is_canonical_reading(payload: str | Column) -> Column:
+    """True for payloads in the producer's exact serialisation (never NULL)."""
+    return F.coalesce(payload_text(payload).rlike(CANONICAL_READING), F.lit(False))
+
+
+def _finite(c: Column) -> Column:
+    return F.when(~c.isin(float("inf"), float("-inf")), c)
+
+
+def canonical_reading_check(payload: str | Column) -> Column:
+    """The payload check struct for a canonical reading, computed with built-in functions; values
+    and rounding equal the Python decoder's (correctly rounded doubles, half-even microseconds)."""
+    text = payload_text(payload)
+
+    def group(i: int) -> Column:
+        return F.regexp_extract(text, CANONICAL_READING, i)
+
+    micros = F.bround(group(6).try_cast("decimal(28,9)") * F.lit(1_000_000).cast("decimal(7,0)"), 0)
+    return F.struct(
+        F.lit(None).cast("string").alias("reason"),
+        F.lit(True).alias("is_object"),
+        group(1).alias("device_id"),
+        group(2).try_cast("long").alias("seq"),
+        _finite(group(3).try_cast("double")).alias("temperature"),
+        _finite(group(4).try_cast("double")).alias("humidity"),
+        _finite(group(5).try_cast("double")).alias("voltage"),
+        micros.try_cast("long").alias("reading_us"),
+    )

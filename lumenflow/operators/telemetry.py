@@ -19,7 +19,9 @@ from lumenflow.functions.messages import (
     INVALID_JSON,
     INVALID_UTF8,
     SENSOR_SUBSCRIPTION,
+    canonical_reading_check,
     inspect_payload,
+    is_canonical_reading,
     is_telemetry_topic,
     payload_text,
     topic_device,
@@ -55,12 +57,21 @@ def device_from_topic(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> Data
     return subscribed_messages(df, pattern).select("msg_id", topic_device("topic").alias("device_id"))
 
 
+def with_payload_check(df: DataFrame) -> DataFrame:
+    """Add the payload check struct ``check`` (see ``functions.messages``). Payloads in the producer's
+    canonical form are decoded by built-in functions; only the others go through the Python parser.
+    The two kinds are separate branches because a Python UDF inside a conditional would still run on
+    every row. Works on batch and streaming input."""
+    canonical = is_canonical_reading("payload")
+    fast = df.filter(canonical).withColumn("check", canonical_reading_check("payload"))
+    slow = df.filter(~canonical).withColumn("check", inspect_payload("payload"))
+    return fast.unionByName(slow)
+
+
 def classify_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
     """Subscribed messages with ``device_id`` and the payload check struct ``check``. Works on batch
     and streaming input; it does not collapse copies."""
-    return (df.filter(topic_matches("topic", pattern))
-            .withColumn("device_id", topic_device("topic"))
-            .withColumn("check", inspect_payload("payload")))
+    return with_payload_check(df.filter(topic_matches("topic", pattern)).withColumn("device_id", topic_device("topic")))
 
 
 def log_rows(classified: DataFrame) -> DataFrame:
@@ -118,7 +129,7 @@ def readings(df: DataFrame, per: str = "content") -> DataFrame:
                                               F.min("received_at").alias("received_at"))
     else:
         t = unique_messages(t)
-    c = t.withColumn("check", inspect_payload("payload"))
+    c = with_payload_check(t)
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object"))
             .select("msg_id", topic_device("topic").alias("device_id"),
                     *[F.col(f"check.{f}").alias(f) for f in READING_FIELDS],

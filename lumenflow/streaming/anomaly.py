@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenflow.functions.messages import inspect_payload, is_telemetry_topic, topic_device
+from lumenflow.functions.messages import is_telemetry_topic, topic_device
+from lumenflow.operators.telemetry import with_payload_check
 from lumenflow.operators.anomaly import score_readings
 from lumenflow.sources.stream import message_stream
 
 
 def stream_readings(messages: DataFrame) -> DataFrame:
     """Stateless decoding of telemetry-topic messages (batch or stream)."""
-    c = messages.filter(is_telemetry_topic("topic")).withColumn("check", inspect_payload("payload"))
+    c = with_payload_check(messages.filter(is_telemetry_topic("topic")))
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object"))
             .select("msg_id", topic_device("topic").alias("device_id"), "check.temperature", "check.humidity",
                     "check.voltage", F.timestamp_micros("check.reading_us").alias("reading_time"), "received_at"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenflow.functions.messages import inspect_payload, is_telemetry_topic, topic_device
+from lumenflow.functions.messages import is_telemetry_topic, topic_device
+from lumenflow.operators.telemetry import with_payload_check
 from lumenflow.functions.time import utc_date, utc_hour
 from lumenflow.sources.stream import message_stream
 from lumenflow.streaming.sinks import idempotent_append, overwrite_batch, read_or_empty
@@ -32,7 +33,7 @@ SLICE_SCHEMA = T.StructType(
 def batch_readings(batch: DataFrame) -> DataFrame:
     """Readings of a batch with a device time, one per distinct (topic, payload)."""
     t = batch.filter(is_telemetry_topic("topic")).dropDuplicates(["topic", "payload"])
-    c = t.withColumn("check", inspect_payload("payload"))
+    c = with_payload_check(t)
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object")
                      & F.col("check.reading_us").isNotNull())
             .select("topic", "payload", topic_device("topic").alias("device_id"),

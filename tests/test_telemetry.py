@@ -196,3 +196,26 @@ def test_rewriting_a_day_replaces_it(spark, sf_tiny):
     write_log_by_day(log.filter(tel.utc_date("received_at") == one_day), path)
     again = sorted(spark_rows(log_volume_by_day(spark.read.parquet(path).drop("day"))))
     assert first == again
+
+
+def test_canonical_payloads_decode_like_python(spark, sf_small, odd_dir):
+    from lumenflow.functions.messages import canonical_reading_check, is_canonical_reading
+
+    # made-up payloads in the producer's layout with extreme values
+    crafted = [
+        b'{"device_id": "x", "seq": 1, "temperature": 1e400, "humidity": -0, "voltage": 4.5E-3, "timestamp": 0}',
+        b'{"device_id": "a b!#~", "seq": 99999999999999999999, "temperature": -0.0, "humidity": 1, "voltage": 2,'
+        b' "timestamp": 1772409736.0000005}',
+        b'{"device_id": "", "seq": -9223372036854775808, "temperature": 1.5, "humidity": 2.5, "voltage": 3.5,'
+        b' "timestamp": 1772409736.0000015}',
+        b'{"device_id": "d", "seq": 1, "temperature": 1.0, "humidity": 2.0, "voltage": 3.0, "timestamp": 9999999999999999999.123456789}',
+    ]
+    rows = [(p,) for p in crafted]
+    for folder in (sf_small, odd_dir):
+        rows += [(r.payload,) for r in read_table(spark, folder, "sensor_messages").select("payload").collect()]
+    df = spark.createDataFrame(rows, "payload binary")
+    got = df.select("payload", is_canonical_reading("payload").alias("fast"),
+                    canonical_reading_check("payload").alias("c")).filter("fast").collect()
+    assert len(got) > 0.8 * len(rows)
+    for r in got:
+        assert tuple(r.c) == inspect_payload_bytes(r.payload), bytes(r.payload)
