@@ -180,20 +180,25 @@ def _finite(c: Column) -> Column:
 
 def canonical_reading_check(payload: str | Column) -> Column:
     """The payload check struct for a canonical reading, computed with built-in functions; values
-    and rounding equal the Python decoder's (correctly rounded doubles, half-even microseconds)."""
+    and rounding equal the Python decoder's (correctly rounded doubles, half-even microseconds).
+
+    Only valid for payloads where ``is_canonical_reading`` holds: the layout is then fixed and the
+    device id holds no quote, so each field is the text between its key and the next separator."""
     text = payload_text(payload)
 
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, CANONICAL_READING, i)
+    def after(key: str, end: str) -> Column:
+        return F.substring_index(F.substring_index(text, f'"{key}": ', -1), end, 1)
 
-    micros = F.bround(group(6).try_cast("decimal(28,9)") * F.lit(1_000_000).cast("decimal(7,0)"), 0)
+    device = F.substring_index(F.substring(text, len('{"device_id": "') + 1, 1 << 30), '"', 1)
+    micros = F.bround(after("timestamp", "}").try_cast("decimal(28,9)")
+                      * F.lit(1_000_000).cast("decimal(7,0)"), 0)
     return F.struct(
         F.lit(None).cast("string").alias("reason"),
         F.lit(True).alias("is_object"),
-        group(1).alias("device_id"),
-        group(2).try_cast("long").alias("seq"),
-        _finite(group(3).try_cast("double")).alias("temperature"),
-        _finite(group(4).try_cast("double")).alias("humidity"),
-        _finite(group(5).try_cast("double")).alias("voltage"),
+        device.alias("device_id"),
+        after("seq", ",").try_cast("long").alias("seq"),
+        _finite(after("temperature", ",").try_cast("double")).alias("temperature"),
+        _finite(after("humidity", ",").try_cast("double")).alias("humidity"),
+        _finite(after("voltage", ",").try_cast("double")).alias("voltage"),
         micros.try_cast("long").alias("reading_us"),
     )
