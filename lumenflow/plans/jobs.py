@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenflow.functions.time import utc_date
 from lumenflow.operators import catalog as cat
@@ -30,6 +31,7 @@ from lumenflow.streaming.gateway import (
     read_state,
     upsert_state,
 )
+from lumenflow.streaming.sinks import read_or_empty
 
 
 @dataclass
@@ -135,8 +137,10 @@ def write_log_by_day(log: DataFrame, path: str) -> None:
 
 def telemetry_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'telemetry_log_by_day')}/log"
-    write_log_by_day(tel.telemetry_log(read_table(spark, data_dir, "sensor_messages")), path)
-    return tel.log_volume_by_day(spark.read.parquet(path).drop("day"))
+    log = tel.telemetry_log(read_table(spark, data_dir, "sensor_messages"))
+    write_log_by_day(log, path)
+    stored_schema = T.StructType(log.schema.fields + [T.StructField("day", T.DateType())])
+    return tel.log_volume_by_day(read_or_empty(spark, path, stored_schema).drop("day"))
 
 
 def latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,17 +46,17 @@ def range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.range_alerts(ops.readings(messages(spark, data_dir), per="message"))
 
 
-def decoded_readings(spark: SparkSession, data_dir: str, per: str) -> DataFrame:
+def _decoded_readings(spark: SparkSession, data_dir: str, per: str) -> DataFrame:
     """Decoded readings, written once to the shared folder when a plan scans them several times."""
     return materialize(ops.readings(messages(spark, data_dir), per=per), "decoded_readings")
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.sequence_gaps(decoded_readings(spark, data_dir, "content"))
+    return ops.sequence_gaps(_decoded_readings(spark, data_dir, "content"))
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.device_sessions(decoded_readings(spark, data_dir, "content"))
+    return ops.device_sessions(_decoded_readings(spark, data_dir, "content"))
 
 
 def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def latest_by_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.temperature_outliers(decoded_readings(spark, data_dir, "content"))
+    return ops.temperature_outliers(_decoded_readings(spark, data_dir, "content"))
 
 
 def topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
