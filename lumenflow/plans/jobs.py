@@ -9,6 +9,7 @@ the first rows); data never passes through the Spark driver.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +44,21 @@ class CleaningReport:
     preview: list = field(default_factory=list)
 
 
+def write_all(tables: dict[str, DataFrame], output_dir: str, max_parallel: int = 8) -> None:
+    """Write independent result tables as concurrent Spark jobs (one submitting thread each), so
+    small jobs share the executors instead of running one after another."""
+    def write(item: tuple[str, DataFrame]) -> None:
+        item[1].write.mode("errorifexists").parquet(f"{output_dir}/{item[0]}")
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        list(pool.map(write, tables.items()))
+
+
 def run_cleaning_job(films: DataFrame, output_dir: str, preview_rows: int = 10) -> CleaningReport:
     """Profile missing values of the raw table, drop unscored rows, fill defaults, write the cleaned
     table, and report counts, a numeric summary and the first cleaned rows."""
-    profile = cln.missing_profile(films)
-    profile.write.mode("errorifexists").parquet(f"{output_dir}/missing_profile")
-    audit = cln.clean_audit(films)
-    audit.write.mode("errorifexists").parquet(f"{output_dir}/clean_audit")
+    write_all({"missing_profile": cln.missing_profile(films), "clean_audit": cln.clean_audit(films),
+               "cleaned": cln.clean_catalog(films)}, output_dir)
     cleaned_path = f"{output_dir}/cleaned"
-    cln.clean_catalog(films).write.mode("errorifexists").parquet(cleaned_path)
     spark = films.sparkSession
     cleaned = spark.read.schema(films.schema).parquet(cleaned_path)
     summary = cln.numeric_summary(cleaned)
@@ -82,12 +89,11 @@ ANALYSIS_QUERIES = {
 def run_analysis_job(films: DataFrame, output_dir: str) -> DataFrame:
     """Run Q1 to Q5 on the raw catalog, write each result as its own table, and return
     (query, result_rows) read back from the written tables."""
-    overview = cln.table_overview(films)
-    overview.write.mode("errorifexists").parquet(f"{output_dir}/table_overview")
     spark = films.sparkSession
+    results = {name: query(films) for name, query in ANALYSIS_QUERIES.items()}
+    write_all({"table_overview": cln.table_overview(films), **results}, output_dir)
     counts = []
-    for name, query in ANALYSIS_QUERIES.items():
-        query(films).write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+    for name in ANALYSIS_QUERIES:
         counts.append(spark.read.parquet(f"{output_dir}/{name}")
                       .agg(F.count(F.lit(1)).alias("result_rows"))
                       .select(F.lit(name).alias("query"), "result_rows"))
