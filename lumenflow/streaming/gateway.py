@@ -12,6 +12,7 @@ Tables under ``output_dir``:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -93,9 +94,13 @@ def process_messages(batch: DataFrame, batch_id: int, tables: GatewayTables,
     try:
         days = partition_values(classified)
         bounds = key_range(classified, "msg_id")
-        append_log(classified, batch_id, tables, days, bounds)
-        append_rejected(classified, batch_id, tables, days, bounds)
-        upsert_state(classified, batch_id, tables)
+        # The three sinks are independent: submit them as concurrent Spark jobs over the cached batch.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            steps = [pool.submit(append_log, classified, batch_id, tables, days, bounds),
+                     pool.submit(append_rejected, classified, batch_id, tables, days, bounds),
+                     pool.submit(upsert_state, classified, batch_id, tables)]
+            for step in steps:
+                step.result()
     finally:
         classified.unpersist()
 
