@@ -88,3 +88,14 @@ def test_row_validation_splits_every_row(spark, sf_small):
     assert valid.join(failing, "line_no").count() == 0
     assert dict(valid.dtypes)["year"] == "int" and dict(valid.dtypes)["rating_count"] == "bigint"
     assert valid.filter("rating_score < 0 OR rating_score > 10 OR year < 0 OR year > 9999").count() == 0
+
+
+def test_top_one_per_tag_agrees_with_best_score(spark, sf_small):
+    films = read_table(spark, sf_small, "films")
+    best = {r.genre: r.rating_score for r in
+            cat.rated_tag_scores(films).groupBy("genre").agg({"rating_score": "max"})
+            .withColumnRenamed("max(rating_score)", "rating_score").collect()}
+    top1 = {r.genre: r.rating_score for r in cat.top_k_per_genre(films, 1).collect()}
+    assert top1 == best
+    top10 = [tuple(r) for r in cat.best_per_genre(films).collect()]
+    assert top10 == sorted(best.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
