@@ -12,7 +12,6 @@ WHITESPACE_CLASS = (
     "[\\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-BOM = "﻿"
 
 
 def col_(c: str | Column) -> Column:
@@ -33,8 +32,3 @@ def tokens(line: str | Column) -> Column:
     """Array of maximal runs of non-whitespace characters, in order. Never NULL for a non-NULL line."""
     parts = F.split(strip_leading_bom(line), WHITESPACE_CLASS + "+", -1)
     return F.filter(parts, lambda t: t != F.lit(""))
-
-
-def has_token(line: str | Column) -> Column:
-    """True when the line holds at least one token (not empty or whitespace only)."""
-    return F.size(tokens(line)) > 0

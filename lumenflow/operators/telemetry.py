@@ -30,7 +30,6 @@ from lumenflow.functions.messages import (
 from lumenflow.functions.time import seconds_between, utc_date, utc_hour
 from lumenflow.operators.ordered import adaptive_time_bucket, assign_segments, broadcast_if_small
 
-LOG_COLUMNS = ["msg_id", "topic", "device_id", "payload", "received_at", "qos"]
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
 # Designed ranges of the sensors (inclusive), as published by the producer.
 SENSOR_RANGES = {"temperature": (15.0, 35.0), "humidity": (40.0, 80.0), "voltage": (4.5, 5.5)}
