@@ -99,3 +99,24 @@ def test_top_one_per_tag_agrees_with_best_score(spark, sf_small):
     assert top1 == best
     top10 = [tuple(r) for r in cat.best_per_genre(films).collect()]
     assert top10 == sorted(best.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+
+
+def test_sql_over_registered_views_matches_the_dataframe_query(spark, sf_small):
+    from lumenflow.plans.sql import ABOVE_DECADE_AVG_SPARK_SQL, sql_over_view
+
+    films = read_table(spark, sf_small, "films")
+    via_sql = [tuple(r) for r in sql_over_view(spark, ABOVE_DECADE_AVG_SPARK_SQL, films=films).collect()]
+    assert via_sql == [tuple(r) for r in cat.above_decade_avg(films).collect()]
+    cte = "WITH r AS (SELECT * FROM catalog WHERE rating_score > 9) SELECT count(*) AS n FROM r"
+    assert sql_over_view(spark, cte, catalog=films).first().n == films.filter("rating_score > 9").count()
+
+
+def test_preview_cuts_long_text_by_code_points(spark):
+    # made-up rows: a long title of non-ASCII characters with a line break, and a short one
+    long_title = "长" * 30 + "\n" + "a" * 30
+    df = spark.createDataFrame([(2, long_title, None, None, None, "g", "c", "d"),
+                                (1, "short", 2000, 7.5, 3, None, None, None)], FILMS_SCHEMA)
+    rows = cln.preview(df, n=5, width=50).collect()
+    assert [r.movie_id for r in rows] == [1, 2]
+    assert rows[1].title == long_title[:47] + "..." and "\n" in rows[1].title
+    assert rows[0].title == "short"
