@@ -1,18 +1,26 @@
 """Text statistics over a table of lines: tokens, word counts, bigrams, repeated lines, file stats.
 
 Tokens are maximal runs of non-whitespace characters (29 whitespace code points, see
-``functions.text``), with case and punctuation kept and a leading U+FEFF dropped. All counting is a
+``functions.text``), with case and punctuation kept and a leading U+FEFF dropped. Exact counts are a
 ``groupBy`` with map-side partial aggregation, so a very frequent token or line is pre-summed in every
-task before the shuffle.
+task before the shuffle; the approximate top tokens shuffle only a bounded summary per partition.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions.text import tokens
 
+# Ship the per-partition summary function with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def tokenize(df: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
     """One row per token: ``key``, 1-based ``position`` within the line, ``token``."""
@@ -67,12 +75,33 @@ def text_file_stats(df: DataFrame, line: str = "line", file_col: str = "file_nam
                  F.max("line_no").alias("max_line_no")))
 
 
-def frequent_words(df: DataFrame, k: int = 100, line: str = "line") -> DataFrame:
-    """The ``k`` most frequent tokens with their counts and 1-based rank (ties by token).
-
-    Counts are exact (partial aggregation per task, then one shuffle of distinct tokens); exact counts
-    meet any count-error bound. The top-k is taken without a global sort."""
-    counts = words(df, line).groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
+def _heavy_hitter_summary(batches, capacity: int):
+    """Misra-Gries summary of one partition's tokens: exact local counts, reduced to at most
+    ``capacity`` words by subtracting the (capacity + 1)-th largest count. Each word is undercounted
+    by at most (local tokens) / (capacity + 1) and never overcounted."""
+    counts = None
+    for batch in batches:
+        local = batch["word"].value_counts()
+        counts = local if counts is None else counts.add(local, fill_value=0)
+    if counts is None or counts.empty:
+        return
+    if len(counts) > capacity:
+        floor = counts.nlargest(capacity + 1).iloc[-1]
+        counts = counts[counts > floor] - floor
+    yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
+
+
+def frequent_words(df: DataFrame, k: int = 100, line: str = "line", max_error: float = 0.0005) -> DataFrame:
+    """The ``k`` most frequent tokens with approximate counts and 1-based rank (ties by token).
+
+    Every partition sends a Misra-Gries summary of at most ``ceil(1 / max_error)`` words instead of
+    all its distinct tokens; summed, each count is at most ``max_error * N`` below the exact count
+    (N = all tokens) and never above it, so every token whose count clears the k-th largest by more
+    than twice that bound is listed. The shuffle carries a bounded number of rows per partition."""
+    capacity = math.ceil(1 / max_error)
+    summaries = words(df, line).mapInPandas(lambda it: _heavy_hitter_summary(it, capacity),
+                                            schema="word string, count long")
+    counts = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
     top = counts.orderBy(F.col("approx_count").desc(), F.col("word").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("approx_count").desc(), F.col("word").asc()))
     return top.select("word", "approx_count", rank.cast("int").alias("rank"))
