@@ -106,3 +106,16 @@ def running_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
     joined = rows.join(summary, [*keys, bucket], "inner")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_pos_in_bucket")).cast("long"))
             .drop("_pos_in_bucket", "_offset"))
+
+
+def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int = 2) -> DataFrame:
+    """Rows of ``df`` whose combination of ``cols`` may occur at least ``min_count`` times.
+
+    A first pass counts a 64-bit hash of the values (8 bytes per row cross the shuffle instead of
+    whole lines or payloads); only rows whose hash reaches ``min_count`` are kept. Hash collisions can
+    only add rows, so an exact grouping on the result, filtered by its own count, is exact while
+    shuffling the repeated rows alone."""
+    h = F.xxhash64(*[F.col(c) for c in cols])
+    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= min_count).select("_h"))
+    return df.withColumn("_h", h).join(broadcast_if_small(repeated), "_h", "left_semi").drop("_h")

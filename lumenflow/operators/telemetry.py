@@ -28,7 +28,12 @@ from lumenflow.functions.messages import (
     topic_matches,
 )
 from lumenflow.functions.time import seconds_between, utc_date, utc_hour
-from lumenflow.operators.ordered import adaptive_time_bucket, assign_segments, broadcast_if_small
+from lumenflow.operators.ordered import (
+    adaptive_time_bucket,
+    assign_segments,
+    broadcast_if_small,
+    rows_with_repeated_values,
+)
 
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
 # Designed ranges of the sensors (inclusive), as published by the producer.
@@ -247,8 +252,12 @@ def topic_volume(df: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(df: DataFrame) -> DataFrame:
-    """Publications (identical topic and payload) delivered under two or more msg_ids."""
-    return (unique_messages(df).groupBy("topic", "payload")
+    """Publications (identical topic and payload) delivered under two or more msg_ids. Rows are first
+    screened by a hash count of (topic, payload) - landed copies can only add candidates - so only
+    repeated payloads are ever shuffled whole; copies are then collapsed and counted exactly."""
+    candidates = rows_with_repeated_values(df.select("msg_id", "topic", "payload", "received_at"),
+                                           ["topic", "payload"])
+    return (unique_messages(candidates).groupBy("topic", "payload")
             .agg(F.min("msg_id").alias("first_msg_id"), F.count(F.lit(1)).alias("n_deliveries"),
                  F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
             .filter(F.col("n_deliveries") >= 2)

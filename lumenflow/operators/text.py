@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions.text import tokens
+from lumenflow.operators.ordered import rows_with_repeated_values
 
 # Ship the per-partition summary function with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,8 +57,10 @@ def bigram_count(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def repeated_lines(df: DataFrame, line: str = "line", file_col: str = "file_name") -> DataFrame:
-    """Exact line values (holding at least one token) that occur in two or more rows."""
-    return (df.filter(F.size(tokens(line)) > 0)
+    """Exact line values (holding at least one token) that occur in two or more rows. Lines are first
+    screened by a hash count, so only repeated lines are shuffled whole."""
+    candidates = rows_with_repeated_values(df.filter(F.size(tokens(line)) > 0).select(line, file_col), [line])
+    return (candidates
             .groupBy(line)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(file_col).alias("n_files"))
             .filter(F.col("n_rows") >= 2))
