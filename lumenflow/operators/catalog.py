@@ -27,7 +27,7 @@ from lumenflow.functions.catalog import (
     tag_array,
 )
 from lumenflow.functions.text import strip_whitespace
-from lumenflow.operators.ordered import broadcast_if_small
+from lumenflow.operators.ordered import broadcast_if_small, rows_with_repeated_values
 
 ANALYSIS_COLUMNS = ["movie_id", "title", "year", "rating_score", "rating_count", "genres"]
 
@@ -175,8 +175,10 @@ def decade_rank(df: DataFrame, width: int = 10) -> DataFrame:
 
 
 def duplicate_listings(df: DataFrame) -> DataFrame:
-    """Films listed more than once: same exact title and same year (NULL years equal each other)."""
-    return (df.filter(F.col("title").isNotNull())
+    """Films listed more than once: same exact title and same year (NULL years equal each other).
+    Listings are first screened by a hash count, so only repeated (title, year) rows are grouped."""
+    listings = df.filter(F.col("title").isNotNull()).select("movie_id", "title", "year", "rating_count")
+    return (rows_with_repeated_values(listings, ["title", "year"])
             .groupBy("title", "year")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_list("movie_id")).alias("movie_ids"),

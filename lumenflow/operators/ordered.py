@@ -119,3 +119,37 @@ def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int
     repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= min_count).select("_h"))
     return df.withColumn("_h", h).join(broadcast_if_small(repeated), "_h", "left_semi").drop("_h")
+
+
+def unique_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` for tables whose rows sharing a key are identical copies.
+
+    A hash count of the key (8 bytes per row) finds the keys that may repeat; rows whose hash occurs
+    once are kept where they are, and only the possibly repeated rows are shuffled and collapsed. With
+    few copies the full rows never cross the network; with many, it degrades to a plain shuffle."""
+    key = list(key)
+    h = F.xxhash64(*[F.col(c) for c in key])
+    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select("_h"))
+    repeated = broadcast_if_small(repeated)
+    tagged = df.withColumn("_h", h)
+    singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
+    copies = tagged.join(repeated, "_h", "left_semi").drop("_h").dropDuplicates(key)
+    return singles.unionByName(copies)
+
+
+def collapse_repeats(df: DataFrame, key: Sequence[str], smallest: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with the smallest value of each ``smallest`` column among its rows.
+
+    Like ``unique_by``, rows whose key hash occurs once are kept as they are and only possibly
+    repeated keys are shuffled and aggregated."""
+    key, smallest = list(key), list(smallest)
+    h = F.xxhash64(*[F.col(c) for c in key])
+    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select("_h"))
+    repeated = broadcast_if_small(repeated)
+    tagged = df.select(*key, *smallest, h.alias("_h"))
+    singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
+    groups = (tagged.join(repeated, "_h", "left_semi").groupBy(*key)
+              .agg(*[F.min(c).alias(c) for c in smallest]))
+    return singles.unionByName(groups)

@@ -32,7 +32,9 @@ from lumenflow.operators.ordered import (
     adaptive_time_bucket,
     assign_segments,
     broadcast_if_small,
+    collapse_repeats,
     rows_with_repeated_values,
+    unique_by,
 )
 
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
@@ -41,8 +43,9 @@ SENSOR_RANGES = {"temperature": (15.0, 35.0), "humidity": (40.0, 80.0), "voltage
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (landed copies are identical, so any copy will do)."""
-    return df.dropDuplicates(["msg_id"])
+    """One row per ``msg_id`` (landed copies are identical, so any copy will do); only messages whose
+    id may repeat are shuffled."""
+    return unique_by(df, ["msg_id"])
 
 
 def subscribed_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
@@ -129,8 +132,7 @@ def readings(df: DataFrame, per: str = "content") -> DataFrame:
     msg_id and earliest arrival); ``per='message'`` keeps every distinct msg_id."""
     t = df.filter(is_telemetry_topic("topic"))
     if per == "content":
-        t = t.groupBy("topic", "payload").agg(F.min("msg_id").alias("msg_id"),
-                                              F.min("received_at").alias("received_at"))
+        t = collapse_repeats(t, ["topic", "payload"], ["msg_id", "received_at"])
     else:
         t = unique_messages(t)
     c = with_payload_check(t)
