@@ -28,10 +28,26 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Persist a (small, aggregated) side, count it, and mark it for broadcast only under
     ``max_rows``; beyond that the caller's join stays a shuffle join."""
+    small = small_or_none(df, max_rows)
+    return F.broadcast(small) if small is not None else df
+
+
+def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """The persisted ``df`` if it has at most ``max_rows`` rows, else None (and nothing stays cached)."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+        return df
+    df.unpersist()
+    return None
+
+
+def _repeated_hashes(df: DataFrame, h: Column) -> DataFrame | None:
+    """Broadcastable set of key hashes seen at least twice, or None when too many keys repeat for
+    screening to pay off."""
+    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select("_h"))
+    small = small_or_none(repeated)
+    return F.broadcast(small) if small is not None else None
 
 
 def adaptive_time_bucket(df: DataFrame, keys: Sequence[str], time_col: str, out: str = "_b",
@@ -114,24 +130,28 @@ def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int
     A first pass counts a 64-bit hash of the values (8 bytes per row cross the shuffle instead of
     whole lines or payloads); only rows whose hash reaches ``min_count`` are kept. Hash collisions can
     only add rows, so an exact grouping on the result, filtered by its own count, is exact while
-    shuffling the repeated rows alone."""
+    shuffling the repeated rows alone. If too many values repeat to broadcast their hashes, all rows
+    are returned."""
     h = F.xxhash64(*[F.col(c) for c in cols])
     repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= min_count).select("_h"))
-    return df.withColumn("_h", h).join(broadcast_if_small(repeated), "_h", "left_semi").drop("_h")
+    small = small_or_none(repeated)
+    if small is None:
+        return df
+    return df.withColumn("_h", h).join(F.broadcast(small), "_h", "left_semi").drop("_h")
 
 
 def unique_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key`` for tables whose rows sharing a key are identical copies.
 
     A hash count of the key (8 bytes per row) finds the keys that may repeat; rows whose hash occurs
-    once are kept where they are, and only the possibly repeated rows are shuffled and collapsed. With
-    few copies the full rows never cross the network; with many, it degrades to a plain shuffle."""
+    once are kept where they are, and only the possibly repeated rows are shuffled and collapsed. When
+    too many keys repeat to broadcast their hashes, it is a plain shuffle on the key."""
     key = list(key)
     h = F.xxhash64(*[F.col(c) for c in key])
-    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select("_h"))
-    repeated = broadcast_if_small(repeated)
+    repeated = _repeated_hashes(df, h)
+    if repeated is None:
+        return df.dropDuplicates(key)
     tagged = df.withColumn("_h", h)
     singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
     copies = tagged.join(repeated, "_h", "left_semi").drop("_h").dropDuplicates(key)
@@ -145,9 +165,9 @@ def collapse_repeats(df: DataFrame, key: Sequence[str], smallest: Sequence[str])
     repeated keys are shuffled and aggregated."""
     key, smallest = list(key), list(smallest)
     h = F.xxhash64(*[F.col(c) for c in key])
-    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select("_h"))
-    repeated = broadcast_if_small(repeated)
+    repeated = _repeated_hashes(df, h)
+    if repeated is None:
+        return df.groupBy(*key).agg(*[F.min(c).alias(c) for c in smallest])
     tagged = df.select(*key, *smallest, h.alias("_h"))
     singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
     groups = (tagged.join(repeated, "_h", "left_semi").groupBy(*key)

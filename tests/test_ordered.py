@@ -120,3 +120,16 @@ def test_adaptive_buckets_bound_a_hot_key(spark):
     by_key = {r.k: r for r in sizes}
     assert by_key["hot"].nb >= 15 and by_key["hot"].mx <= 2 * 500
     assert all(r.mx <= 2 * 500 for r in sizes)
+
+
+def test_dedup_helpers_fall_back_when_most_keys_repeat(spark, monkeypatch):
+    from lumenflow.operators import ordered
+
+    rows = [(i % 50, f"v{i % 50}") for i in range(400)]  # made-up rows: every key repeated 8 times
+    df = spark.createDataFrame(rows, "k long, v string")
+    for limit in (10, 10 ** 6):  # below the number of repeated keys: plain path; above: screened path
+        monkeypatch.setattr(ordered, "BROADCAST_MAX_ROWS", limit)
+        monkeypatch.setattr(ordered.small_or_none, "__defaults__", (limit,))
+        assert sorted(map(tuple, ordered.unique_by(df, ["k"]).collect())) == sorted(set(rows))
+        assert ordered.collapse_repeats(df, ["v"], ["k"]).count() == 50
+        assert ordered.rows_with_repeated_values(df, ["k"]).count() == 400
