@@ -1,8 +1,9 @@
-"""Ordered scans over keys that may be hot, and size-checked broadcasts.
+"""Hot-key-safe building blocks: ordered scans, deduplication of copies, size-checked broadcasts.
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one task. When a single
-device or counter holds a third of all rows, that task holds a third of the data. The helpers here
-split each key's rows into ordered buckets (for example one per hour of the ordering time):
+device or counter holds a third of all rows, that task holds a third of the data. The scan helpers
+split each key's rows into ordered buckets (``adaptive_time_bucket`` sizes them per key from its row
+count and time span):
 
 * the window runs per ``(key, bucket)``, so no task holds more than one bucket of one key;
 * a per-``(key, bucket)`` summary, far smaller than the data, carries state across bucket
@@ -12,6 +13,9 @@ split each key's rows into ordered buckets (for example one per hour of the orde
   rows stay where they are; a hot key's buckets spread over many tasks.
 
 Buckets must be monotone in the order: every row of bucket b comes before every row of bucket b' > b.
+
+The deduplication helpers (``unique_by``, ``collapse_repeats``, ``rows_with_repeated_values``) count
+a 64-bit hash of the key first and shuffle only rows whose key may repeat.
 """
 
 from __future__ import annotations
