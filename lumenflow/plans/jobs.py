@@ -175,4 +175,9 @@ def run_top_rated_benchmark(spark: SparkSession, csv_path: str, output_dir: str,
     start = time.perf_counter()
     films = csv_scan_multiline(spark, csv_path, FILMS_SCHEMA)
     cat.top_rated(films, n).write.mode("errorifexists").parquet(f"{output_dir}/top_rated")
-    return BenchmarkResult(f"{output_dir}/top_rated", time.perf_counter() - start)
+    elapsed = time.perf_counter() - start
+    # The measurement itself is one row, kept next to the result it timed.
+    (spark.range(1).select(F.lit(csv_path).alias("source"), F.lit(elapsed).alias("elapsed_s"),
+                           F.current_timestamp().alias("measured_at"))
+     .write.mode("errorifexists").parquet(f"{output_dir}/timing"))
+    return BenchmarkResult(f"{output_dir}/top_rated", elapsed)
