@@ -79,3 +79,14 @@ def test_text_files_round_trip_of_the_corpus(spark, sf_tiny):
                             F.when(F.col("line_no") == 1, F.regexp_replace("line", "^﻿", ""))
                             .otherwise(F.col("line")).alias("line"))
     assert got == sorted(spark_rows(expected))
+
+
+def test_csv_types_are_inferred_without_a_schema(spark):
+    # made-up rows: numbers, a quoted comma, a multi-line title
+    rows = [(1, "A, the film", 1994, 9.5), (2, "two\nlines", 2001, 7.0), (3, "", None, None)]
+    df = spark.createDataFrame(rows, "movie_id long, title string, year int, rating_score double")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(df, path)
+    back = csv_scan_multiline(spark, path)
+    assert dict(back.dtypes) == {"movie_id": "int", "title": "string", "year": "int", "rating_score": "double"}
+    assert sorted((r.movie_id, r.title, r.year, r.rating_score) for r in back.collect()) == sorted(rows)
