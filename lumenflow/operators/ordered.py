@@ -27,6 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
+# Inputs read in fewer splits than this (under roughly 8 GB) are deduplicated with one plain shuffle;
+# the hash screen only pays for its extra passes on larger inputs.
+SCREEN_MIN_PARTITIONS = 64
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -45,6 +48,13 @@ def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return None
 
 
+def _worth_screening(df: DataFrame, min_partitions: int | None) -> bool:
+    """Whether the input spans enough splits for the hash screen to pay off. Callers pass scans
+    (with filters and projections), whose split count is known from planning alone."""
+    threshold = SCREEN_MIN_PARTITIONS if min_partitions is None else min_partitions
+    return threshold <= 0 or df.rdd.getNumPartitions() >= threshold
+
+
 def _repeated_hashes(df: DataFrame, h: Column) -> DataFrame | None:
     """Broadcastable set of key hashes seen at least twice, or None when too many keys repeat for
     screening to pay off."""
@@ -128,14 +138,17 @@ def running_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
             .drop("_pos_in_bucket", "_offset"))
 
 
-def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int = 2) -> DataFrame:
+def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int = 2,
+                              min_partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` whose combination of ``cols`` may occur at least ``min_count`` times.
 
     A first pass counts a 64-bit hash of the values (8 bytes per row cross the shuffle instead of
     whole lines or payloads); only rows whose hash reaches ``min_count`` are kept. Hash collisions can
     only add rows, so an exact grouping on the result, filtered by its own count, is exact while
     shuffling the repeated rows alone. If too many values repeat to broadcast their hashes, all rows
-    are returned."""
+    are returned, as they are for small inputs (fewer than ``min_partitions`` splits)."""
+    if not _worth_screening(df, min_partitions):
+        return df
     h = F.xxhash64(*[F.col(c) for c in cols])
     repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= min_count).select("_h"))
@@ -145,13 +158,16 @@ def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int
     return df.withColumn("_h", h).join(F.broadcast(small), "_h", "left_semi").drop("_h")
 
 
-def unique_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def unique_by(df: DataFrame, key: Sequence[str], min_partitions: int | None = None) -> DataFrame:
     """One row per ``key`` for tables whose rows sharing a key are identical copies.
 
     A hash count of the key (8 bytes per row) finds the keys that may repeat; rows whose hash occurs
     once are kept where they are, and only the possibly repeated rows are shuffled and collapsed. When
-    too many keys repeat to broadcast their hashes, it is a plain shuffle on the key."""
+    too many keys repeat to broadcast their hashes, or the input is small (fewer than
+    ``min_partitions`` splits), it is a plain shuffle on the key."""
     key = list(key)
+    if not _worth_screening(df, min_partitions):
+        return df.dropDuplicates(key)
     h = F.xxhash64(*[F.col(c) for c in key])
     repeated = _repeated_hashes(df, h)
     if repeated is None:
@@ -162,12 +178,15 @@ def unique_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return singles.unionByName(copies)
 
 
-def collapse_repeats(df: DataFrame, key: Sequence[str], smallest: Sequence[str]) -> DataFrame:
+def collapse_repeats(df: DataFrame, key: Sequence[str], smallest: Sequence[str],
+                     min_partitions: int | None = None) -> DataFrame:
     """One row per ``key`` with the smallest value of each ``smallest`` column among its rows.
 
     Like ``unique_by``, rows whose key hash occurs once are kept as they are and only possibly
     repeated keys are shuffled and aggregated."""
     key, smallest = list(key), list(smallest)
+    if not _worth_screening(df, min_partitions):
+        return df.groupBy(*key).agg(*[F.min(c).alias(c) for c in smallest])
     h = F.xxhash64(*[F.col(c) for c in key])
     repeated = _repeated_hashes(df, h)
     if repeated is None:

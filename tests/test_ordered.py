@@ -130,6 +130,22 @@ def test_dedup_helpers_fall_back_when_most_keys_repeat(spark, monkeypatch):
     for limit in (10, 10 ** 6):  # below the number of repeated keys: plain path; above: screened path
         monkeypatch.setattr(ordered, "BROADCAST_MAX_ROWS", limit)
         monkeypatch.setattr(ordered.small_or_none, "__defaults__", (limit,))
-        assert sorted(map(tuple, ordered.unique_by(df, ["k"]).collect())) == sorted(set(rows))
-        assert ordered.collapse_repeats(df, ["v"], ["k"]).count() == 50
-        assert ordered.rows_with_repeated_values(df, ["k"]).count() == 400
+        assert sorted(map(tuple, ordered.unique_by(df, ["k"], min_partitions=0).collect())) == sorted(set(rows))
+        assert ordered.collapse_repeats(df, ["v"], ["k"], min_partitions=0).count() == 50
+        assert ordered.rows_with_repeated_values(df, ["k"], min_partitions=0).count() == 400
+
+
+def test_screened_and_plain_deduplication_agree(spark, sf_small):
+    from lumenflow.operators import ordered
+    from lumenflow.sources.tables import read_table
+
+    msgs = read_table(spark, sf_small, "sensor_messages")
+    msgs = msgs.unionByName(msgs.limit(300))  # some landed copies
+    for mp in (0, 10 ** 9):
+        got = sorted(r.msg_id for r in ordered.unique_by(msgs, ["msg_id"], min_partitions=mp).select("msg_id").collect())
+        assert got == sorted(r.msg_id for r in msgs.select("msg_id").distinct().collect())
+        coll = ordered.collapse_repeats(msgs, ["topic", "payload"], ["msg_id"], min_partitions=mp)
+        assert coll.count() == msgs.select("topic", "payload").distinct().count()
+        rep = ordered.rows_with_repeated_values(msgs.select("topic", "payload"), ["topic", "payload"], min_partitions=mp)
+        repeated = msgs.groupBy("topic", "payload").count().filter("count >= 2").count()
+        assert rep.distinct().count() >= repeated
