@@ -188,12 +188,14 @@ def duplicate_listings(df: DataFrame) -> DataFrame:
 
 
 def genre_cooccurrence(df: DataFrame) -> DataFrame:
-    """How many films carry both tags of each unordered pair of distinct tags (tag_a < tag_b)."""
-    tags = F.array_sort(F.array_distinct(nonempty_tags("genres")))
+    """How many films carry both tags of each unordered pair of distinct tags (tag_a < tag_b). Each
+    film's sorted distinct tags are computed once, in their own projection, then paired."""
+    tags = F.col("_tags")
     pairs = F.flatten(F.transform(
         tags, lambda a, i: F.transform(F.slice(tags, i + 2, F.size(tags)),
                                        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return (df.select(F.explode(pairs).alias("p"))
+    return (df.select(F.array_sort(F.array_distinct(nonempty_tags("genres"))).alias("_tags"))
+            .select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
             .agg(F.count(F.lit(1)).alias("n_films")))
 

@@ -46,12 +46,12 @@ def word_count_by_file(df: DataFrame, line: str = "line", file_col: str = "file_
 
 def bigram_count(df: DataFrame, line: str = "line") -> DataFrame:
     """Occurrences of each adjacent token pair within a line (pairs never span lines). The line is
-    split once; lines with fewer than two tokens give empty pair lists."""
-    t = tokens(line)
+    split once, in its own projection, and lines with fewer than two tokens give no pairs."""
+    t = F.col("_t")
     n = F.greatest(F.size(t) - 1, F.lit(0))
     pairs = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n),
                        lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    return (df.select(F.explode(pairs).alias("p"))
+    return (df.select(tokens(line).alias("_t")).select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
             .agg(F.count(F.lit(1)).alias("count")))
 
