@@ -76,3 +76,28 @@ def test_plan_shapes(spark, sf_tiny):
     scan = [line for line in _plan(cat.genre_stats(films)).splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<rating_score:double,genres:string>" in scan and "PushedFilters" in scan
     assert _plan(tel.telemetry_log(read_table(spark, sf_tiny, "sensor_messages"))).count("ArrowEvalPython") == 1
+
+
+def test_time_buckets_do_not_depend_on_the_session_time_zone(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from lumenflow.operators.telemetry import log_volume_by_day
+
+    msgs = read_table(spark, sf_tiny, "sensor_messages")
+    reqs = read_table(spark, sf_tiny, "api_requests")
+
+    def snapshot():
+        hourly = tel.device_hourly_stats(tel.readings(msgs)).select("device_id", F.unix_micros("hour"), "n_readings")
+        sliding = tel.device_sliding_stats(tel.readings(msgs)).select("device_id", F.unix_micros("window_start"))
+        errors = req.route_error_rates(reqs).select(F.unix_micros("hour"), "route", "n_requests")
+        days = log_volume_by_day(tel.telemetry_log(msgs)).select(F.unix_date("day"), "n_messages")
+        return [sorted(map(tuple, df.collect())) for df in (hourly, sliding, errors, days)]
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
