@@ -21,6 +21,7 @@ from lumenflow.operators import catalog as cat
 from lumenflow.operators import cleaning as cln
 from lumenflow.operators import telemetry as tel
 from lumenflow.operators import text as txt
+from lumenflow.plans import catalog as catalog_sql
 from lumenflow.session import run_dir
 from lumenflow.sources.csv import csv_scan_multiline
 from lumenflow.sources.tables import FILMS_SCHEMA, read_table
@@ -181,3 +182,13 @@ def run_top_rated_benchmark(spark: SparkSession, csv_path: str, output_dir: str,
                            F.current_timestamp().alias("measured_at"))
      .write.mode("errorifexists").parquet(f"{output_dir}/timing"))
     return BenchmarkResult(f"{output_dir}/top_rated", elapsed)
+
+
+# Reference SQL (DuckDB dialect) over a view ``films``: the row count of each headline query's result,
+# as the analysis job reports them.
+FILM_ANALYSIS_JOB_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS query, count(*) AS result_rows FROM ({sql_text})"
+    for name, sql_text in (("genre_stats", catalog_sql.GENRE_STATS_SQL), ("top_rated", catalog_sql.TOP_RATED_SQL),
+                           ("decade_trend", catalog_sql.DECADE_TREND_SQL),
+                           ("best_per_genre", catalog_sql.BEST_PER_GENRE_SQL),
+                           ("above_decade_avg", catalog_sql.ABOVE_DECADE_AVG_SQL)))

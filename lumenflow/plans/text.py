@@ -83,10 +83,6 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE len(toks) = 0) AS
 FROM t GROUP BY file_name
 """
 
-TEXT_LINES_SQL = """
-SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^\\x{FEFF}', '') ELSE line END AS line
-FROM corpus_lines
-"""
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

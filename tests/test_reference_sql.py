@@ -36,6 +36,7 @@ CASES = {
     "top_rated_coerced": (cleaning.top_rated_coerced, cleaning.TOP_RATED_COERCED_SQL, True),
     "film_row_validation": (jobs.film_row_validation, cleaning.FILM_ROW_VALIDATION_SQL, False),
     "film_cleaning_job": (jobs.film_cleaning_job, cleaning.CLEANED_SQL, False),
+    "film_analysis_job": (jobs.film_analysis_job, jobs.FILM_ANALYSIS_JOB_SQL, False),
     "tokenize": (text.tokenize, text.TOKENIZE_SQL, False),
     "word_count_job": (jobs.word_count_job, text.WORD_COUNT_SQL, False),
     "word_count_by_file": (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL, False),
