@@ -84,7 +84,6 @@ FROM t GROUP BY file_name
 """
 
 
-
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of the whole corpus, most frequent first (no table written)."""
     return ops.word_count(lines(spark, data_dir))
