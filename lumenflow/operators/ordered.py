@@ -48,13 +48,18 @@ def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return None
 
 
-def _worth_screening(df: DataFrame, min_partitions: int | None) -> bool:
-    """Whether the input spans enough splits for the hash screen to pay off. Callers pass scans
-    (with filters and projections), whose split count is known from planning alone."""
+def is_large_input(df: DataFrame, min_partitions: int | None = None) -> bool:
+    """Whether the input spans at least ``min_partitions`` splits (default ``SCREEN_MIN_PARTITIONS``).
+    Pass scans (with filters and projections): their split count is known from planning alone,
+    whereas asking a plan with a shuffle would run that shuffle early."""
     threshold = SCREEN_MIN_PARTITIONS if min_partitions is None else min_partitions
     return threshold <= 0 or df.rdd.getNumPartitions() >= threshold
 
 
+def _worth_screening(df: DataFrame, min_partitions: int | None) -> bool:
+    return is_large_input(df, min_partitions)
+
+
 def _repeated_hashes(df: DataFrame, h: Column) -> DataFrame | None:
     """Broadcastable set of key hashes seen at least twice, or None when too many keys repeat for
     screening to pay off."""
@@ -65,14 +70,16 @@ def _repeated_hashes(df: DataFrame, h: Column) -> DataFrame | None:
 
 
 def adaptive_time_bucket(df: DataFrame, keys: Sequence[str], time_col: str, out: str = "_b",
-                         rows_per_bucket: int = 1_000_000) -> DataFrame:
+                         rows_per_bucket: int = 1_000_000, min_partitions: int | None = None) -> DataFrame:
     """Add bucket index ``out``: the row's time within its key, cut into equal spans sized so that a
     key's bucket holds about ``rows_per_bucket`` rows on average. A key with a third of all rows gets
     correspondingly narrow buckets; a quiet key gets one bucket. Rows with a NULL time get none.
 
     The per-key statistics (count and time span) are one row per key and are joined back after a
-    size check."""
+    size check. Small inputs (fewer than ``min_partitions`` splits) get one bucket per key."""
     keys = list(keys)
+    if not _worth_screening(df, min_partitions):
+        return df.withColumn(out, F.when(F.col(time_col).isNotNull(), F.lit(0).cast("long")))
     us = F.unix_micros(F.col(time_col))
     stats = (df.filter(F.col(time_col).isNotNull()).groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")))

@@ -175,14 +175,14 @@ def range_alerts(rd: DataFrame, ranges: dict | None = None) -> DataFrame:
             .select("msg_id", "field", "device_id", "reading_time", "value"))
 
 
-def sequence_gaps(rd: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def sequence_gaps(rd: DataFrame, rows_per_bucket: int = 1_000_000, min_partitions: int | None = None) -> DataFrame:
     """Runs of increasing sequence numbers per device (a run restarts where seq does not grow) and
     the numbers lost inside each run."""
     order = ["reading_time", "seq", "msg_id"]
     base = adaptive_time_bucket(
         rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull())
         .select("device_id", "msg_id", "seq", "reading_time"),
-        ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket)
+        ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket, min_partitions=min_partitions)
     runs = assign_segments(base, ["device_id"], order, "_b", ["seq"],
                            starts=lambda prev, cur: cur["seq"] <= prev["seq"], out="_run")
     return (runs.groupBy("device_id", "_run")
@@ -194,10 +194,11 @@ def sequence_gaps(rd: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
                     (F.col("last_seq") - F.col("_run.seq") + 1 - F.col("_distinct")).alias("missing")))
 
 
-def device_sessions(rd: DataFrame, gap_seconds: int = 300, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def device_sessions(rd: DataFrame, gap_seconds: int = 300, rows_per_bucket: int = 1_000_000,
+                    min_partitions: int | None = None) -> DataFrame:
     """Sessions of device time per device: a gap of ``gap_seconds`` or more starts a new one."""
     base = adaptive_time_bucket(rd.filter(F.col("reading_time").isNotNull()).select("device_id", "reading_time"),
-                                ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket)
+                                ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket, min_partitions=min_partitions)
     sessions = assign_segments(
         base, ["device_id"], ["reading_time"], "_b", ["reading_time"],
         starts=lambda prev, cur: seconds_between(cur["reading_time"], prev["reading_time"]) >= gap_seconds,

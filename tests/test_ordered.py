@@ -99,9 +99,10 @@ def test_segments_do_not_depend_on_bucket_width(spark):
 def test_results_do_not_depend_on_rows_per_bucket(spark):
     df = spark.createDataFrame(_readings(seed=13), READING_SCHEMA)
     for op in (device_sessions, sequence_gaps):
-        tiny = sorted(tuple(r) for r in op(df, rows_per_bucket=7).collect())
-        big = sorted(tuple(r) for r in op(df, rows_per_bucket=10 ** 9).collect())
-        assert tiny == big
+        tiny = sorted(tuple(r) for r in op(df, rows_per_bucket=7, min_partitions=0).collect())
+        big = sorted(tuple(r) for r in op(df, rows_per_bucket=10 ** 9, min_partitions=0).collect())
+        single = sorted(tuple(r) for r in op(df).collect())
+        assert tiny == big == single
 
 
 def test_adaptive_buckets_bound_a_hot_key(spark):
@@ -114,7 +115,7 @@ def test_adaptive_buckets_bound_a_hot_key(spark):
     base = pd.Timestamp("2026-03-01")
     times = [(base + pd.Timedelta(seconds=int(s))).to_pydatetime() for s in rng.integers(0, 30 * 86400, n)]
     df = spark.createDataFrame(list(zip(keys.tolist(), times)), "k string, t timestamp")
-    sizes = (adaptive_time_bucket(df, ["k"], "t", rows_per_bucket=500)
+    sizes = (adaptive_time_bucket(df, ["k"], "t", rows_per_bucket=500, min_partitions=0)
              .groupBy("k", "_b").count().groupBy("k").agg(F.max("count").alias("mx"), F.count("*").alias("nb"))
              .collect())
     by_key = {r.k: r for r in sizes}
