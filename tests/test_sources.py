@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,3 +92,11 @@ def test_csv_types_are_inferred_without_a_schema(spark):
     back = csv_scan_multiline(spark, path)
     assert dict(back.dtypes) == {"movie_id": "int", "title": "string", "year": "int", "rating_score": "double"}
     assert sorted((r.movie_id, r.title, r.year, r.rating_score) for r in back.collect()) == sorted(rows)
+
+
+def test_csv_header_must_match_the_declared_schema(spark):
+    films = spark.createDataFrame(ODD_FILMS, FILMS_SCHEMA)
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    write_csv(films.select("title", "movie_id", *[c for c in films.columns if c not in ("title", "movie_id")]), path)
+    with pytest.raises(Exception):
+        csv_scan(spark, path, FILMS_SCHEMA).collect()
