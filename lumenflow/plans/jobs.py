@@ -105,6 +105,7 @@ def run_analysis_job(films: DataFrame, output_dir: str) -> DataFrame:
 
 
 def film_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q1 to Q5 on the raw catalog, each written as its own table; one row count per query."""
     return run_analysis_job(read_table(spark, data_dir, "films"), run_dir(spark, "film_analysis_job"))
 
 
@@ -116,6 +117,7 @@ def run_word_count_job(lines: DataFrame, output_dir: str, line: str = "line") ->
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every token of the corpus, written as a table, most frequent first."""
     return run_word_count_job(read_table(spark, data_dir, "corpus_lines"), run_dir(spark, "word_count_job"))
 
 
@@ -129,6 +131,7 @@ def run_row_validation(text_rows: DataFrame, output_dir: str) -> tuple[str, str]
 
 
 def film_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows of the text export with their problems (valid rows are written typed)."""
     _, quarantine = run_row_validation(read_table(spark, data_dir, "film_text_rows"),
                                        run_dir(spark, "film_row_validation"))
     return spark.read.parquet(quarantine)
@@ -143,6 +146,7 @@ def write_log_by_day(log: DataFrame, path: str) -> None:
 
 
 def telemetry_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day of the telemetry log, written partitioned by day: messages, devices, bytes."""
     path = f"{run_dir(spark, 'telemetry_log_by_day')}/log"
     log = tel.telemetry_log(read_table(spark, data_dir, "sensor_messages"))
     write_log_by_day(log, path)

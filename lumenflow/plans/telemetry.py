@@ -92,6 +92,7 @@ def device_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour: logged messages and an estimate of distinct devices."""
     return ops.hourly_active_devices(ops.telemetry_log(messages(spark, data_dir)))
 
 

@@ -33,10 +33,12 @@ def text_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent tokens with counts of bounded error and their rank."""
     return ops.frequent_words(lines(spark, data_dir))
 
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, tokens and an estimate of distinct tokens in the corpus."""
     return ops.vocabulary_size(lines(spark, data_dir))
 
 
