@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path for one run of ``job`` under the shared checkpoint folder; its writer creates it."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
