@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.llm.components import components
+from lumenflow.llm.id_sets import stored_ids
 from lumenflow.llm.words import WordHashes, mix, shingle_set, split_words
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
@@ -36,8 +37,6 @@ FREQUENT = 100_000
 #: Entries in one task at once, and rows of a group compared with each other at once.
 RUN_ROWS = 1_000_000
 BLOCK_ROWS = 2048
-#: Up to so many document ids, 8 MB, go to every executor; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, sketch binary, frequent long, texts long"
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
 
@@ -268,9 +267,7 @@ def _remaining_pairs(placed: DataFrame, nodes: DataFrame) -> DataFrame:
 def _check(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar."""
     pairs = materialize(pairs.select("a", "b"), "candidate-pairs")
-    needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    if needed.count() <= BROADCAST_IDS:
-        needed = F.broadcast(needed)
+    needed = stored_ids(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     texts = materialize(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
