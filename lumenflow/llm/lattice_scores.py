@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.llm.pieces import MARKER, default_model, load_model
-from lumenflow.llm.words import WordHashes, split_words
+from lumenflow.llm.words import WordHashes, mix, split_words
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
@@ -36,15 +36,20 @@ REWEIGHINGS = 2
 OWN_WORDS = 0.5
 OWN_WORDS_HALF = 30
 PRIOR_PIECES = 10_000.0
-CACHED_WORDS = 300_000
+_BASE = np.uint64(0x5851F42D4C957F2D)
+_POWERS = _BASE ** np.arange(64, dtype=np.uint64)
 PART_SCHEMA = ("doc_id long, n_tokens long, n_known long, base double, score double, "
-               "word_key long, times long, spelled double")
+               "word_key long, times long")
 
 
 class Lattice:
-    """Natural log of a word's probability, summed over all ways to spell it with pieces."""
+    """Natural log of words' probabilities, summed over all ways to spell them with pieces.
 
-    def __init__(self, model_file: str, seen: dict[str, float] | None = None):
+    Words of equal length go through the recursion together. A piece is looked up by a hash of its characters that
+    follows from two prefix hashes of the word.
+    """
+
+    def __init__(self, model_file: str, seen: np.ndarray | None = None):
         """seen: how often each piece is expected in the training words."""
         model = load_model(model_file)
         size = model.get_piece_size()
@@ -52,74 +57,94 @@ class Lattice:
         # In merge order, a piece's score falls by 1 from one to the next, as its rank in a frequency list.
         scores = np.array([model.get_score(i) for i in range(size)])
         prior = np.where(usable, 1 / (10 + scores.max() - scores), 0)
-        counts = prior / prior.sum() * PRIOR_PIECES
-        for piece, count in (seen or {}).items():
-            counts[model.piece_to_id(piece)] += count
+        counts = prior / prior.sum() * PRIOR_PIECES + (0 if seen is None else seen)
         logs = np.log(np.maximum(counts, 1e-300) / counts.sum())
+        texts = {int(i): model.id_to_piece(int(i)) for i in np.flatnonzero(usable)}
         self.bytes = [0.0] * 256
-        self.pieces = {}
-        for i in np.flatnonzero(usable):
-            if model.is_byte(int(i)):
-                self.bytes[int(model.id_to_piece(int(i))[3:5], 16)] = float(logs[i])
-            else:
-                self.pieces[model.id_to_piece(int(i))] = float(logs[i])
-        self.longest = max(map(len, self.pieces))
-
-    def arcs(self, text: str) -> list[list[tuple[int, str | None, float]]]:
-        """For each end, the pieces that lead to it: start, piece (None for a character's bytes), weight."""
-        found = []
-        for end in range(1, len(text) + 1):
-            ways = [(start, piece, self.pieces[piece]) for start in range(max(0, end - self.longest), end)
-                    if (piece := text[start:end]) in self.pieces]
-            if text[end - 1] not in self.pieces:
-                ways.append((end - 1, None, sum(self.bytes[b] for b in text[end - 1].encode())))
-            found.append(ways)
-        return found
-
-    def log_probability(self, word: bytes) -> float:
-        return _forward(self.arcs(MARKER + word.decode("utf-8", "replace")))[-1]
-
-    def expect(self, word: bytes, totals: Counter) -> None:
-        """Add how often each piece is expected in the word's spellings."""
-        arcs = self.arcs(MARKER + word.decode("utf-8", "replace"))
-        reach = _forward(arcs)
-        share = [0.0] * len(reach)
-        share[-1] = 1.0
-        for end in range(len(arcs), 0, -1):
-            for start, piece, weight in arcs[end - 1]:
-                part = share[end] * math.exp(reach[start] + weight - reach[end])
-                share[start] += part
-                if piece is not None:
-                    totals[piece] += part
-
-
-def _forward(arcs: list[list[tuple[int, str | None, float]]]) -> list[float]:
-    """Log of the summed weight of all ways to each place."""
-    reach = [0.0]
-    for ways in arcs:
-        sums = [reach[start] + weight for start, _, weight in ways]
-        most = max(sums)
-        reach.append(most + math.log(sum(math.exp(x - most) for x in sums)))
-    return reach
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = Counter()
-        for text in batch["text"]:
-            counts.update(split_words(text))
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n, word_key) for every distinct word of the texts."""
-    counts = docs.select("text").mapInPandas(_count_words, "word binary, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+        for i in [i for i in texts if model.is_byte(i)]:
+            self.bytes[int(texts.pop(i)[3:5], 16)] = float(logs[i])
+        self.size, self.longest = size, max(map(len, texts.values()))
+        keys = np.array([self._prefixes([text])[0, -1] for text in texts.values()], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.ids = keys[order], np.array(list(texts), np.int64)[order]
+        self.logs = logs[self.ids]
+
+    @staticmethod
+    def _prefixes(texts: list[str]) -> np.ndarray:
+        """Hashes of all prefixes of texts of one length."""
+        letters = np.array(texts).view(np.uint32).reshape(len(texts), -1)
+        out = np.zeros((len(texts), letters.shape[1] + 1), np.uint64)
+        for i in range(letters.shape[1]):
+            out[:, i + 1] = out[:, i] * _BASE + mix(letters[:, i].astype(np.uint64) + np.uint64(1))
+        return out
+
+    def _forward(self, texts: list[str]) -> tuple[np.ndarray, dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]]:
+        """Log of the summed weight of all ways to each place, and the piece and weight between any two places."""
+        prefixes, length = self._prefixes(texts), len(texts[0])
+        reach = np.zeros((len(texts), length + 1))
+        arcs = {}
+        for end in range(1, length + 1):
+            sums = []
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                key = prefixes[:, end] - prefixes[:, start] * _POWERS[end - start]
+                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                known = self.keys[at] == key
+                weight = np.where(known, self.logs[at], -np.inf)
+                if start == end - 1 and not known.all():
+                    for i in np.flatnonzero(~known):
+                        weight[i] = sum(self.bytes[b] for b in texts[i][start].encode())
+                if known.any() or start == end - 1:
+                    arcs[start, end] = np.where(known, self.ids[at], -1), weight
+                    sums.append(reach[:, start] + weight)
+            reach[:, end] = np.logaddexp.reduce(sums)
+        return reach, arcs
+
+    @staticmethod
+    def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[str]]]:
+        texts = [MARKER + word.replace(b"\0", b"\x01").decode("utf-8", "replace") for word in words]
+        lengths = np.array([len(text) for text in texts], np.int64)
+        for length in np.unique(lengths):
+            places = np.flatnonzero(lengths == length)
+            for part in np.array_split(places, -(-len(places) // 5000)):
+                yield part, [texts[i] for i in part]
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        out = np.zeros(len(words))
+        for places, texts in self._by_length(words):
+            out[places] = self._forward(texts)[0][:, -1]
+        return out
+
+    def expected_pieces(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece is expected in the words' spellings."""
+        totals = np.zeros(self.size)
+        for _, texts in self._by_length(words):
+            reach, arcs = self._forward(texts)
+            share = np.zeros(reach.shape)
+            share[:, -1] = 1
+            for (start, end), (piece, weight) in reversed(arcs.items()):
+                part = share[:, end] * np.exp(reach[:, start] + weight - reach[:, end])
+                share[:, start] += part
+                totals += np.bincount(piece[piece >= 0], part[piece >= 0], self.size)
+        return totals
+
+
+def word_counts(docs: DataFrame, learn: Column) -> DataFrame:
+    """(word, n, word_key) for every distinct word of the texts; n counts it where ``learn`` holds."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts, other = Counter(), set()
+            for text, learned in zip(batch["text"], batch["learned"], strict=True):
+                (counts if learned else other).update(split_words(text))
+            other -= counts.keys()
+            yield pd.DataFrame({"word": [*counts, *other], "n": [*counts.values(), *[0] * len(other)]})
 
     def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(word_key=WordHashes().of(batch["word"].tolist()).view(np.int64))
 
+    counts = docs.select("text", learn.alias("learned")).mapInPandas(count, "word binary, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return materialize(counts.mapInPandas(add_keys, "word binary, n long, word_key long"), "word-counts")
 
 
@@ -130,36 +155,41 @@ def reweigh(words: DataFrame, model_file: str) -> Lattice:
         shared = words.sparkSession.sparkContext.broadcast(lattice)
 
         def expect(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            totals = Counter()
-            for batch in batches:
-                for word in batch["word"]:
-                    shared.value.expect(word, totals)
-            yield pd.DataFrame({"piece": list(totals), "n": list(totals.values())})
-
-        found = words.select("word").mapInPandas(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-        lattice = Lattice(model_file, {row["piece"]: row["n"] for row in found.collect()})
+            totals = sum((shared.value.expected_pieces(batch["word"].tolist()) for batch in batches), np.zeros(1))
+            used = np.flatnonzero(totals)
+            yield pd.DataFrame({"piece": used, "n": totals[used]})
+
+        seen = np.zeros(lattice.size)
+        found = words.select("word").mapInPandas(expect, "piece long, n double")
+        for row in found.groupBy("piece").agg(F.sum("n").alias("n")).collect():
+            seen[row["piece"]] = row["n"]
+        lattice = Lattice(model_file, seen)
     return lattice
 
 
-def common_words(words: DataFrame, lattice) -> pd.DataFrame:
-    """(word_key, n, spelled) of all words above the lowest count that leaves at most COMMON_WORDS of them."""
-    sizes = words.groupBy(F.floor(F.log2("n") * 4).alias("level")).count().orderBy(F.desc("level")).collect()
-    total, lowest = 0, None
+def spell(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """Add to each word the log of its probability as a spelling."""
+    shared = words.sparkSession.sparkContext.broadcast(lattice)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"word_key": batch["word_key"], "n": batch["n"],
+                                "spelled": shared.value.log_probabilities(batch["word"].tolist())})
+
+    return materialize(words.mapInPandas(add, "word_key long, n long, spelled double"), "spelled-words")
+
+
+def common_words(words: DataFrame) -> pd.DataFrame:
+    """All words above the lowest count that leaves at most COMMON_WORDS of them."""
+    level = F.floor(F.log2("n") * 4)
+    sizes = words.where("n > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    total, lowest = 0, math.inf
     for row in sizes:
         total += row["count"]
         if total > COMMON_WORDS:
             break
         lowest = row["level"]
-    if lowest is None:
-        return pd.DataFrame({"word_key": [], "n": [], "spelled": []}).astype({"word_key": "int64", "n": "int64"})
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"word_key": batch["word_key"], "n": batch["n"],
-                                "spelled": [lattice.value.log_probability(w) for w in batch["word"]]})
-
-    return words.where(F.floor(F.log2("n") * 4) >= lowest).mapInPandas(
-        spell, "word_key long, n long, spelled double").toPandas()
+    return words.where(F.col("n") > 0).where(level >= F.lit(float(lowest))).toPandas()
 
 
 def own_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +202,9 @@ def own_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return OWN_WORDS * places / (places + OWN_WORDS_HALF), times / np.maximum(places[:-1], 1)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text of ``docs``.
+def score_documents(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text, learned from the
+    documents for which ``learn`` holds.
 
     Tokens are the text's words and one end; ``base_score`` is the log10 probability under single words with one
     added to each count, ``score`` that of the lattice. A missing or empty text is an end alone. Without
@@ -181,14 +212,14 @@ def score_documents(docs: DataFrame, training: DataFrame, model_file: str) -> Da
     that share a doc_id are scored as one text; further columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    words = word_counts(training)
-    ends = training.count()
-    row = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    words = word_counts(docs, learn)
+    ends = docs.where(learn).count()
+    row = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, distinct = row["n"] + ends, row["v"] + (ends > 0)
-    lattice = context.broadcast(reweigh(words, model_file))
+    words = spell(words, reweigh(words.where("n > 0"), model_file))
     free = DISCOUNT * distinct / tokens if tokens else 1.0
     floor = math.log10(tokens + distinct + 1)
-    common = common_words(words, lattice).sort_values("word_key")
+    common = common_words(words).sort_values("word_key")
     seen, spelled = common["n"].to_numpy(np.int64), common["spelled"].to_numpy(float)
     table = context.broadcast((common["word_key"].to_numpy(np.int64), np.log10(seen + 1) - floor,
                                np.maximum(seen - DISCOUNT, 0) / max(tokens, 1) + free * np.exp(spelled)))
@@ -197,7 +228,7 @@ def score_documents(docs: DataFrame, training: DataFrame, model_file: str) -> Da
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, base, chance = table.value
-        hashes, known = WordHashes(), {}
+        hashes = WordHashes()
         for batch in batches:
             totals, rare = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -214,23 +245,19 @@ def score_documents(docs: DataFrame, training: DataFrame, model_file: str) -> Da
                 score = np.log10(np.where(new, 1 - own[:-1], likely)).sum() + math.log10(1 - own[-1]) + end_score
                 at = at[here]
                 totals.append((doc_id, len(found) + 1, len(at) + (ends > 0), base[at].sum() + end_base, score))
-                for word, times in Counter([found[i] for i in np.flatnonzero(~here)]).items():
-                    if word not in known:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
-                        known[word] = lattice.value.log_probability(word)
-                    rare.append((doc_id, hashes[word], times, known[word]))
+                key, times = np.unique(mine[~here], return_counts=True)
+                rare.append((np.full(len(key), doc_id), key, times))
             yield pd.DataFrame(totals, columns=["doc_id", "n_tokens", "n_known", "base", "score"]).assign(
-                word_key=None, times=None, spelled=None)
-            frame = pd.DataFrame(rare, columns=["doc_id", "word_key", "times", "spelled"])
-            frame["word_key"] = frame["word_key"].to_numpy(np.uint64).view(np.int64)
-            yield frame.assign(n_tokens=None, n_known=None, base=None, score=None)
+                word_key=None, times=None)
+            if rare:
+                frame = pd.DataFrame(dict(zip(("doc_id", "word_key", "times"), map(np.concatenate, zip(*rare)), strict=True)))
+                yield frame.assign(n_tokens=None, n_known=None, base=None, score=None)
 
     found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, PART_SCHEMA), "text-parts")
     n = F.coalesce(F.col("n"), F.lit(0))
     share = F.greatest(n - DISCOUNT, F.lit(0.0)) / max(tokens, 1) + free * F.exp("spelled")
     rare = found.where("word_key IS NOT NULL").drop("n_tokens", "n_known", "base", "score").join(
-        words.select("word_key", "n"), "word_key", "left").select(
+        words, "word_key", "left").select(
         "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
         (F.col("times") * (F.log10(n + 1) - floor)).alias("base"),
         # Very long unknown words are too unlikely for a double before the logarithm.
@@ -249,5 +276,5 @@ def held_out() -> Column:
 def documents_lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model of six sevenths of them."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    scores = score_documents(docs, docs.where(~held_out()), default_model())
+    scores = score_documents(docs, ~held_out(), default_model())
     return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
