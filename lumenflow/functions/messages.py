@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import sys
-from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -100,13 +100,28 @@ def _epoch_micros(value) -> int | None:
         return None
     if isinstance(value, float) and not math.isfinite(value):
         return None
+    if isinstance(value, Decimal) and value.adjusted() > 20:
+        return None
     try:
         us = int((Decimal(value) * 1_000_000).to_integral_value(rounding=ROUND_HALF_EVEN))
-    except (InvalidOperation, ValueError, OverflowError):
+    except (ArithmeticError, ValueError):
         return None
     return us if _LONG_MIN <= us <= _LONG_MAX else None
 
 
+def _exact_float(text: str) -> Decimal | float:
+    """A JSON number with a fraction or exponent, exact unless its exponent is beyond any decimal."""
+    try:
+        return Decimal(text)
+    except ArithmeticError:
+        return float(text)
+
+
+def _storable(text: str) -> str:
+    """The text with U+FFFD for each lone surrogate, which JSON escapes allow but UTF-8 can't hold."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def inspect_payload_bytes(payload: bytes | None) -> tuple:
     """(reason, is_object, device_id, seq, temperature, humidity, voltage, reading_us) of one payload."""
     if payload is None:
@@ -116,7 +131,7 @@ def inspect_payload_bytes(payload: bytes | None) -> tuple:
     except UnicodeDecodeError:
         return (INVALID_UTF8, None, None, None, None, None, None, None)
     try:
-        value = json.loads(text, parse_float=Decimal)
+        value = json.loads(text, parse_float=_exact_float)
     except Exception:
         return (INVALID_JSON, None, None, None, None, None, None, None)
     if not isinstance(value, dict):
@@ -127,7 +142,7 @@ def inspect_payload_bytes(payload: bytes | None) -> tuple:
     return (
         None,
         True,
-        device if isinstance(device, str) else None,
+        _storable(device) if isinstance(device, str) else None,
         seq,
         _finite_number(value.get("temperature")),
         _finite_number(value.get("humidity")),
@@ -137,7 +152,7 @@ def inspect_payload_bytes(payload: bytes | None) -> tuple:
 
 
 def _inspect_batch(payloads: pd.Series) -> pd.DataFrame:
-    rows = [inspect_payload_bytes(p) for p in payloads]
+    rows = [(None,) * len(PAYLOAD_STRUCT.fields) if p is None else inspect_payload_bytes(p) for p in payloads]
     out = pd.DataFrame(rows, columns=[f.name for f in PAYLOAD_STRUCT.fields])
     out["is_object"] = out["is_object"].astype("object")
     for name in ("seq", "reading_us"):
@@ -165,7 +180,7 @@ _EPOCH = "-?(?:0|[1-9][0-9]{0,18})(?:\\.[0-9]{1,9})?"
 CANONICAL_READING = (
     '^\\{"device_id": "([\\x20\\x21\\x23-\\x5B\\x5D-\\x7E]*)", "seq": (' + _JSON_INT + '), '
     '"temperature": (' + _JSON_NUMBER + '), "humidity": (' + _JSON_NUMBER + '), '
-    '"voltage": (' + _JSON_NUMBER + '), "timestamp": (' + _EPOCH + ')\\}$'
+    '"voltage": (' + _JSON_NUMBER + '), "timestamp": (' + _EPOCH + ')\\}\\z'
 )
 
 

@@ -9,7 +9,7 @@ from lumenflow.functions.text import strip_whitespace
 
 # Optional sign, digits with an optional fraction (or a fraction alone), optional exponent.
 PLAIN_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-EXACT_DECIMAL = "decimal(38,18)"
+MAX_EXPONENT = 5000
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -30,33 +30,50 @@ def parse_double(text: str | Column) -> Column:
     return literal_text(text).try_cast("double")
 
 
-def parse_exact(text: str | Column) -> Column:
-    """Text to an exact decimal with 18 fraction digits (NULL if unparsable or too large)."""
-    return literal_text(text).try_cast(EXACT_DECIMAL)
+def _parts(text: str | Column) -> tuple[Column, Column]:
+    """The whole part of a literal, as signed digits, and the digits behind the point, both exact: the exponent only
+    moves the point. Exponents count up to MAX_EXPONENT, beyond which no value here is in range."""
+    t = literal_text(text)
+    shape = "^[+-]?([0-9]*)\\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    before, behind, power = (F.regexp_extract(t, shape, i) for i in (1, 2, 3))
+    beyond = F.when(power.startswith("-"), -MAX_EXPONENT).otherwise(MAX_EXPONENT)
+    power = F.when(power == "", 0).otherwise(F.coalesce(power.try_cast("int"), beyond))
+    power = F.greatest(F.lit(-MAX_EXPONENT), F.least(F.lit(MAX_EXPONENT), power))
+    digits = F.concat(before, behind)
+    point = F.greatest(F.length(before) + power, F.lit(0))
+    whole = F.concat(F.substring(digits, F.lit(1), point), F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    whole = F.regexp_replace(whole, "^0+", "")
+    sign = F.when(t.startswith("-"), "-").otherwise("")
+    return F.concat(sign, F.when(whole == "", "0").otherwise(whole)), F.substring(digits, point + 1, F.length(digits))
 
 
-def is_whole(d: Column) -> Column:
-    return d == F.floor(d)
+def parse_truncated(text: str | Column) -> Column:
+    """Text to a whole decimal, truncated toward zero; NULL if unparsable or of more than 38 digits."""
+    return _parts(text)[0].try_cast("decimal(38,0)")
 
 
-def whole_in_range(d: Column, lo: int, hi: int) -> Column:
-    return is_whole(d) & (d >= F.lit(lo)) & (d <= F.lit(hi))
+def is_whole(text: str | Column) -> Column:
+    """Whether a literal's value is a whole number; NULL if unparsable."""
+    return _parts(text)[1].rlike("^0*$")
+
+
+def _in_range(value: Column, lo: int, hi: int) -> Column:
+    return (value >= F.lit(lo)) & (value <= F.lit(hi))
 
 
 def parse_int(text: str | Column) -> Column:
     """Text to INT when the value is a whole number in INT range ('1994.0' -> 1994), else NULL."""
-    d = parse_exact(text)
-    return F.when(whole_in_range(d, INT_MIN, INT_MAX), d.cast("int"))
+    value = parse_truncated(text)
+    return F.when(is_whole(text) & _in_range(value, INT_MIN, INT_MAX), value.cast("int"))
 
 
 def parse_long(text: str | Column) -> Column:
     """Text to BIGINT when the value is a whole number in BIGINT range, else NULL."""
-    d = parse_exact(text)
-    return F.when(whole_in_range(d, LONG_MIN, LONG_MAX), d.cast("long"))
+    value = parse_truncated(text)
+    return F.when(is_whole(text) & _in_range(value, LONG_MIN, LONG_MAX), value.cast("long"))
 
 
 def parse_long_truncated(text: str | Column) -> Column:
     """Text to BIGINT truncated toward zero ('12.9' -> 12, '-0.5' -> 0); NULL if unparsable."""
-    d = parse_exact(text)
-    t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when((t >= F.lit(LONG_MIN)) & (t <= F.lit(LONG_MAX)), t.cast("long"))
+    value = parse_truncated(text)
+    return F.when(_in_range(value, LONG_MIN, LONG_MAX), value.cast("long"))

@@ -1,2 +1 @@
-"""``DataFrame -> DataFrame`` transforms. None of them runs an action except where a small,
-size-checked side is measured before it is broadcast (see ``ordered.broadcast_if_small``)."""
+"""DataFrame transforms: each takes and returns DataFrames, so it runs on any source."""

@@ -27,7 +27,7 @@ from lumenflow.functions.catalog import (
     tag_array,
 )
 from lumenflow.functions.text import strip_whitespace
-from lumenflow.operators.ordered import broadcast_if_small, rows_with_repeated_values
+from lumenflow.session import materialize
 
 ANALYSIS_COLUMNS = ["movie_id", "title", "year", "rating_score", "rating_count", "genres"]
 
@@ -96,9 +96,9 @@ def above_decade_avg(df: DataFrame, n: int = 15, width: int = 10) -> DataFrame:
     """Q5: rated films scoring strictly above their decade's mean, the ``n`` largest margins.
 
     The comparison is exact (score * n > sum). Films with year 0 or below keep their decade and meet
-    a baseline only if one exists for it. The per-decade baseline is tiny and broadcast after a size
-    check, so the film side is never shuffled."""
-    baseline = broadcast_if_small(decade_sums(df, width))
+    a baseline only if one exists for it. The per-decade baseline is written once, so Spark knows its
+    size and needn't shuffle the films."""
+    baseline = materialize(decade_sums(df, width), "decade-sums")
     films = (df.filter(is_rated("rating_score") & F.col("year").isNotNull())
              .select("movie_id", "title", "year", "rating_score", decade("year", width).alias("decade")))
     joined = films.join(baseline, "decade", "inner")
@@ -170,16 +170,14 @@ def decade_rank(df: DataFrame, width: int = 10) -> DataFrame:
     hist = hist.select("decade", "rating_score",
                        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"),
                        F.sum("_n").over(Window.partitionBy("decade")).cast("long").alias("n_in_decade"))
-    return (films.join(broadcast_if_small(hist), ["decade", "rating_score"], "inner")
+    return (films.join(materialize(hist, "score-ranks"), ["decade", "rating_score"], "inner")
             .select("movie_id", "decade", "rating_score", "rank", "n_in_decade"))
 
 
 def duplicate_listings(df: DataFrame) -> DataFrame:
-    """Films listed more than once: same exact title and same year (NULL years equal each other).
-    Listings are first screened by a hash count, so only repeated (title, year) rows are grouped."""
+    """Films listed more than once: same exact title and same year (NULL years equal each other)."""
     listings = df.filter(F.col("title").isNotNull()).select("movie_id", "title", "year", "rating_count")
-    return (rows_with_repeated_values(listings, ["title", "year"])
-            .groupBy("title", "year")
+    return (listings.groupBy("title", "year")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_list("movie_id")).alias("movie_ids"),
                  F.max("rating_count").alias("best_votes"))

@@ -11,7 +11,6 @@ from lumenflow.functions.catalog import exact_mean
 from lumenflow.functions.numbers import (
     is_whole,
     parse_double,
-    parse_exact,
     parse_int,
     parse_long,
     parse_long_truncated,
@@ -140,13 +139,13 @@ def top_rated_coerced(df: DataFrame, n: int = 15, order: str = "line_no") -> Dat
 def film_row_problems(df: DataFrame) -> F.Column:
     """Array of the problems of one text-export row, in a fixed order (empty when valid)."""
     title_missing = F.col("title").isNull() | (strip_whitespace("title") == "")
-    year = parse_exact("year")
+    year = parse_double("year")
     year_bad = F.col("year").isNotNull() & F.coalesce(
-        ~(is_whole(year) & (year >= 0) & (year <= 9999)), F.lit(True))
+        ~(is_whole("year") & (year >= 0) & (year <= 9999)), F.lit(True))
     score = parse_double("rating_score")
     score_bad = F.col("rating_score").isNotNull() & F.coalesce(~((score >= 0) & (score <= 10)), F.lit(True))
-    votes = parse_exact("rating_count")
-    votes_bad = F.col("rating_count").isNotNull() & F.coalesce(~(is_whole(votes) & (votes >= 0)), F.lit(True))
+    votes = parse_double("rating_count")
+    votes_bad = F.col("rating_count").isNotNull() & F.coalesce(~(is_whole("rating_count") & (votes >= 0)), F.lit(True))
     return F.array_compact(F.array(
         F.when(title_missing, F.lit("title_missing")),
         F.when(year_bad, F.lit("year_invalid")),

@@ -1,94 +1,32 @@
-"""Hot-key-safe building blocks: ordered scans, deduplication of copies, size-checked broadcasts.
+"""Ordered scans per key that never send a whole key to one task.
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one task. When a single
-device or counter holds a third of all rows, that task holds a third of the data. The scan helpers
-split each key's rows into ordered buckets (``adaptive_time_bucket`` sizes them per key from its row
-count and time span):
+device or counter holds a third of all rows, that task holds a third of the data. These helpers
+split each key's rows into buckets of a fixed width in time:
 
-* the window runs per ``(key, bucket)``, so no task holds more than one bucket of one key;
-* a per-``(key, bucket)`` summary, far smaller than the data, carries state across bucket
-  boundaries (last row, latest segment start, running count) through a window over the summary;
+* the window runs per ``(key, bucket)``, so no task holds more than one bucket of one key, and one row
+  with a wrong clock changes no other bucket;
+* a per-``(key, bucket)`` summary carries state across bucket boundaries (last row, latest segment
+  start, running count) through a window over the summary;
 * the summary is joined back on ``(key, bucket)``. The rows are already hash-partitioned on exactly
-  those columns by the first window, so only the small summary is shuffled for the join and the
-  rows stay where they are; a hot key's buckets spread over many tasks.
+  those columns by the first window, so only the summary is shuffled for the join.
 
 Buckets must be monotone in the order: every row of bucket b comes before every row of bucket b' > b.
-
-The deduplication helpers (``unique_by``, ``collapse_repeats``, ``rows_with_repeated_values``) count
-a 64-bit hash of the key first and shuffle only rows whose key may repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-# Inputs read in fewer splits than this (under roughly 8 GB) are deduplicated with one plain shuffle;
-# the hash screen only pays for its extra passes on larger inputs.
-SCREEN_MIN_PARTITIONS = 64
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a (small, aggregated) side, count it, and mark it for broadcast only under
-    ``max_rows``; beyond that the caller's join stays a shuffle join."""
-    small = small_or_none(df, max_rows)
-    return F.broadcast(small) if small is not None else df
-
-
-def small_or_none(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """The persisted ``df`` if it has at most ``max_rows`` rows, else None (and nothing stays cached)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return df
-    df.unpersist()
-    return None
-
-
-def is_large_input(df: DataFrame, min_partitions: int | None = None) -> bool:
-    """Whether the input spans at least ``min_partitions`` splits (default ``SCREEN_MIN_PARTITIONS``).
-    Pass scans (with filters and projections): their split count is known from planning alone,
-    whereas asking a plan with a shuffle would run that shuffle early."""
-    threshold = SCREEN_MIN_PARTITIONS if min_partitions is None else min_partitions
-    return threshold <= 0 or df.rdd.getNumPartitions() >= threshold
+BUCKET_SECONDS = 60
 
 
-def _worth_screening(df: DataFrame, min_partitions: int | None) -> bool:
-    return is_large_input(df, min_partitions)
-
-
-def _repeated_hashes(df: DataFrame, h: Column) -> DataFrame | None:
-    """Broadcastable set of key hashes seen at least twice, or None when too many keys repeat for
-    screening to pay off."""
-    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select("_h"))
-    small = small_or_none(repeated)
-    return F.broadcast(small) if small is not None else None
-
-
-def adaptive_time_bucket(df: DataFrame, keys: Sequence[str], time_col: str, out: str = "_b",
-                         rows_per_bucket: int = 1_000_000, min_partitions: int | None = None) -> DataFrame:
-    """Add bucket index ``out``: the row's time within its key, cut into equal spans sized so that a
-    key's bucket holds about ``rows_per_bucket`` rows on average. A key with a third of all rows gets
-    correspondingly narrow buckets; a quiet key gets one bucket. Rows with a NULL time get none.
-
-    The per-key statistics (count and time span) are one row per key and are joined back after a
-    size check. Small inputs (fewer than ``min_partitions`` splits) get one bucket per key."""
-    keys = list(keys)
-    if not _worth_screening(df, min_partitions):
-        return df.withColumn(out, F.when(F.col(time_col).isNotNull(), F.lit(0).cast("long")))
-    us = F.unix_micros(F.col(time_col))
-    stats = (df.filter(F.col(time_col).isNotNull()).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")))
-    span = (F.col("_t1") - F.col("_t0") + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.least(span, F.ceil(span * F.lit(float(rows_per_bucket)) / F.col("_n"))))
-    stats = stats.select(*keys, "_t0", width.cast("long").alias("_w"))
-    bucketed = df.join(broadcast_if_small(stats), keys, "left")
-    index = F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")
-    return bucketed.withColumn(out, index).drop("_t0", "_w")
+def time_bucket(time_col: str, seconds: int = BUCKET_SECONDS) -> Column:
+    """Number of the ``seconds``-long span that a time falls in; NULL for a missing time."""
+    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -143,63 +81,3 @@ def running_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
     joined = rows.join(summary, [*keys, bucket], "inner")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_pos_in_bucket")).cast("long"))
             .drop("_pos_in_bucket", "_offset"))
-
-
-def rows_with_repeated_values(df: DataFrame, cols: Sequence[str], min_count: int = 2,
-                              min_partitions: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose combination of ``cols`` may occur at least ``min_count`` times.
-
-    A first pass counts a 64-bit hash of the values (8 bytes per row cross the shuffle instead of
-    whole lines or payloads); only rows whose hash reaches ``min_count`` are kept. Hash collisions can
-    only add rows, so an exact grouping on the result, filtered by its own count, is exact while
-    shuffling the repeated rows alone. If too many values repeat to broadcast their hashes, all rows
-    are returned, as they are for small inputs (fewer than ``min_partitions`` splits)."""
-    if not _worth_screening(df, min_partitions):
-        return df
-    h = F.xxhash64(*[F.col(c) for c in cols])
-    repeated = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= min_count).select("_h"))
-    small = small_or_none(repeated)
-    if small is None:
-        return df
-    return df.withColumn("_h", h).join(F.broadcast(small), "_h", "left_semi").drop("_h")
-
-
-def unique_by(df: DataFrame, key: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """One row per ``key`` for tables whose rows sharing a key are identical copies.
-
-    A hash count of the key (8 bytes per row) finds the keys that may repeat; rows whose hash occurs
-    once are kept where they are, and only the possibly repeated rows are shuffled and collapsed. When
-    too many keys repeat to broadcast their hashes, or the input is small (fewer than
-    ``min_partitions`` splits), it is a plain shuffle on the key."""
-    key = list(key)
-    if not _worth_screening(df, min_partitions):
-        return df.dropDuplicates(key)
-    h = F.xxhash64(*[F.col(c) for c in key])
-    repeated = _repeated_hashes(df, h)
-    if repeated is None:
-        return df.dropDuplicates(key)
-    tagged = df.withColumn("_h", h)
-    singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
-    copies = tagged.join(repeated, "_h", "left_semi").drop("_h").dropDuplicates(key)
-    return singles.unionByName(copies)
-
-
-def collapse_repeats(df: DataFrame, key: Sequence[str], smallest: Sequence[str],
-                     min_partitions: int | None = None) -> DataFrame:
-    """One row per ``key`` with the smallest value of each ``smallest`` column among its rows.
-
-    Like ``unique_by``, rows whose key hash occurs once are kept as they are and only possibly
-    repeated keys are shuffled and aggregated."""
-    key, smallest = list(key), list(smallest)
-    if not _worth_screening(df, min_partitions):
-        return df.groupBy(*key).agg(*[F.min(c).alias(c) for c in smallest])
-    h = F.xxhash64(*[F.col(c) for c in key])
-    repeated = _repeated_hashes(df, h)
-    if repeated is None:
-        return df.groupBy(*key).agg(*[F.min(c).alias(c) for c in smallest])
-    tagged = df.select(*key, *smallest, h.alias("_h"))
-    singles = tagged.join(repeated, "_h", "left_anti").drop("_h")
-    groups = (tagged.join(repeated, "_h", "left_semi").groupBy(*key)
-              .agg(*[F.min(c).alias(c) for c in smallest]))
-    return singles.unionByName(groups)

@@ -28,14 +28,8 @@ from lumenflow.functions.messages import (
     topic_matches,
 )
 from lumenflow.functions.time import seconds_between, utc_date, utc_hour
-from lumenflow.operators.ordered import (
-    adaptive_time_bucket,
-    assign_segments,
-    broadcast_if_small,
-    collapse_repeats,
-    rows_with_repeated_values,
-    unique_by,
-)
+from lumenflow.operators.ordered import BUCKET_SECONDS, assign_segments, time_bucket
+from lumenflow.session import materialize
 
 READING_FIELDS = ["seq", "temperature", "humidity", "voltage"]
 # Designed ranges of the sensors (inclusive), as published by the producer.
@@ -43,9 +37,8 @@ SENSOR_RANGES = {"temperature": (15.0, 35.0), "humidity": (40.0, 80.0), "voltage
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (landed copies are identical, so any copy will do); only messages whose
-    id may repeat are shuffled."""
-    return unique_by(df, ["msg_id"])
+    """One row per ``msg_id`` (landed copies are identical, so any copy will do)."""
+    return df.dropDuplicates(["msg_id"])
 
 
 def subscribed_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
@@ -66,13 +59,13 @@ def device_from_topic(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> Data
 
 def with_payload_check(df: DataFrame) -> DataFrame:
     """Add the payload check struct ``check`` (see ``functions.messages``). Payloads in the producer's
-    canonical form are decoded by built-in functions; only the others go through the Python parser.
-    The two kinds are separate branches because a Python UDF inside a conditional would still run on
-    every row. Works on batch and streaming input."""
+    canonical form are decoded by built-in functions; the Python parser gets NULL for them, which it
+    passes over. Works on batch and streaming input."""
     canonical = is_canonical_reading("payload")
-    fast = df.filter(canonical).withColumn("check", canonical_reading_check("payload"))
-    slow = df.filter(~canonical).withColumn("check", inspect_payload("payload"))
-    return fast.unionByName(slow)
+    other = F.when(~canonical, F.coalesce(F.col("payload"), F.lit(b"")))
+    return (df.withColumn("_parsed", inspect_payload(other))
+            .withColumn("check", F.when(canonical, canonical_reading_check("payload")).otherwise(F.col("_parsed")))
+            .drop("_parsed"))
 
 
 def classify_messages(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
@@ -132,7 +125,7 @@ def readings(df: DataFrame, per: str = "content") -> DataFrame:
     msg_id and earliest arrival); ``per='message'`` keeps every distinct msg_id."""
     t = df.filter(is_telemetry_topic("topic"))
     if per == "content":
-        t = collapse_repeats(t, ["topic", "payload"], ["msg_id", "received_at"])
+        t = t.groupBy("topic", "payload").agg(F.min("msg_id").alias("msg_id"), F.min("received_at").alias("received_at"))
     else:
         t = unique_messages(t)
     c = with_payload_check(t)
@@ -175,30 +168,26 @@ def range_alerts(rd: DataFrame, ranges: dict | None = None) -> DataFrame:
             .select("msg_id", "field", "device_id", "reading_time", "value"))
 
 
-def sequence_gaps(rd: DataFrame, rows_per_bucket: int = 1_000_000, min_partitions: int | None = None) -> DataFrame:
+def sequence_gaps(rd: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Runs of increasing sequence numbers per device (a run restarts where seq does not grow) and
     the numbers lost inside each run."""
     order = ["reading_time", "seq", "msg_id"]
-    base = adaptive_time_bucket(
-        rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull())
-        .select("device_id", "msg_id", "seq", "reading_time"),
-        ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket, min_partitions=min_partitions)
+    base = rd.filter(F.col("seq").isNotNull() & F.col("reading_time").isNotNull()).select(
+        "device_id", "msg_id", "seq", "reading_time", time_bucket("reading_time", bucket_seconds).alias("_b"))
     runs = assign_segments(base, ["device_id"], order, "_b", ["seq"],
                            starts=lambda prev, cur: cur["seq"] <= prev["seq"], out="_run")
     return (runs.groupBy("device_id", "_run")
             .agg(F.max_by("seq", F.struct(*order)).alias("last_seq"),
-                 F.count(F.lit(1)).alias("n_readings"),
-                 F.countDistinct("seq").alias("_distinct"))
+                 F.count(F.lit(1)).alias("n_readings"))
             .select("device_id", F.col("_run.reading_time").alias("run_start"),
                     F.col("_run.seq").alias("first_seq"), "last_seq", "n_readings",
-                    (F.col("last_seq") - F.col("_run.seq") + 1 - F.col("_distinct")).alias("missing")))
+                    (F.col("last_seq") - F.col("_run.seq") + 1 - F.col("n_readings")).alias("missing")))
 
 
-def device_sessions(rd: DataFrame, gap_seconds: int = 300, rows_per_bucket: int = 1_000_000,
-                    min_partitions: int | None = None) -> DataFrame:
+def device_sessions(rd: DataFrame, gap_seconds: int = 300, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Sessions of device time per device: a gap of ``gap_seconds`` or more starts a new one."""
-    base = adaptive_time_bucket(rd.filter(F.col("reading_time").isNotNull()).select("device_id", "reading_time"),
-                                ["device_id"], "reading_time", rows_per_bucket=rows_per_bucket, min_partitions=min_partitions)
+    base = rd.filter(F.col("reading_time").isNotNull()).select(
+        "device_id", "reading_time", time_bucket("reading_time", bucket_seconds).alias("_b"))
     sessions = assign_segments(
         base, ["device_id"], ["reading_time"], "_b", ["reading_time"],
         starts=lambda prev, cur: seconds_between(cur["reading_time"], prev["reading_time"]) >= gap_seconds,
@@ -235,11 +224,11 @@ def latest_by_device_time(rd: DataFrame) -> DataFrame:
 
 def temperature_outliers(rd: DataFrame, k: float = 3.0) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their device's mean temperature.
-    The per-device statistics are one row per device and are joined back after a size check."""
+    The per-device statistics are one row per device, written once, so that Spark knows their size when it joins them back."""
     temps = rd.filter(F.col("temperature").isNotNull()).select("msg_id", "device_id", "temperature")
     stats = temps.groupBy("device_id").agg(F.avg("temperature").alias("_mean"),
                                           F.stddev_pop("temperature").alias("_sd"))
-    joined = temps.join(broadcast_if_small(stats), "device_id", "inner")
+    joined = temps.join(materialize(stats, "device-temperatures"), "device_id", "inner")
     z = (F.col("temperature") - F.col("_mean")) / F.col("_sd")
     return (joined.filter((F.col("_sd") > 0) & (F.abs(F.col("temperature") - F.col("_mean")) > k * F.col("_sd")))
             .select("msg_id", "device_id", "temperature", z.alias("zscore")))
@@ -247,20 +236,17 @@ def temperature_outliers(rd: DataFrame, k: float = 3.0) -> DataFrame:
 
 def topic_volume(df: DataFrame) -> DataFrame:
     """Per topic, subscribed or not: messages, payload bytes, first and last arrival."""
-    return (unique_messages(df).groupBy("topic")
+    sizes = df.select("msg_id", "topic", "received_at", F.octet_length("payload").cast("long").alias("_size"))
+    return (unique_messages(sizes).groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.sum(F.octet_length("payload").cast("long")).alias("n_bytes"),
+                 F.sum("_size").alias("n_bytes"),
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received")))
 
 
 def duplicate_deliveries(df: DataFrame) -> DataFrame:
-    """Publications (identical topic and payload) delivered under two or more msg_ids. Rows are first
-    screened by a hash count of (topic, payload) - landed copies can only add candidates - so only
-    repeated payloads are ever shuffled whole; copies are then collapsed and counted exactly."""
-    candidates = rows_with_repeated_values(df.select("msg_id", "topic", "payload", "received_at"),
-                                           ["topic", "payload"])
-    return (unique_messages(candidates).groupBy("topic", "payload")
+    """Publications (identical topic and payload) delivered under two or more msg_ids."""
+    return (unique_messages(df.select("msg_id", "topic", "payload", "received_at")).groupBy("topic", "payload")
             .agg(F.min("msg_id").alias("first_msg_id"), F.count(F.lit(1)).alias("n_deliveries"),
                  F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
             .filter(F.col("n_deliveries") >= 2)

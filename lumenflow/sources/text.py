@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenflow.operators.ordered import broadcast_if_small
 
 LINE_SEP = "\n"
 
@@ -21,17 +20,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     folders (``key=value``) of the layout become extra columns."""
     raw = spark.read.option("lineSep", LINE_SEP).text(path)
     extra = [c for c in raw.columns if c != "value"]
+    # Row ids count up within a task, and a block is read by one task, so a line's place in its block
+    # is its distance from the block's smallest id.
     rows = raw.select(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_row"), "value", *extra)
-    in_block = Window.partitionBy("file_path", "_block").orderBy("_row")
-    rows = rows.withColumn("_pos", F.row_number().over(in_block))
-    blocks = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = rows.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = rows.join(broadcast_if_small(blocks), ["file_path", "_block"], "inner")
-    line_no = (F.col("_offset") + F.col("_pos")).cast("int")
-    line = F.when(line_no == 1, F.regexp_replace("value", "^\\x{FEFF}", "")).otherwise(F.col("value"))
+    blocks = blocks.select("file_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = rows.join(blocks, ["file_path", "_block"], "inner")
+    line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    line = F.col("value")
     return numbered.select("file_path", line_no.alias("line_no"), line.alias("line"), *extra)
 
 
@@ -50,5 +49,5 @@ def read_text_files(spark: SparkSession, path: str, file_col: str = "file_name")
     """Read files written by ``write_text_files`` back as (file_name, line_no, line)."""
     lines = read_text_lines(spark, f"{path}/files")
     manifest = spark.read.parquet(f"{path}/manifest")
-    return (lines.join(broadcast_if_small(manifest), "file_key", "inner")
+    return (lines.join(manifest, "file_key", "inner")
             .select(file_col, "line_no", "line"))

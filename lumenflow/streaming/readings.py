@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import is_telemetry_topic, topic_device
-from lumenflow.operators.ordered import unique_by
 from lumenflow.operators.telemetry import with_payload_check
 from lumenflow.functions.time import utc_date, utc_hour
 from lumenflow.sources.stream import message_stream
@@ -33,7 +32,7 @@ SLICE_SCHEMA = T.StructType(
 
 def batch_readings(batch: DataFrame) -> DataFrame:
     """Readings of a batch with a device time, one per distinct (topic, payload)."""
-    t = unique_by(batch.filter(is_telemetry_topic("topic")).select("topic", "payload"), ["topic", "payload"])
+    t = batch.filter(is_telemetry_topic("topic")).select("topic", "payload").distinct()
     c = with_payload_check(t)
     return (c.filter(F.col("check.reason").isNull() & F.col("check.is_object")
                      & F.col("check.reading_us").isNotNull())

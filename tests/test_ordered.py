@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenflow.operators.ordered import assign_segments, running_position
+from lumenflow.operators.ordered import assign_segments, running_position, time_bucket
 from lumenflow.operators.telemetry import device_sessions, sequence_gaps
 
 READING_SCHEMA = T.StructType([
@@ -99,54 +99,15 @@ def test_segments_do_not_depend_on_bucket_width(spark):
 def test_results_do_not_depend_on_rows_per_bucket(spark):
     df = spark.createDataFrame(_readings(seed=13), READING_SCHEMA)
     for op in (device_sessions, sequence_gaps):
-        tiny = sorted(tuple(r) for r in op(df, rows_per_bucket=7, min_partitions=0).collect())
-        big = sorted(tuple(r) for r in op(df, rows_per_bucket=10 ** 9, min_partitions=0).collect())
+        tiny = sorted(tuple(r) for r in op(df, bucket_seconds=7).collect())
+        big = sorted(tuple(r) for r in op(df, bucket_seconds=10 ** 9).collect())
         single = sorted(tuple(r) for r in op(df).collect())
         assert tiny == big == single
 
 
-def test_adaptive_buckets_bound_a_hot_key(spark):
-    from lumenflow.operators.ordered import adaptive_time_bucket
-
-    rng = np.random.default_rng(1)
-    n = 30000
-    # made-up arrivals: one key holds a third of the rows, spread evenly over a month
-    keys = np.where(rng.random(n) < 1 / 3, "hot", rng.choice(["a", "b", "c", "d"], size=n))
-    base = pd.Timestamp("2026-03-01")
-    times = [(base + pd.Timedelta(seconds=int(s))).to_pydatetime() for s in rng.integers(0, 30 * 86400, n)]
-    df = spark.createDataFrame(list(zip(keys.tolist(), times)), "k string, t timestamp")
-    sizes = (adaptive_time_bucket(df, ["k"], "t", rows_per_bucket=500, min_partitions=0)
-             .groupBy("k", "_b").count().groupBy("k").agg(F.max("count").alias("mx"), F.count("*").alias("nb"))
-             .collect())
-    by_key = {r.k: r for r in sizes}
-    assert by_key["hot"].nb >= 15 and by_key["hot"].mx <= 2 * 500
-    assert all(r.mx <= 2 * 500 for r in sizes)
-
-
-def test_dedup_helpers_fall_back_when_most_keys_repeat(spark, monkeypatch):
-    from lumenflow.operators import ordered
-
-    rows = [(i % 50, f"v{i % 50}") for i in range(400)]  # made-up rows: every key repeated 8 times
-    df = spark.createDataFrame(rows, "k long, v string")
-    for limit in (10, 10 ** 6):  # below the number of repeated keys: plain path; above: screened path
-        monkeypatch.setattr(ordered, "BROADCAST_MAX_ROWS", limit)
-        monkeypatch.setattr(ordered.small_or_none, "__defaults__", (limit,))
-        assert sorted(map(tuple, ordered.unique_by(df, ["k"], min_partitions=0).collect())) == sorted(set(rows))
-        assert ordered.collapse_repeats(df, ["v"], ["k"], min_partitions=0).count() == 50
-        assert ordered.rows_with_repeated_values(df, ["k"], min_partitions=0).count() == 400
-
-
-def test_screened_and_plain_deduplication_agree(spark, sf_small):
-    from lumenflow.operators import ordered
-    from lumenflow.sources.tables import read_table
-
-    msgs = read_table(spark, sf_small, "sensor_messages")
-    msgs = msgs.unionByName(msgs.limit(300))  # some landed copies
-    for mp in (0, 10 ** 9):
-        got = sorted(r.msg_id for r in ordered.unique_by(msgs, ["msg_id"], min_partitions=mp).select("msg_id").collect())
-        assert got == sorted(r.msg_id for r in msgs.select("msg_id").distinct().collect())
-        coll = ordered.collapse_repeats(msgs, ["topic", "payload"], ["msg_id"], min_partitions=mp)
-        assert coll.count() == msgs.select("topic", "payload").distinct().count()
-        rep = ordered.rows_with_repeated_values(msgs.select("topic", "payload"), ["topic", "payload"], min_partitions=mp)
-        repeated = msgs.groupBy("topic", "payload").count().filter("count >= 2").count()
-        assert rep.distinct().count() >= repeated
+def test_one_wrong_clock_leaves_all_other_buckets_small(spark):
+    # made-up readings: one a second from a hot device, and one whose clock runs in milliseconds
+    rows = [("hot", 1_770_000_000 + i) for i in range(6000)] + [("hot", 1_770_000_000_000)]
+    df = spark.createDataFrame(rows, "k string, s long").withColumn("t", F.timestamp_seconds("s"))
+    sizes = [r["count"] for r in df.groupBy("k", time_bucket("t").alias("b")).count().collect()]
+    assert max(sizes) <= 60 and sum(sizes) == 6001

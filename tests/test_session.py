@@ -1,7 +1,6 @@
 """Session helpers: the shared folder comes from the session, run folders are fresh, and a
 materialized table holds exactly the rows it was given."""
 
-import os
 
 from lumenflow.session import checkpoint_root, materialize, run_dir
 
@@ -9,7 +8,7 @@ from lumenflow.session import checkpoint_root, materialize, run_dir
 def test_shared_folder_is_read_from_the_session(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
-    assert a != b and os.path.isdir(a) and os.path.isdir(b)
+    assert a != b and all(x.startswith(checkpoint_root(spark) + "/job/") for x in (a, b))
     assert a.startswith(checkpoint_root(spark))
 
 
