@@ -60,7 +60,9 @@ class ChunkTable(dict):
 
     def segment_waiting(self) -> None:
         if self.waiting:
-            found = self.model.encode(self.waiting, num_threads=1)
+            # A space at the end of a text is a marker alone, which the library wouldn't put back.
+            found = [ids if text else [self.model.piece_to_id(MARKER)] for text, ids in
+                     zip(self.waiting, self.model.encode(self.waiting, num_threads=1), strict=True)]
             self.decoded += self.model.decode(found, num_threads=1)
             ends = np.cumsum([len(ids) for ids in found]) + self.starts[-1]
             self.ids = np.concatenate([self.ids, *(np.asarray(ids, np.int32) for ids in found)])
