@@ -107,7 +107,8 @@ def test_pieces_equal_the_library(docs, texts):
 def test_lattice_sums_all_spellings(docs, texts):
     model = pieces.default_model()
     lattice = lattice_scores.Lattice(model)
-    weights = {lattice_scores.load_model(model).id_to_piece(int(i)): w for i, w in zip(lattice.ids, lattice.logs, strict=True)}
+    names = lattice_scores.load_model(model)
+    weights = {names.id_to_piece(int(i)): w for i, w in zip(lattice.ids, lattice.logs, strict=True)}
 
     def every_way(text):
         return 1.0 if not text else sum(math.exp(weights[text[:k]]) * every_way(text[k:])
