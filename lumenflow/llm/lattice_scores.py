@@ -4,8 +4,10 @@ A word can be spelled by many sequences of vocabulary pieces. Its probability is
 a forward recursion over the word's characters gives in log space. The vocabulary's own scores weigh the pieces
 before any text is seen; the words of the training documents then reweigh them. A word that was seen in
 training is also one piece of its own, by its discounted count. What the discount frees goes to the lattice, so
-every text has a probability above 0. Words that the text itself has used before become likelier, which fits the
-model to the text's language and subject.
+every text has a probability above 0. Words that the text itself has used before become likelier.
+
+Training documents can be told apart by kind, such as their language. Each kind then has word counts of its own, and a
+text's probability is the sum over all kinds, weighed by their shares. The kind of the scored text is never looked at.
 
 Words up to a bounded number, the most frequent ones, are scored where the text lies. Only the others are
 shuffled to their counts.
@@ -21,25 +23,29 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lumenflow.llm.pieces import MARKER, default_model, load_model
 from lumenflow.llm.words import WordHashes, mix, split_words
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
-#: Words in the table that goes to every executor: 24 bytes each.
+#: Kinds with word counts of their own, those with most training documents. All others share one.
+KINDS = 8
+#: Words in the table that goes to every executor: 24 bytes each, and 8 more for every kind.
 COMMON_WORDS = 200_000
 DISCOUNT = 0.5
 #: Rounds in which training words reweigh the pieces.
 REWEIGHINGS = 2
-#: The most weight that a text's own earlier words get, and after how many words they have half of it.
-OWN_WORDS = 0.5
-OWN_WORDS_HALF = 30
+#: After how many words the text's own earlier words weigh as much as the model.
+OWN_WORDS_HALF = 1000
+#: What a kind's discount frees goes to the words of all kinds by this share, the rest to spellings.
+SHARED = 0.2
 PRIOR_PIECES = 10_000.0
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _POWERS = _BASE ** np.arange(64, dtype=np.uint64)
-PART_SCHEMA = ("doc_id long, n_tokens long, n_known long, base double, score double, "
-               "word_key long, times long")
+#: Leading bits of a piece's hash that tell most other character runs from pieces.
+_SCREEN = np.uint64(44)
 
 
 class Lattice:
@@ -64,39 +70,44 @@ class Lattice:
         for i in [i for i in texts if model.is_byte(i)]:
             self.bytes[int(texts.pop(i)[3:5], 16)] = float(logs[i])
         self.size, self.longest = size, max(map(len, texts.values()))
-        keys = np.array([self._prefixes([text])[0, -1] for text in texts.values()], np.uint64)
+        keys = np.array([self._prefixes([text])[-1, 0] for text in texts.values()], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(list(texts), np.int64)[order]
         self.logs = logs[self.ids]
+        self.screen = np.zeros(1 << 20, bool)
+        self.screen[self.keys >> _SCREEN] = True
 
     @staticmethod
     def _prefixes(texts: list[str]) -> np.ndarray:
-        """Hashes of all prefixes of texts of one length."""
-        letters = np.array(texts).view(np.uint32).reshape(len(texts), -1)
-        out = np.zeros((len(texts), letters.shape[1] + 1), np.uint64)
-        for i in range(letters.shape[1]):
-            out[:, i + 1] = out[:, i] * _BASE + mix(letters[:, i].astype(np.uint64) + np.uint64(1))
+        """Hashes of all prefixes of texts of one length, a row per prefix."""
+        letters = np.array(texts).view(np.uint32).reshape(len(texts), -1).T
+        out = np.zeros((len(letters) + 1, len(texts)), np.uint64)
+        for i, letter in enumerate(letters):
+            out[i + 1] = out[i] * _BASE + mix(letter.astype(np.uint64) + np.uint64(1))
         return out
 
-    def _forward(self, texts: list[str]) -> tuple[np.ndarray, dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]]:
-        """Log of the summed weight of all ways to each place, and the piece and weight between any two places."""
+    def _forward(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]]:
+        """Log of the summed weight of all ways to each place, and what lies between two places: (start, end, texts
+        that have a piece there, the pieces, their weights). Characters outside the vocabulary are spelled by bytes, piece -1."""
         prefixes, length = self._prefixes(texts), len(texts[0])
-        reach = np.zeros((len(texts), length + 1))
-        arcs = {}
+        reach = np.full((length + 1, len(texts)), -np.inf)
+        reach[0] = 0
+        arcs = []
         for end in range(1, length + 1):
-            sums = []
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                key = prefixes[:, end] - prefixes[:, start] * _POWERS[end - start]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                known = self.keys[at] == key
-                weight = np.where(known, self.logs[at], -np.inf)
-                if start == end - 1 and not known.all():
-                    for i in np.flatnonzero(~known):
-                        weight[i] = sum(self.bytes[b] for b in texts[i][start].encode())
-                if known.any() or start == end - 1:
-                    arcs[start, end] = np.where(known, self.ids[at], -1), weight
-                    sums.append(reach[:, start] + weight)
-            reach[:, end] = np.logaddexp.reduce(sums)
+            for start in range(max(0, end - self.longest), end):
+                key = prefixes[end] - prefixes[start] * _POWERS[end - start]
+                rows = np.flatnonzero(self.screen[key >> _SCREEN])
+                at = np.minimum(np.searchsorted(self.keys, key[rows]), len(self.keys) - 1)
+                known = self.keys[at] == key[rows]
+                rows, piece, weight = rows[known], self.ids[at[known]], self.logs[at[known]]
+                if start == end - 1 and len(rows) < len(texts):
+                    others = np.setdiff1d(np.arange(len(texts)), rows)
+                    spelled = [sum(self.bytes[b] for b in texts[i][start].encode()) for i in others]
+                    rows, piece = np.r_[rows, others], np.r_[piece, np.full(len(others), -1)]
+                    weight = np.r_[weight, spelled]
+                if len(rows):
+                    arcs.append((start, end, rows, piece, weight))
+                    reach[end, rows] = np.logaddexp(reach[end, rows], reach[start, rows] + weight)
         return reach, arcs
 
     @staticmethod
@@ -105,13 +116,13 @@ class Lattice:
         lengths = np.array([len(text) for text in texts], np.int64)
         for length in np.unique(lengths):
             places = np.flatnonzero(lengths == length)
-            for part in np.array_split(places, -(-len(places) // 5000)):
+            for part in np.array_split(places, -(-len(places) * int(length) // 100_000)):
                 yield part, [texts[i] for i in part]
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros(len(words))
         for places, texts in self._by_length(words):
-            out[places] = self._forward(texts)[0][:, -1]
+            out[places] = self._forward(texts)[0][-1]
         return out
 
     def expected_pieces(self, words: list[bytes]) -> np.ndarray:
@@ -120,32 +131,56 @@ class Lattice:
         for _, texts in self._by_length(words):
             reach, arcs = self._forward(texts)
             share = np.zeros(reach.shape)
-            share[:, -1] = 1
-            for (start, end), (piece, weight) in reversed(arcs.items()):
-                part = share[:, end] * np.exp(reach[:, start] + weight - reach[:, end])
-                share[:, start] += part
-                totals += np.bincount(piece[piece >= 0], part[piece >= 0], self.size)
+            share[-1] = 1
+            pieces, parts = [], []
+            for start, end, rows, piece, weight in reversed(arcs):
+                part = share[end, rows] * np.exp(reach[start, rows] + weight - reach[end, rows])
+                share[start, rows] += part
+                pieces.append(piece + 1)
+                parts.append(part)
+            totals += np.bincount(np.concatenate(pieces), np.concatenate(parts), self.size + 1)[1:]
         return totals
 
 
-def word_counts(docs: DataFrame, learn: Column) -> DataFrame:
-    """(word, n, word_key) for every distinct word of the texts; n counts it where ``learn`` holds."""
+def training_kinds(docs: DataFrame, learn: Column, kind: Column) -> tuple[Column, list[int]]:
+    """The number of each document's kind, from 0, and the training documents of each number. The last number holds
+    all kinds beyond the first KINDS and documents without one."""
+    found = docs.where(learn).groupBy(kind.cast("string").alias("kind")).count()
+    large = found.where("kind IS NOT NULL").orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    total = found.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    number = F.lit(len(large))
+    for i, row in enumerate(large):
+        number = F.when(kind.cast("string") == row["kind"], i).otherwise(number)
+    sizes = [row["count"] for row in large]
+    rest = total - sum(sizes)
+    return number, [*sizes, rest] if rest or not sizes else sizes
+
+
+def word_counts(docs: DataFrame, learn: Column, number: Column, kinds: int) -> DataFrame:
+    """(word, n, n_0, n_1, ..., word_key) for every distinct word of the texts; n counts it where ``learn`` holds,
+    n_0 and so on in each kind of these documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts, other = Counter(), set()
-            for text, learned in zip(batch["text"], batch["learned"], strict=True):
-                (counts if learned else other).update(split_words(text))
-            other -= counts.keys()
-            yield pd.DataFrame({"word": [*counts, *other], "n": [*counts.values(), *[0] * len(other)]})
+            counts: dict[int, Counter] = {}
+            other = set()
+            for text, learned, kind in batch[["text", "learned", "kind"]].itertuples(index=False):
+                (counts.setdefault(kind, Counter()) if learned else other).update(split_words(text))
+            other.difference_update(*counts.values())
+            for kind, found in counts.items():
+                yield pd.DataFrame({"word": list(found), "kind": kind, "n": list(found.values())})
+            yield pd.DataFrame({"word": list(other), "kind": -1, "n": 0})
 
     def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(word_key=WordHashes().of(batch["word"].tolist()).view(np.int64))
 
-    counts = docs.select("text", learn.alias("learned")).mapInPandas(count, "word binary, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return materialize(counts.mapInPandas(add_keys, "word binary, n long, word_key long"), "word-counts")
+    counts = docs.select("text", learn.alias("learned"), number.alias("kind")).mapInPandas(
+        count, "word binary, kind int, n long")
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"), *(
+        F.sum(F.when(F.col("kind") == i, F.col("n")).otherwise(0)).alias(f"n_{i}") for i in range(kinds)))
+    by_kind = "".join(f", n_{i} long" for i in range(kinds))
+    return materialize(counts.mapInPandas(add_keys, f"word binary, n long{by_kind}, word_key long"), "word-counts")
 
 
 def reweigh(words: DataFrame, model_file: str) -> Lattice:
@@ -173,10 +208,10 @@ def spell(words: DataFrame, lattice: Lattice) -> DataFrame:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"word_key": batch["word_key"], "n": batch["n"],
-                                "spelled": shared.value.log_probabilities(batch["word"].tolist())})
+            yield batch.drop(columns="word").assign(spelled=shared.value.log_probabilities(batch["word"].tolist()))
 
-    return materialize(words.mapInPandas(add, "word_key long, n long, spelled double"), "spelled-words")
+    schema = T.StructType([*words.drop("word").schema.fields, T.StructField("spelled", T.DoubleType())])
+    return materialize(words.mapInPandas(add, schema), "spelled-words")
 
 
 def common_words(words: DataFrame) -> pd.DataFrame:
@@ -199,32 +234,40 @@ def own_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.r_[True, np.diff(words[order]) != 0]) if len(words) else order
     times = np.empty(len(words), np.int64)
     times[order] = np.arange(len(words)) - np.repeat(starts, np.diff(np.r_[starts, len(words)]))
-    return OWN_WORDS * places / (places + OWN_WORDS_HALF), times / np.maximum(places[:-1], 1)
+    return places / (places + OWN_WORDS_HALF), times / np.maximum(places[:-1], 1)
 
 
-def score_documents(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Column | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text, learned from the
-    documents for which ``learn`` holds.
+    documents for which ``learn`` holds, told apart by ``kind``.
 
     Tokens are the text's words and one end; ``base_score`` is the log10 probability under single words with one
     added to each count, ``score`` that of the lattice. A missing or empty text is an end alone. Without
     training documents nothing is known and the lattice has only the vocabulary's own scores. Rows
     that share a doc_id are scored as one text; further columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    words = word_counts(docs, learn)
-    ends = docs.where(learn).count()
-    row = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    tokens, distinct = row["n"] + ends, row["v"] + (ends > 0)
+    number, sizes = training_kinds(docs, learn, F.lit(None) if kind is None else kind)
+    kinds, ends = range(len(sizes)), sum(sizes)
+    words = word_counts(docs, learn, number, len(sizes))
+    row = words.agg(*(F.coalesce(f, F.lit(0)) for name in ("n", *(f"n_{i}" for i in kinds))
+                      for f in (F.sum(name), F.count_if(F.col(name) > 0)))).first()
+    tokens, distinct = row[0] + ends, row[1] + (ends > 0)
+    of_kind = np.array([max(row[2 * i + 2] + sizes[i], 1) for i in kinds], float)
+    free = np.array([DISCOUNT * (row[2 * i + 3] + 1) / of_kind[i] if ends else 1.0 for i in kinds])
     words = spell(words, reweigh(words.where("n > 0"), model_file))
-    free = DISCOUNT * distinct / tokens if tokens else 1.0
     floor = math.log10(tokens + distinct + 1)
+
     common = common_words(words).sort_values("word_key")
-    seen, spelled = common["n"].to_numpy(np.int64), common["spelled"].to_numpy(float)
-    table = context.broadcast((common["word_key"].to_numpy(np.int64), np.log10(seen + 1) - floor,
-                               np.maximum(seen - DISCOUNT, 0) / max(tokens, 1) + free * np.exp(spelled)))
+    seen = common["n"].to_numpy(np.int64)
+    any_kind = SHARED * seen / max(tokens, 1) + (1 - SHARED) * np.exp(common["spelled"].to_numpy(float))
+    own_counts = common[[f"n_{i}" for i in kinds]].to_numpy(float)
+    table = docs.sparkSession.sparkContext.broadcast((
+        common["word_key"].to_numpy(np.int64), np.log10(seen + 1) - floor,
+        np.maximum(own_counts - DISCOUNT, 0) / of_kind + free * any_kind[:, None]))
     end_base = math.log10(ends + 1) - floor
-    end_score = math.log10((ends - DISCOUNT) / tokens) if ends else 0.0
+    # Each kind's share of the training documents, and how likely a text of it ends.
+    end_scores = np.log10(np.array(sizes) / ends * (np.array(sizes) - DISCOUNT) / of_kind) if ends else np.zeros(1)
+    scores = [f"score_{i}" for i in kinds]
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, base, chance = table.value
@@ -237,35 +280,41 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str) -> DataFram
                 at = np.minimum(np.searchsorted(keys, mine), max(0, len(keys) - 1))
                 here = keys[at] == mine if len(keys) else np.zeros(len(mine), bool)
                 own, before = own_words(mine)
-                likely = own[:-1] * before
-                if len(keys):
-                    likely = likely + np.where(here, (1 - own[:-1]) * chance[at], 0)
+                at, repeated = at[here], own[:-1] * before
+                likely = repeated[here, None] + (1 - own[:-1][here, None]) * chance[at]
                 # The first use of a word outside the table gets its own share after the join.
-                new = ~here & (before == 0)
-                score = np.log10(np.where(new, 1 - own[:-1], likely)).sum() + math.log10(1 - own[-1]) + end_score
-                at = at[here]
-                totals.append((doc_id, len(found) + 1, len(at) + (ends > 0), base[at].sum() + end_base, score))
+                others = np.where(before == 0, 1 - own[:-1], repeated)[~here]
+                score = np.log10(likely).sum(axis=0) + np.log10(others).sum() + math.log10(1 - own[-1]) + end_scores
+                totals.append((doc_id, len(found) + 1, len(at) + (ends > 0), base[at].sum() + end_base, *score))
                 key, times = np.unique(mine[~here], return_counts=True)
                 rare.append((np.full(len(key), doc_id), key, times))
-            yield pd.DataFrame(totals, columns=["doc_id", "n_tokens", "n_known", "base", "score"]).assign(
+            yield pd.DataFrame(totals, columns=["doc_id", "n_tokens", "n_known", "base", *scores]).assign(
                 word_key=None, times=None)
             if rare:
                 frame = pd.DataFrame(dict(zip(("doc_id", "word_key", "times"), map(np.concatenate, zip(*rare)), strict=True)))
-                yield frame.assign(n_tokens=None, n_known=None, base=None, score=None)
+                yield frame.assign(**dict.fromkeys(["n_tokens", "n_known", "base", *scores]))
 
-    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, PART_SCHEMA), "text-parts")
+    schema = "doc_id long, n_tokens long, n_known long, base double, " + "".join(
+        f"{name} double, " for name in scores) + "word_key long, times long"
+    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, schema), "text-parts")
     n = F.coalesce(F.col("n"), F.lit(0))
-    share = F.greatest(n - DISCOUNT, F.lit(0.0)) / max(tokens, 1) + free * F.exp("spelled")
-    rare = found.where("word_key IS NOT NULL").drop("n_tokens", "n_known", "base", "score").join(
-        words, "word_key", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * (F.log10(n + 1) - floor)).alias("base"),
+    spelled = SHARED * n / max(tokens, 1) + (1 - SHARED) * F.exp("spelled")
+
+    def first_use(i: int) -> Column:
+        share = F.greatest(F.col(f"n_{i}") - DISCOUNT, F.lit(0.0)) / float(of_kind[i]) + float(free[i]) * spelled
         # Very long unknown words are too unlikely for a double before the logarithm.
-        F.when(share > 1e-290, F.log10(share)).otherwise(math.log10(free) + F.col("spelled") / math.log(10)).alias("score"))
+        tiny = math.log10(free[i] * (1 - SHARED)) + F.col("spelled") / math.log(10)
+        return F.when(share > 1e-290, F.log10(share)).otherwise(tiny).alias(f"score_{i}")
+
+    rare = found.where("word_key IS NOT NULL").select("doc_id", "word_key", "times").join(words, "word_key", "left").select(
+        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
+        (F.col("times") * (F.log10(n + 1) - floor)).alias("base"), *(first_use(i) for i in kinds))
     every = found.where("word_key IS NULL").select(rare.columns).unionByName(rare)
-    return every.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    sums = every.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in rare.columns[1:]))
+    best = F.array_max(F.array(*scores))
+    total = sum((F.pow(F.lit(10.0), F.col(name) - best) for name in scores), F.lit(0.0))
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                       F.col("base").alias("base_score"), (best + F.log10(total)).alias("score"))
 
 
 def held_out() -> Column:
@@ -274,7 +323,7 @@ def held_out() -> Column:
 
 
 def documents_lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probabilities of all documents under a model of six sevenths of them."""
+    """Log probabilities of all documents under a model of six sevenths of them, with word counts per language."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    scores = score_documents(docs, ~held_out(), default_model())
+    scores = score_documents(docs, ~held_out(), default_model(), F.col("lang"))
     return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 import sentencepiece
 
 from lumenflow.llm import (
@@ -121,6 +122,20 @@ def test_lattice_sums_all_spellings(docs, texts):
     assert {r.doc_id: r.n_tokens for r in rows} == {i * 3: len((t or "").encode().split()) + 1 for i, t in enumerate(texts)}
 
 
+def test_word_counts_per_kind_fit_texts_of_that_kind(spark):
+    # Made-up texts in two made-up languages; the last one is scored without telling its language.
+    words = {"a": "red green blue grey pink", "b": "uno dos tres cuatro cinco"}
+    rows = [(i, " ".join([words["ab"[i % 2]]] * 4), "ab"[i % 2], True) for i in range(40)]
+    rows += [(100, "tres uno cinco dos", None, False), (101, None, "b", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, learn boolean")
+    model = pieces.default_model()
+    alone = {r.doc_id: r for r in lattice_scores.score_documents(docs, F.col("learn"), model).collect()}
+    kinds = {r.doc_id: r for r in lattice_scores.score_documents(docs, F.col("learn"), model, F.col("lang")).collect()}
+    assert kinds[100].score > alone[100].score + 0.5
+    assert all(abs(kinds[i].base_score - alone[i].base_score) < 1e-9 and kinds[i].score < 0 for i in alone)
+    assert kinds[101].n_tokens == 1 and kinds[100].n_known == 5
+
+
 def test_leaks_survive_changed_words(spark):
     rng = random.Random(2)
     item = [f"w{rng.randrange(10 ** 6)}" for _ in range(30)]
