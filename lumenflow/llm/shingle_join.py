@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.components import components
 from lumenflow.llm.id_sets import stored_ids
-from lumenflow.llm.words import WordHashes, mix, shingle_set, split_words
+from lumenflow.llm.words import mix, shingle_set, word_hashes
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
@@ -37,6 +37,9 @@ FREQUENT = 100_000
 #: Entries in one task at once, and rows of a group compared with each other at once.
 RUN_ROWS = 1_000_000
 BLOCK_ROWS = 2048
+#: Pairs, and bytes of their sketches, in memory at once.
+COMPARED_PAIRS = 1_000_000
+COMPARED_BYTES = 8_000_000
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, sketch binary, frequent long, texts long"
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
 
@@ -60,11 +63,21 @@ def fold(sketch: bytes, length: int) -> bytes:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, length), axis=0).tobytes()
 
 
-def sketch_distances(sketch: bytes, others: list[bytes]) -> np.ndarray:
-    """For each other set, at most the number of shingles in which it differs from the first."""
-    length = min(map(len, [sketch, *others]))
-    table = np.frombuffer(b"".join(fold(x, length) for x in others), np.uint8).reshape(-1, length)
-    return np.bitwise_count(table ^ np.frombuffer(fold(sketch, length), np.uint8)).sum(axis=1, dtype=np.int64)
+def sketch_distances(sketches: list[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each pair of sketches, given by their places, at most the number of shingles in which the sets differ."""
+    lengths = np.array([len(sketch) for sketch in sketches], np.int64)
+    common = np.minimum(lengths[first], lengths[second])
+    out = np.zeros(len(first), np.int64)
+    for length in np.unique(common):
+        pairs = np.flatnonzero(common == length)
+        used, rows = np.unique(np.r_[first[pairs], second[pairs]], return_inverse=True)
+        table = np.frombuffer(b"".join(fold(sketches[i], length) for i in used), np.uint64).reshape(len(used), -1)
+        step = max(1, COMPARED_BYTES // int(length))
+        for at in range(0, len(pairs), step):
+            part = pairs[at:at + step]
+            other = rows[len(pairs) + at:len(pairs) + at + len(part)]
+            out[part] = np.bitwise_count(table[rows[at:at + len(part)]] ^ table[other]).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -111,9 +124,8 @@ def index_entries(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document with its set's size, key and sketch, and rows of the shingles frequent in a batch."""
-    hashes = WordHashes()
     for batch in batches:
-        sets = [shingle_set(hashes.of(split_words(text))) for text in batch["text"]]
+        sets = [shingle_set(word_hashes(text)) for text in batch["text"]]
         keys = [set_key(s) for s in sets]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                             "set_key": np.array(keys, np.uint64).view(np.int64),
@@ -167,11 +179,11 @@ def shared_entries(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, texts = table.value
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             ids, found = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                shingles = shingle_set(hashes.of(split_words(text)))
+                shingles = shingle_set(word_hashes(text))
                 key = set_key(shingles)
                 if not len(shingles) or key in seen:
                     continue
@@ -202,17 +214,16 @@ def _entry_rows(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
 
 def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        distance = np.array([sketch_distances(x, [y])[0] for x, y in
-                             zip(batch["sketch_a"], batch["sketch_b"], strict=True)], np.int64)
+        places = np.arange(len(batch))
+        distance = sketch_distances([*batch["sketch_a"], *batch["sketch_b"]], places, len(batch) + places)
         yield batch.assign(distance=distance).loc[distance <= (batch["n_a"] + batch["n_b"]) // 7, ["a", "b", "distance"]]
 
 
 def _checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
     for batch in batches:
         linked = []
         for x, y in zip(batch["text_a"], batch["text_b"], strict=True):
-            first, second = (shingle_set(hashes.of(split_words(text))) for text in (x, y))
+            first, second = (shingle_set(word_hashes(text)) for text in (x, y))
             shared = len(np.intersect1d(first, second, assume_unique=True))
             linked.append(similar(shared, len(first), len(second)))
         yield batch.loc[np.array(linked, bool), ["a", "b"]]
@@ -220,22 +231,27 @@ def _checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _compare_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs from different components of one group that the sketches allow. Where a group is dealt out in blocks, rows
-    of the two blocks are compared with each other."""
+    of the two blocks are compared with each other. A pair that meets in many groups is compared about once."""
     rows = rows.sort_values(["group", "id"])
     group, ids, sizes, component, block = (rows[c].to_numpy() for c in ("group", "id", "n", "component", "block"))
-    sketches = rows["sketch"].tolist()
     across = (rows["low"] != rows["high"]).to_numpy()
-    ends = np.searchsorted(group, group, side="right")
-    out = [np.empty((0, 3), np.int64)]
-    for i, end in enumerate(ends):
-        others = np.arange(i + 1, end)
-        smaller, larger = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        others = others[(component[others] != component[i]) & (4 * smaller >= 3 * larger)
-                        & (~across[i] | (block[others] != block[i]))]
-        if len(others):
-            distance = sketch_distances(sketches[i], [sketches[j] for j in others])
-            good = distance <= (sizes[others] + sizes[i]) // 7
-            out.append(np.stack([np.full(good.sum(), ids[i]), ids[others[good]], distance[good]], axis=1))
+    distinct_ids, at, number = np.unique(ids, return_index=True, return_inverse=True)
+    sketches, sizes_of = rows["sketch"].iloc[at].tolist(), sizes[at]
+    later = np.searchsorted(group, group, side="right") - np.arange(len(rows)) - 1
+    total = np.cumsum(later)
+    out, start = [np.empty((0, 3), np.int64)], 0
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] - later[start] + COMPARED_PAIRS, side="right")))
+        count = later[start:stop]
+        i = np.repeat(np.arange(start, stop), count)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)
+        start = stop
+        good = (component[i] != component[j]) & (~across[i] | (block[i] != block[j])) & (
+            4 * np.minimum(sizes[i], sizes[j]) >= 3 * np.maximum(sizes[i], sizes[j]))
+        first, second = np.divmod(np.unique(number[i[good]] * len(distinct_ids) + number[j[good]]), len(distinct_ids))
+        distance = sketch_distances(sketches, first, second)
+        near = distance <= (sizes_of[first] + sizes_of[second]) // 7
+        out.append(np.stack([distinct_ids[first[near]], distinct_ids[second[near]], distance[near]], axis=1))
     return pd.DataFrame(np.concatenate(out), columns=["a", "b", "distance"])
 
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 import sentencepiece
@@ -24,7 +25,7 @@ from lumenflow.llm import (
     web_archive,
 )
 from lumenflow.llm.components import components
-from lumenflow.llm.words import WordHashes
+from lumenflow.llm.words import WordHashes, shingle_set, split_words, word_hashes
 
 SCHEMA = "doc_id long, text string, n long, words string"
 ODD = [None, "", " \n\t ", "one", "One", "a b c d", "a  b\tc\nd", "▁x ▁ y z", "\x00 null", "é́ 😀 <s>", "w" * 5000, "x " * 3000]
@@ -77,6 +78,24 @@ def test_shingle_components_equal_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def test_word_hashes_tell_words_apart_wherever_they_stand(texts):
+    long_words = ["x" * 200_000 + "y", "y" + "x" * 200_000, "ab " * 60_000 + "end"]
+    word_of, hash_of = {}, {}
+    for text in [*texts, *long_words, " ".join(reversed(long_words))]:
+        words, hashes = split_words(text), word_hashes(text).tolist()
+        assert len(words) == len(hashes)
+        for word, value in zip(words, hashes):
+            assert word_of.setdefault(value, word) == word and hash_of.setdefault(word, value) == value
+
+
+def test_sketches_never_exceed_the_true_difference(texts):
+    sets = [shingle_set(word_hashes(text)) for text in texts]
+    first, second = np.triu_indices(len(sets), 1)
+    found = shingle_join.sketch_distances([shingle_join.parity_sketch(s) for s in sets], first, second)
+    true = [len(np.setxor1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(first, second)]
+    assert (found <= true).all() and found.max() > 100
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.id: r.component for r in components(edges).collect()} == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
