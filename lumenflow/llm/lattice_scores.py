@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenflow.llm.pieces import MARKER, default_model, load_model
-from lumenflow.llm.words import WordHashes, mix, split_words
+from lumenflow.llm.words import mix, split_words, word_hashes
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
@@ -173,7 +173,7 @@ def word_counts(docs: DataFrame, learn: Column, number: Column, kinds: int) -> D
 
     def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(word_key=WordHashes().of(batch["word"].tolist()).view(np.int64))
+            yield batch.assign(word_key=word_hashes(b" ".join(batch["word"])).view(np.int64))
 
     counts = docs.select("text", learn.alias("learned"), number.alias("kind")).mapInPandas(
         count, "word binary, kind int, n long")
@@ -271,12 +271,10 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Colum
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, base, chance = table.value
-        hashes = WordHashes()
         for batch in batches:
             totals, rare = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = split_words(text)
-                mine = hashes.of(found).view(np.int64)
+                mine = word_hashes(text).view(np.int64)
                 at = np.minimum(np.searchsorted(keys, mine), max(0, len(keys) - 1))
                 here = keys[at] == mine if len(keys) else np.zeros(len(mine), bool)
                 own, before = own_words(mine)
@@ -285,7 +283,7 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Colum
                 # The first use of a word outside the table gets its own share after the join.
                 others = np.where(before == 0, 1 - own[:-1], repeated)[~here]
                 score = np.log10(likely).sum(axis=0) + np.log10(others).sum() + math.log10(1 - own[-1]) + end_scores
-                totals.append((doc_id, len(found) + 1, len(at) + (ends > 0), base[at].sum() + end_base, *score))
+                totals.append((doc_id, len(mine) + 1, len(at) + (ends > 0), base[at].sum() + end_base, *score))
                 key, times = np.unique(mine[~here], return_counts=True)
                 rare.append((np.full(len(key), doc_id), key, times))
             yield pd.DataFrame(totals, columns=["doc_id", "n_tokens", "n_known", "base", *scores]).assign(
