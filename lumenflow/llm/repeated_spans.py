@@ -23,6 +23,8 @@ from lumenflow.sources.tables import table_path
 
 MIN_SENTENCES = 3
 MIN_WORDS = 20
+#: A run with more than one in so many of all rows is joined without a shuffle; there are fewer than so many of them.
+HOT_RUNS = 1000
 RUN_SCHEMA = "run long, doc_id long, first int, sentences int"
 CLEANED_SCHEMA = "doc_id long, text string, removed_sentences int, removed_words int, kept_in array<long>"
 _SENTENCE = re.compile(r"[^.,;:!?\r\n]*(?:[.,;:!?\r\n]\s*)+|[^.,;:!?\r\n]+$")
@@ -98,9 +100,14 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = materialize(docs.mapInPandas(_run_rows, RUN_SCHEMA), "sentence-runs")
-    shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where(
-        "keeper < last").select("run", "keeper")
-    marks = runs.join(shared, "run").where("doc_id > keeper").groupBy("doc_id").agg(
+    shared = materialize(runs.groupBy("run").agg(
+        F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("copies")).where(
+        "keeper < last").select("run", "keeper", "copies"), "shared-runs")
+    is_hot = F.col("copies") * HOT_RUNS > runs.count()
+    hot = F.broadcast(shared.where(is_hot))
+    repeats = runs.join(hot, "run").unionByName(
+        runs.join(hot, "run", "left_anti").join(shared.where(~is_hot), "run"))
+    marks = repeats.where("doc_id > keeper").groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "sentences", "keeper")).alias("marks"))
     return docs.join(marks, "doc_id").mapInPandas(_remove, CLEANED_SCHEMA)
 
