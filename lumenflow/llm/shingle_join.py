@@ -42,6 +42,8 @@ COMPARED_PAIRS = 1_000_000
 COMPARED_BYTES = 8_000_000
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, sketch binary, frequent long, texts long"
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
+#: Index entries keep 48 bits, which shuffle in fewer bytes. Entries equal by chance only add candidates, which are checked.
+_ENTRY = np.uint64((1 << 48) - 1)
 
 
 def similar(shared: int, first: int, second: int) -> bool:
@@ -119,7 +121,7 @@ def index_entries(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
         out.append(_entries(shingles, rarity, band))
         if 4 * n >= 3 * (2 << band):
             out.append(_entries(shingles, rarity, band + 1))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return np.concatenate(out) & _ENTRY if out else np.empty(0, np.uint64)
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,9 +204,8 @@ def shared_entries(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
             yield _entry_rows(ids, found)
 
     rows = docs.mapInPandas(entries, "entry long, doc_id long")
-    sorted_rows = rows.repartition(F.shiftrightunsigned("entry", 1)).withColumn(
-        "order", F.col("entry").bitwiseXOR(F.lit(-1 << 63))).sortWithinPartitions("order", "doc_id")
-    return sorted_rows.select("entry", "doc_id").mapInPandas(_shared_runs, "group long, doc_id long")
+    sorted_rows = rows.repartition(F.shiftright("entry", 1)).sortWithinPartitions("entry", "doc_id")
+    return sorted_rows.mapInPandas(_shared_runs, "group long, doc_id long")
 
 
 def _entry_rows(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
