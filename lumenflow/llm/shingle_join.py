@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.components import components
 from lumenflow.llm.id_sets import stored_ids
-from lumenflow.llm.words import mix, shingle_set, word_hashes
+from lumenflow.llm.words import distinct, mix, shingle_set, word_hashes
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
@@ -38,7 +38,7 @@ FREQUENT = 100_000
 RUN_ROWS = 1_000_000
 BLOCK_ROWS = 2048
 #: Pairs, and bytes of their sketches, in memory at once.
-COMPARED_PAIRS = 1_000_000
+COMPARED_PAIRS = 250_000
 COMPARED_BYTES = 8_000_000
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, sketch binary, frequent long, texts long"
 _EMPTY = np.uint64(0x5851F42D4C957F2D)
@@ -127,16 +127,23 @@ def index_entries(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document with its set's size, key and sketch, and rows of the shingles frequent in a batch."""
     for batch in batches:
-        sets = [shingle_set(word_hashes(text)) for text in batch["text"]]
-        keys = [set_key(s) for s in sets]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                            "set_key": np.array(keys, np.uint64).view(np.int64),
-                            "sketch": [parity_sketch(s) for s in sets], "frequent": None, "texts": None})
-        different = dict(zip(keys, sets, strict=True)).values()
-        shingle, texts = np.unique(np.concatenate([np.empty(0, np.uint64), *different]), return_counts=True)
-        often = texts >= OFTEN
+        rows, different = [], {}
+        for text in batch["text"]:
+            shingles = shingle_set(word_hashes(text))
+            key = set_key(shingles)
+            rows.append((len(shingles), key, parity_sketch(shingles)))
+            different[key] = shingles
+        sizes, keys, sketches = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": np.array(keys, np.uint64).view(np.int64),
+                            "sketch": sketches, "frequent": None, "texts": None})
+        every = np.concatenate([np.empty(0, np.uint64), *different.values()])
+        different.clear()
+        every.sort()
+        # In sorted order, a shingle of OFTEN texts is the same so many places on.
+        often = distinct(every[OFTEN - 1:][every[OFTEN - 1:] == every[:1 - OFTEN]])
+        texts = np.searchsorted(every, often, side="right") - np.searchsorted(every, often)
         yield pd.DataFrame({"doc_id": None, "n_shingles": None, "set_key": None, "sketch": None,
-                            "frequent": shingle[often].view(np.int64), "texts": texts[often]})
+                            "frequent": often.view(np.int64), "texts": texts})
 
 
 def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
