@@ -3,7 +3,7 @@
 A text is cut into overlapping windows of shingles, in one size per size class of the templates, so that some window
 holds any notice whole. MinHash bands of one row each retrieve the templates that may be in a window; there are as many
 bands as it takes to miss a notice with a probability below MISS. Retrieved templates are then checked exactly, by the share
-of their shingles that the window holds.
+of their shingles that the window holds. Notices of one line are too short for that and are read as a phrase and a name.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenflow.llm.license_names import named_licenses
 from lumenflow.llm.words import SHINGLE_WORDS, WordHashes, mix, run_hashes
 from lumenflow.sources.tables import table_path
 
@@ -25,30 +26,71 @@ MISS = 1e-6
 FOUND_SCHEMA = "doc_id long, license string, containment double, position long"
 _WORDS = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
 
-#: Notices that authors put into their texts and source files, by SPDX identifier and form.
+#: Headers and terms of usual licenses, by SPDX identifier and form. The words in braces tell a license from its relatives:
+#: without them, nothing is found.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "MIT (permission)": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions""",
     "Apache-2.0 (header)": """you may not use this file except in compliance with the License. You may obtain a copy of the
-        License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
+        License at http://www.apache.org/licenses/{LICENSE-2.0} Unless required by applicable law or agreed to in writing,
         software distributed under the License is distributed on an "AS IS" BASIS""",
-    "GPL (header)": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation""",
+    "Apache-2.0 (terms)": """Apache License {Version 2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+        USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions.""",
+    **{f"{name} (header)": f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the
+        {{GNU {kind}General Public}} License as published by the Free Software Foundation"""
+       for name, work, kind in (("GPL", "program", ""), ("LGPL", "library", "Lesser "), ("AGPL", "program", "Affero "))},
+    **{f"{name} (terms)": f"""{{GNU {kind}GENERAL PUBLIC}} LICENSE {{Version {version}}}, {date} Free Software Foundation, Inc. Everyone is permitted to copy and
+        distribute verbatim copies of this license document, but changing it is not allowed."""
+       for name, kind, version, date in (
+           ("GPL-2.0", "", "2", "June 1991 Copyright (C) 1989, 1991"),
+           ("GPL-3.0", "", "3", "29 June 2007 Copyright (C) 2007"),
+           ("LGPL-2.1", "LESSER ", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+           ("LGPL-3.0", "LESSER ", "3", "29 June 2007 Copyright (C) 2007"),
+           ("AGPL-3.0", "AFFERO ", "3", "19 November 2007 Copyright (C) 2007"))},
     "BSD (conditions)": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+    "BSD-3-Clause (endorsement)": """nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission""",
+    "ISC (permission)": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+    "MPL-2.0 (header)": """This Source Code Form is subject to the terms of the Mozilla Public License, {v. 2.0}. If a copy of the
+        MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/""",
+    "EPL-2.0 (header)": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License {2.0} which is available at""",
+    "BSL-1.0 (permission)": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license""",
+    "Zlib (permission)": """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+        and to alter it and redistribute it freely, subject to the following restrictions""",
+    "Unlicense (dedication)": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software""",
 }
 
 
+def notice_words(text: str | None) -> list[str]:
+    """Lower-cased words of a text without the punctuation around them."""
+    return _WORDS.findall(text.lower()) if text else []
+
+
+def word_shingles(words: list[str], hashes: WordHashes) -> np.ndarray:
+    return run_hashes(hashes.of([w.encode("utf-8", "replace") for w in words]), SHINGLE_WORDS)
+
+
 def notice_shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Shingles of a text in order, over its words without the punctuation around them."""
-    words = [w.encode() for w in _WORDS.findall(text.lower())] if text else []
-    return run_hashes(hashes.of(words), SHINGLE_WORDS)
+    """Shingles of a text in order."""
+    return word_shingles(notice_words(text), hashes)
+
+
+def decisive_shingles(template: str, hashes: WordHashes) -> list[np.ndarray]:
+    """For each part of a template in braces, the shingles that hold it whole."""
+    shingles, parts, at, groups = notice_shingles(template, hashes), re.split("[{}]", template), 0, []
+    for number, part in enumerate(parts):
+        end = at + len(notice_words(part))
+        if number % 2:
+            groups.append(shingles[max(0, end - SHINGLE_WORDS):at + 1])
+        at = end
+    return groups
 
 
 class TemplateIndex:
@@ -59,6 +101,7 @@ class TemplateIndex:
         self.shingles = {name: np.unique(notice_shingles(text, hashes)) for name, text in templates.items()}
         if short := [name for name, shingles in self.shingles.items() if not len(shingles)]:
             raise ValueError(f"templates of fewer than {SHINGLE_WORDS} words: {short}")
+        self.decisive = {name: decisive_shingles(text, hashes) for name, text in templates.items()}
         classes: dict[int, list[str]] = {}
         for name, shingles in self.shingles.items():
             classes.setdefault(1 << (len(shingles) - 1).bit_length(), []).append(name)
@@ -108,16 +151,27 @@ class TemplateIndex:
                         mine = self.shingles[name]
                         places = np.flatnonzero(np.isin(window, mine))
                         share = len(np.unique(window[places])) / len(mine)
-                        if share >= MIN_CONTAINMENT and share > best.get(name, (0, 0))[0]:
+                        if (share >= MIN_CONTAINMENT and share > best.get(name, (0, 0))[0]
+                                and all(np.isin(group, window).any() for group in self.decisive[name])):
                             best[name] = (share, int(first + places[0]))
         return [(name, share, place) for name, (share, place) in best.items()]
 
 
+def find_notices(text: str | None, index: TemplateIndex, hashes: WordHashes) -> list[tuple[str, float, int]]:
+    """(license, containment, first word) of the notices of any length in a text."""
+    words = notice_words(text)
+    named: dict[str, int] = {}
+    for name, place in named_licenses(words):
+        named.setdefault(name, place)
+    return [(name, 1.0, place) for name, place in named.items()] + index.find(word_shingles(words, hashes))
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """(doc_id, license, containment, position): a row per document and template found in it.
+    """(doc_id, license, containment, position): a row per document and license or template found in it.
 
-    ``position`` is the word at which the best match begins, the earliest among equals. Missing, empty and short texts
-    hold no notice, repeated rows give repeated results and further columns are ignored.
+    A license named in a notice of one line stands under its SPDX identifier, a template also with its form. ``position`` is the
+    word at which the best match begins, the earliest among equals. Missing and empty texts hold no notice, repeated
+    rows give repeated results and further columns are ignored.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
 
@@ -125,7 +179,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame([(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                                for found in index.value.find(notice_shingles(text, hashes))],
+                                for found in find_notices(text, index.value, hashes)],
                                columns=["doc_id", "license", "containment", "position"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, FOUND_SCHEMA)

@@ -184,6 +184,30 @@ def test_licenses_inside_long_texts():
     assert index.find(license_scan.notice_shingles("licensed to drive a car in town", hashes)) == []
 
 
+@pytest.mark.parametrize(("notice", "licenses"), [
+    ("Licensed under the MIT License.", {"MIT"}),
+    ("Licensed under CC BY 4.0.", {"CC-BY-4.0"}),
+    ("This text is shared under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", {"CC-BY-SA-3.0"}),
+    ("See https://creativecommons.org/licenses/by-nc-nd/4.0/", {"CC-BY-NC-ND-4.0"}),
+    ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+    ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+    ("Distributed under the terms of the GNU Lesser General Public License v2.1 or later", {"LGPL-2.1"}),
+    ("SPDX-License-Identifier: AGPL-3.0-or-later", {"AGPL-3.0"}),
+    ("Dual-licensed under MIT or Apache-2.0.", {"MIT", "Apache-2.0"}),
+    ("Licensed under the Apache License, Version 2.0.", {"Apache-2.0"}),
+    ("Released under the 3-clause BSD license.", {"BSD-3-Clause"}),
+    ("Available under the ISC License", {"ISC"}),
+    ("Subject to use under the Mozilla Public License 2.0", {"MPL-2.0"}),
+    ("""This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+     Public License as published by the Free Software Foundation; either version 2.1 of the License""", {"LGPL-2.1", "LGPL (header)"}),
+    ("He studied under MIT professors and was licensed to drive under the old law.", set()),
+])
+def test_licenses_in_usual_wordings(notice, licenses):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    found = license_scan.find_notices("Some words before. " + notice + " And after.", index, WordHashes())
+    assert {name for name, *_ in found} == licenses
+
+
 def test_edited_counts_equal_a_new_encoding():
     rng = random.Random(1)
     counter = edited_counts.TokenCounter(edited_counts.default_ranks())
