@@ -167,6 +167,19 @@ def test_leaks_survive_changed_words(spark):
     assert {(r.doc_id, r.item_id, r.position) for r in found} == {(1, 9, 50), (2, 9, 9), (6, 9, -6)}
 
 
+def test_leaks_with_words_replaced_at_random(spark):
+    rng = random.Random(4)
+    items = {i: [f"w{rng.randrange(10 ** 6)}" for _ in range(size)] for i, size in enumerate([16, 16, 20, 30, 40] * 40)}
+    rows = []
+    for i, item in items.items():
+        kept = set(rng.sample(range(len(item)), math.ceil(len(item) * rng.uniform(0.6, 0.75))))
+        rows.append((i, " ".join(["before"] * 5 + [w if at in kept else "other" for at, w in enumerate(item)])))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert all(r.doc_id == r.item_id and r.position == 5 for r in found)
+    assert len(found) >= 0.99 * len(items)
+
+
 def test_repeated_spans_stay_in_the_first_document(spark):
     passage = "".join(f" part {i} of the passage," for i in range(12))
     rows = [(1, "Start." + passage + " end one."), (2, "Other words" + passage + " end two."), (3, "Clean. Text."), (4, None)]
