@@ -21,7 +21,7 @@ MIN_OVERLAP = 0.6
 #: Or so many of an item's words within so many places.
 STRETCH, STRETCH_PLACES = 13, 15
 #: Words put in or left out between a hit and the rest of the item.
-DRIFT = 0
+DRIFT = 2
 #: Rows of 24 bytes: about 50 MB, which every executor can hold.
 BROADCAST_SEEDS = 2_000_000
 _SPACE = " \t\n\x0b\f\r"
@@ -101,7 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.explode(F.transform(F.array(matched_places(F.col("item"), F.col("found"), offset)), summary)).alias("place"),
     ).select("doc_id", "item_id", "position", "item_words", "place.*")
     leaked = F.when(F.col("item_words") < LEAST_CHANGED, F.col("straight") == F.col("item_words")).otherwise(
-        (F.col("matched") >= MIN_OVERLAP * F.col("item_words")))
+        (F.col("matched") >= MIN_OVERLAP * F.col("item_words")) | F.col("stretch"))
     best = lined_up.where(leaked).groupBy("doc_id", "item_id").agg(F.max(F.struct(
         "matched", "straight", (-F.col("position")).alias("before"), "item_words")).alias("place"))
     return best.select("doc_id", "item_id", (-F.col("place.before")).alias("position"), "place.matched", "place.item_words",

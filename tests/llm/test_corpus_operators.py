@@ -180,6 +180,17 @@ def test_leaks_with_words_replaced_at_random(spark):
     assert len(found) >= 0.99 * len(items)
 
 
+def test_leaks_of_parts_and_with_words_put_in_or_left_out(spark):
+    item = [f"w{i}" for i in range(60)]
+    around = [f"v{i}" for i in range(20)]
+    rows = [(1, around + item[:30] + around), (2, around + item[:30] + ["new"] + item[30:]), (3, item[:29] + item[31:] + around),
+            (4, around + item[20:28] + around), (5, around + item[40:54])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.matched for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {1: 30, 2: 60, 3: 58, 5: 14}
+
+
 def test_repeated_spans_stay_in_the_first_document(spark):
     passage = "".join(f" part {i} of the passage," for i in range(12))
     rows = [(1, "Start." + passage + " end one."), (2, "Other words" + passage + " end two."), (3, "Clean. Text."), (4, None)]
