@@ -3,7 +3,8 @@
 A seed is a fixed mask over a window of words: the hash covers the words at its 1s and ignores those at its 0s, so
 two windows still meet when words under the 0s were replaced. Every window of every document is looked up among the
 benchmark's windows. Each hit lines the whole item up with the document, where words may have been put in or left out. The
-item counts as leaked when enough of its words are there, or a long stretch of it. All of it is DataFrame functions.
+item counts as leaked when enough of its words are there, or a long stretch of it. Short items are looked up
+and compared as a whole. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -71,11 +72,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``position`` is the word at which the item starts, below 0 if the document starts within the item. Only the best
     place of an item in a document is returned, the earliest among equals. ``overlap`` is below MIN_OVERLAP if only a
     stretch of the item was found. Missing and empty texts match nothing; repeated rows count once; further columns
-    are ignored. Short items match nothing.
+    are ignored. An item of a word or two is found wherever these words stand.
     """
     items = materialize(benchmark.where("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("item"))
-                        .where(F.size("item") >= LEAST_CHANGED).distinct(), "benchmark-items")
-    masks = [*MASKS]
+                        .where("item[0] <> ''").distinct(), "benchmark-items")
+    short = [row[0] for row in items.select(F.size("item")).where(F.size("item") < LEAST_CHANGED).distinct().collect()]
+    masks = [*MASKS, *("1" * size for size in sorted(short) if "1" * size not in MASKS)]
     known = materialize(seeds(items.withColumnRenamed("item", "words"), masks, item=True).where("seed IS NOT NULL").select(
         "seed", "item_id", F.col("start").alias("item_start"), F.size("words").alias("item_words")), "benchmark-seeds")
     if known.count() <= BROADCAST_SEEDS:

@@ -191,6 +191,14 @@ def test_leaks_of_parts_and_with_words_put_in_or_left_out(spark):
     assert found == {1: 30, 2: 60, 3: 58, 5: 14}
 
 
+def test_short_items_leak_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "Who wrote Faust?"), (3, "Name four large old towns"), (4, "Why?"), (5, " ")]
+    docs = spark.createDataFrame([(1, "Quiz: what is the capital of France? Paris."), (2, "What is the capital of Spain?"),
+                                  (3, "who wrote faust?"), (4, "Name four large old rivers, and why? So."), (5, "")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.position, r.overlap) for r in found} == {(1, 1, 1, 1.0), (3, 2, 0, 1.0), (4, 4, 6, 1.0)}
+
+
 def test_repeated_spans_stay_in_the_first_document(spark):
     passage = "".join(f" part {i} of the passage," for i in range(12))
     rows = [(1, "Start." + passage + " end one."), (2, "Other words" + passage + " end two."), (3, "Clean. Text."), (4, None)]
