@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found as runs of consecutive sentences.
+"""Passages that repeat within or across documents, found as runs of consecutive sentences.
 
 A sentence ends at . , ; : ! ? or a line end, so a passage pasted into the middle of a sentence still holds
 whole ones. From every sentence starts one run: the shortest with at least MIN_SENTENCES sentences and MIN_WORDS
-words. Runs are joined on their hashes over all documents; the document with the smallest id keeps a repeated run,
-the others lose the sentences that it covers.
+words. Runs are joined on their hashes over all documents. The first place of a repeated run, in the document with the smallest
+id, keeps it; all later places that don't overlap it lose the sentences that it covers.
 """
 
 from __future__ import annotations
@@ -80,6 +80,12 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, marks in batch[["doc_id", "text", "marks"]].itertuples(index=False):
             parts = sentences(text)
             covered = np.zeros(len(parts) + 1, np.int64)
+            # Another row with the same id may hold a run at a place where this one doesn't.
+            _, first, _, run = sentence_runs([text])
+            own = set(zip(first.tolist(), run.view(np.int64).tolist(), strict=True))
+            marks = [mark for mark in marks if (mark["first"], mark["run"]) in own]
+            if not marks:
+                continue
             for mark in marks:
                 covered[mark["first"]] += 1
                 covered[mark["first"] + mark["sentences"]] -= 1
@@ -93,25 +99,26 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """The documents that lose sentences: (doc_id, text, removed_sentences, removed_words, kept_in).
 
-    ``text`` is what stays, possibly empty; ``kept_in`` lists the documents that keep the removed passages.
-    A run that repeats only within one document stays. Documents without an id or a text, and those whose
+    ``text`` is what stays, possibly empty; ``kept_in`` lists the documents that keep the removed passages, which may
+    be the document itself. Documents without an id or a text, and those whose
     text is too short for a run, are never changed; rows that share a doc_id count as one document.
     Further columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = materialize(docs.mapInPandas(_run_rows, RUN_SCHEMA), "sentence-runs")
     shared = materialize(runs.groupBy("run").agg(
-        F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("copies")).where(
-        "keeper < last").select("run", "keeper", "copies"), "shared-runs")
+        F.min(F.struct("doc_id", "first", "sentences")).alias("kept"), F.count("*").alias("copies")).where("copies > 1").select(
+        "run", F.col("kept.doc_id").alias("keeper"), (F.col("kept.first") + F.col("kept.sentences")).alias("kept_end"), "copies"),
+        "shared-runs")
     is_hot = F.col("copies") * HOT_RUNS > runs.count()
     hot = F.broadcast(shared.where(is_hot))
     repeats = runs.join(hot, "run").unionByName(
         runs.join(hot, "run", "left_anti").join(shared.where(~is_hot), "run"))
-    marks = repeats.where("doc_id > keeper").groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "sentences", "keeper")).alias("marks"))
+    marks = repeats.where("doc_id > keeper OR first >= kept_end").groupBy("doc_id").agg(
+        F.collect_set(F.struct("run", "first", "sentences", "keeper")).alias("marks"))
     return docs.join(marks, "doc_id").mapInPandas(_remove, CLEANED_SCHEMA)
 
 
 def documents_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents of the whole table that repeat passages of earlier documents, without these passages."""
+    """Documents of the whole table that repeat passages of their own or of earlier documents, without these passages."""
     return remove_repeated_spans(spark.read.parquet(table_path(data_dir, "documents")))

@@ -207,6 +207,20 @@ def test_repeated_spans_stay_in_the_first_document(spark):
     assert found[0].text.startswith("Other words part 0") and found[0].text.endswith("end two.") and "part 5" not in found[0].text
 
 
+def test_spans_repeated_within_a_document_stay_once(spark):
+    passage = "".join(f"part {i} of the passage, " for i in range(12))
+    rows = [(1, passage + "Between. " + passage + "End."), (2, "Other. " + passage), (3, passage[:60]), (4, "Own text, " * 3),
+            (5, "One. Two. " + passage), (5, "".join(f"sentence {i} of another row, " for i in range(20)))]
+    found = remove(spark, rows)
+    assert found == {1: (passage + "Between. End.", [1]), 2: ("Other. ", [1]), 5: ("One. Two. ", [1])}
+
+
+def remove(spark, rows):
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) == len(found)
+    return {r.doc_id: (r.text, r.kept_in) for r in found}
+
+
 def test_licenses_inside_long_texts():
     index, hashes = license_scan.TemplateIndex(license_scan.TEMPLATES), WordHashes()
     for name, text in license_scan.TEMPLATES.items():
