@@ -1,7 +1,8 @@
 """Passages that repeat within or across documents, found as runs of consecutive sentences.
 
-A sentence ends at . , ; : ! ? or a line end, so a passage pasted into the middle of a sentence still holds
-whole ones. From every sentence starts one run: the shortest with at least MIN_SENTENCES sentences and MIN_WORDS
+A sentence ends at . , ; : ! ?, their like in other scripts or a line end, so a passage pasted into the middle of a
+sentence still holds whole ones. A long sentence is cut further after words that their hashes choose, so equal passages are
+cut alike wherever they stand. From every sentence starts one run: the shortest with at least MIN_SENTENCES sentences and MIN_WORDS
 words. Runs are joined on their hashes over all documents. The first place of a repeated run, in the document with the smallest
 id, keeps it; all later places that don't overlap it lose the sentences that it covers.
 """
@@ -9,6 +10,7 @@ id, keeps it; all later places that don't overlap it lose the sentences that it
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +29,36 @@ MIN_WORDS = 20
 HOT_RUNS = 1000
 RUN_SCHEMA = "run long, doc_id long, first int, sentences int"
 CLEANED_SCHEMA = "doc_id long, text string, removed_sentences int, removed_words int, kept_in array<long>"
-_SENTENCE = re.compile(r"[^.,;:!?\r\n]*(?:[.,;:!?\r\n]\s*)+|[^.,;:!?\r\n]+$")
+#: A sentence of more words is cut after one in CUT_RATE of its words, and after so many words at the latest.
+LONG_SENTENCE, CUT_RATE = 10, 6
+_END = r".,;:!?\r\n\u3002\u3001\uff0c\uff0e\uff1b\uff1a\uff01\uff1f\uff61\uff64\u0964\u0965\u060c\u061b\u061f\u06d4\u1362\u104a\u104b\u17d4"
+_SENTENCE = re.compile(rf"[^{_END}]*(?:[{_END}]\s*)+|[^{_END}]+$")
+#: Thai to Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
+_COUNTED = re.compile(rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+")
+
+
+def count_words(sentence: str) -> int:
+    """Number of words; in scripts without spaces, two characters count as one."""
+    return len(sentence.split() if sentence.isascii() else _COUNTED.findall(sentence))
 
 
 def sentences(text: str | None) -> list[str]:
-    """The text cut into sentences; joined, they are the text again."""
-    return _SENTENCE.findall(text) if text else []
+    """The text cut into sentences and parts of long ones; joined, they are the text again."""
+    parts = []
+    for sentence in _SENTENCE.findall(text) if text else ():
+        words = _WORD.findall(sentence) if len(sentence) > LONG_SENTENCE else ()
+        if len(words) <= LONG_SENTENCE:
+            parts.append(sentence)
+            continue
+        start = 0
+        for at, word in enumerate(words, 1):
+            if (at - start == LONG_SENTENCE or at == len(words)
+                    or zlib.crc32(word.strip().lower().encode("utf-8", "replace")) % CUT_RATE == 0):
+                parts.append("".join(words[start:at]))
+                start = at
+    return parts
 
 
 def sentence_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +71,7 @@ def sentence_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
                 owner.append(i)
                 place.append(j)
                 hashes.append(xxhash.xxh3_64_intdigest(b" ".join(found)))
-                words.append(len(found))
+                words.append(count_words(sentence))
     owner, place, words = (np.array(x, np.int64) for x in (owner, place, words))
     hashes = np.array(hashes, np.uint64)
     start = np.arange(len(owner))
@@ -91,7 +117,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 covered[mark["first"] + mark["sentences"]] -= 1
             gone = np.cumsum(covered)[:-1] > 0
             rows.append((doc_id, "".join(p for p, g in zip(parts, gone, strict=True) if not g), int(gone.sum()),
-                         sum(len(split_words(p)) for p, g in zip(parts, gone, strict=True) if g),
+                         sum(count_words(p) for p, g in zip(parts, gone, strict=True) if g),
                          sorted({mark["keeper"] for mark in marks})))
         yield pd.DataFrame(rows, columns=["doc_id", "text", "removed_sentences", "removed_words", "kept_in"])
 

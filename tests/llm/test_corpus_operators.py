@@ -215,6 +215,20 @@ def test_spans_repeated_within_a_document_stay_once(spark):
     assert found == {1: (passage + "Between. End.", [1]), 2: ("Other. ", [1]), 5: ("One. Two. ", [1])}
 
 
+def test_repeated_spans_without_usual_marks(spark):
+    rng = random.Random(5)
+    def some(count):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(count))
+    # Made-up strings of characters stand for Chinese and Hindi texts.
+    chinese = "".join("".join(chr(rng.randrange(0x4e00, 0x9000)) for _ in range(9)) + "\u3002" for _ in range(12))
+    hindi = "".join(" ".join(chr(rng.randrange(0x915, 0x939)) * 3 for _ in range(6)) + "\u0964 " for _ in range(12))
+    for passage in (some(80), some(40) + ". " + some(40), "again " * 80, chinese, hindi):
+        found = remove(spark, [(1, some(7) + " " + passage + " " + some(13)), (2, some(12) + " " + passage + " " + some(5))])
+        assert len(found[2][0]) < 0.5 * len(passage) + 150 and found[2][1] == [1]
+    text = " \n a  b " + some(99) + "\u3000" + chinese + " "
+    assert "".join(repeated_spans.sentences(text)) == text
+
+
 def remove(spark, rows):
     found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len({r.doc_id for r in found}) == len(found)
