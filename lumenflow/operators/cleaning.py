@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumenflow.functions.catalog import exact_mean
+from lumenflow.functions.catalog import exact_mean, is_rated
 from lumenflow.functions.numbers import (
     is_whole,
     parse_double,
@@ -161,3 +161,27 @@ def validate_film_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, failing
 
 
+def merge_catalogs(films: DataFrame, text_rows: DataFrame) -> DataFrame:
+    """One row per film of the catalog and the older text export, with the newest known value of every field.
+
+    A film is a title, outer white space and letter case aside, in a year, where a missing year counts as 0; rows without a title
+    are left out. Rows of the catalog are newer than those of the export, and later rows newer than earlier ones. Score and votes
+    come from the same row, the newest with a positive, finite score. Blank texts are no values. One aggregation, so a
+    film that very many rows name is merged within each task first."""
+    export = coerce_numeric(text_rows).withColumnRenamed("line_no", "row").withColumn("current", F.lit(False))
+    rows = films.withColumnRenamed("movie_id", "row").withColumn("current", F.lit(True)).unionByName(export)
+    age = F.struct("current", "row")
+
+    def newest(value: str | F.Column, known: F.Column) -> F.Column:
+        return F.max_by(value, F.when(known, age))
+
+    def has_text(c: str) -> F.Column:
+        return F.col(c).isNotNull() & (strip_whitespace(c) != "")
+
+    finite = is_rated("rating_score") & (F.col("rating_score") < float("inf"))
+    merged = rows.filter(has_text("title")).groupBy(
+        F.lower(strip_whitespace("title")).alias("_film"), F.coalesce("year", F.lit(0)).alias("year")).agg(
+        F.max_by("title", age).alias("title"), newest(F.struct("rating_score", "rating_count"), finite).alias("_rating"),
+        *[newest(c, has_text(c)).alias(c) for c in ("genres", "countries", "directors")], F.count(F.lit(1)).alias("n_rows"))
+    return fill_defaults(merged.select("title", "year", "_rating.rating_score", "_rating.rating_count", "genres", "countries",
+                                       "directors", "n_rows"))

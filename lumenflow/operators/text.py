@@ -3,23 +3,18 @@
 Tokens are maximal runs of non-whitespace characters (29 whitespace code points, see
 ``functions.text``), with case and punctuation kept and a leading U+FEFF dropped. Exact counts are a
 ``groupBy`` with map-side partial aggregation, so a very frequent token or line is pre-summed in every
-task before the shuffle; the approximate top tokens shuffle only a bounded summary per partition.
+task before the shuffle; the approximate top tokens come from sketches of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions.text import tokens
-
-# Ship the per-partition summary function with the job, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lumenflow.session import materialize
 
 
 def tokenize(df: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
@@ -75,36 +70,17 @@ def text_file_stats(df: DataFrame, line: str = "line", file_col: str = "file_nam
                  F.max("line_no").alias("max_line_no")))
 
 
-def _heavy_hitter_summary(batches, capacity: int):
-    """Misra-Gries summary of one partition's tokens: exact local counts, reduced to at most
-    ``capacity`` words by subtracting the (capacity + 1)-th largest count. Each word is undercounted
-    by at most (local tokens) / (capacity + 1) and never overcounted."""
-    counts = None
-    for batch in batches:
-        local = batch["word"].value_counts()
-        counts = local if counts is None else counts.add(local, fill_value=0)
-    if counts is None or counts.empty:
-        return
-    if len(counts) > capacity:
-        floor = counts.nlargest(capacity + 1).iloc[-1]
-        counts = counts[counts > floor] - floor
-    yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
-
-
 def frequent_words(df: DataFrame, k: int = 100, line: str = "line", max_error: float = 0.0005) -> DataFrame:
     """The ``k`` most frequent tokens with approximate counts and 1-based rank (ties by token).
 
-    Every partition sends a Misra-Gries summary of at most ``ceil(1 / max_error)`` words instead of
-    all its distinct tokens; summed, each count is at most ``max_error * N`` below the exact count
-    (N = all tokens) and never above it, so every token whose count clears the k-th largest by more
-    than twice that bound is listed. The shuffle carries a bounded number of rows per partition."""
-    capacity = math.ceil(1 / max_error)
-    summaries = words(df, line).mapInPandas(lambda it: _heavy_hitter_summary(it, capacity),
-                                            schema="word string, count long")
-    counts = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
-    top = counts.orderBy(F.col("approx_count").desc(), F.col("word").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("approx_count").desc(), F.col("word").asc()))
-    return top.select("word", "approx_count", rank.cast("int").alias("rank"))
+    Every task keeps a sketch of a bounded number of tokens, and only the sketches are merged. Each count is within
+    ``max_error`` of all tokens from the exact one, so every token that is more frequent than the k-th by twice that is
+    listed."""
+    # A sketch of n tokens is off by at most about 3.5 / n of all tokens; Spark allows a million.
+    tracked = min(1_000_000, max(k, math.ceil(4 / max_error)))
+    top = words(df, line).agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("item").asc()))
+    return top.select(F.col("item").alias("word"), F.col("count").alias("approx_count"), rank.cast("int").alias("rank"))
 
 
 def vocabulary_size(df: DataFrame, line: str = "line", rsd: float = 0.005) -> DataFrame:
@@ -114,3 +90,18 @@ def vocabulary_size(df: DataFrame, line: str = "line", rsd: float = 0.005) -> Da
         F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("n_lines"),
         F.count("_tok").alias("n_tokens"),
         F.approx_count_distinct("_tok", rsd).alias("approx_distinct"))
+
+
+def file_keywords(df: DataFrame, k: int = 10, line: str = "line", file_col: str = "file_name") -> DataFrame:
+    """The ``k`` most characteristic tokens of every file: frequent in the file, rare in the others.
+
+    A token scores (1 + ln count) * ln(files / files with it), rounded to 6 decimals; tokens of every file score 0 and are left
+    out. Ties rank by token. Counts per file are stored once, since both the files per token and the scores need them."""
+    n_files = df.select(file_col).distinct().count()
+    counts = materialize(word_count_by_file(df, line, file_col), "file-word-counts")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).filter(F.col("n_files") < n_files)
+    score = F.round((1 + F.log("count")) * F.log(F.lit(float(n_files)) / F.col("n_files")), 6)
+    scored = counts.join(materialize(spread, "files-per-word"), "word").withColumn("score", score).filter(F.col("score") > 0)
+    rank = F.row_number().over(Window.partitionBy(file_col).orderBy(F.col("score").desc(), F.col("word").asc()))
+    return (scored.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+            .select(file_col, "rank", "word", "count", "n_files", "score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenflow.operators import catalog as ops
+from lumenflow.operators import similar
 from lumenflow.sources.tables import read_table
 
 
@@ -238,3 +239,25 @@ IMPLAUSIBLE_YEARS_SQL = """
 SELECT movie_id, title, year, CASE WHEN year < 1888 THEN 'before_first_year' ELSE 'after_last_year' END AS reason
 FROM films WHERE year IS NOT NULL AND year <> 0 AND (year < 1888 OR year > 2030)
 """
+
+
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every film the five films of other titles with the most similar tags, the better rated first."""
+    return similar.similar_films(films(spark, data_dir))
+
+
+SIMILAR_FILMS_SQL = f"""
+WITH t AS (SELECT movie_id, title, rating_score,
+                  list_distinct(list_filter(string_split(genres, '/'), lambda x: x <> '')) AS tags FROM films),
+e AS (SELECT *, unnest(tags) AS tag FROM t),
+p AS (SELECT a.movie_id, b.movie_id AS similar_id, b.title, b.rating_score,
+             CAST(count(*) AS DOUBLE) / (len(a.tags) + len(b.tags) - count(*)) AS similarity
+      FROM e a JOIN (SELECT * FROM e WHERE {RATED} AND title IS NOT NULL) b ON a.tag = b.tag
+      WHERE a.movie_id <> b.movie_id AND a.title IS DISTINCT FROM b.title
+      GROUP BY a.movie_id, a.tags, b.movie_id, b.tags, b.title, b.rating_score),
+f AS (SELECT *, row_number() OVER (PARTITION BY movie_id, title
+                                   ORDER BY similarity DESC, rating_score DESC, similar_id) AS listing FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, rating_score DESC, similar_id) AS rank
+      FROM f WHERE listing = 1)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 5
+"""

@@ -161,3 +161,22 @@ SELECT line_no, problems FROM p WHERE len(problems) > 0
 def clean_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning rules alone (drop unscored rows, fill defaults), without writing anything."""
     return ops.clean_catalog(films(spark, data_dir))
+
+# The newest row of every film and the newest known value of each field, over both exports.
+MERGED_CATALOG_SQL = f"""
+WITH u AS (
+  SELECT [1, movie_id] AS age, * EXCLUDE (movie_id) FROM films
+  UNION ALL BY NAME SELECT [0, line_no] AS age, * EXCLUDE (line_no) FROM ({COERCE_NUMERIC_SQL})),
+r AS (SELECT *, lower(regexp_replace(title, '^{WS}+|{WS}+$', '', 'g')) AS film,
+             rating_score > 0 AND isfinite(rating_score) AS rated FROM u
+      WHERE title IS NOT NULL AND NOT regexp_full_match(title, '{WS}*')),
+m AS (SELECT coalesce(year, 0) AS year, arg_max(title, age) AS title, count(*) AS n_rows,
+             arg_max({{'score': rating_score, 'votes': rating_count}}, age) FILTER (WHERE rated) AS rating,
+             {', '.join(f"arg_max({c}, age) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{WS}*')) AS {c}"
+                        for c in ('genres', 'countries', 'directors'))}
+      FROM r GROUP BY film, coalesce(year, 0))
+SELECT title, year, rating.score AS rating_score, coalesce(rating.votes, 0) AS rating_count,
+       coalesce(genres, '未知类型') AS genres, coalesce(countries, '未知地区') AS countries,
+       coalesce(directors, '未知导演') AS directors, n_rows
+FROM m
+"""

@@ -78,6 +78,19 @@ def film_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FILMS_SCHEMA).parquet(report.cleaned_path)
 
 
+def run_catalog_merge(films: DataFrame, text_rows: DataFrame, output_dir: str) -> str:
+    """Merge the catalog with the older text export and write one row per film. Returns the table's path."""
+    path = f"{output_dir}/merged_catalog"
+    cln.merge_catalogs(films, text_rows).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def catalog_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged catalog: one row per film, newest known values first."""
+    films, text_rows = (read_table(spark, data_dir, name) for name in ("films", "film_text_rows"))
+    return spark.read.parquet(run_catalog_merge(films, text_rows, run_dir(spark, "catalog_merge_job")))
+
+
 ANALYSIS_QUERIES = {
     "genre_stats": cat.genre_stats,
     "top_rated": cat.top_rated,

@@ -111,3 +111,19 @@ FROM (SELECT {HOUR} AS hour, served_by, count(*) AS n_requests, avg(latency_ms)
 
 def replica_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replica_error_rates(requests(spark, data_dir))
+
+
+def autoscaler_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replicas that the scaling rule would have had in every minute, and where the maximum was too few."""
+    return ops.replay_autoscaler(requests(spark, data_dir))
+
+
+AUTOSCALER_REPLAY_SQL = f"""
+WITH m AS (SELECT {MINUTE} AS minute, round(sum(CASE WHEN latency_ms > 0 AND isfinite(latency_ms) THEN latency_ms ELSE 0 END), 3) AS busy_ms
+           FROM ({UNIQUE_REQUESTS_SQL}) GROUP BY 1),
+n AS (SELECT *, CAST(least(4, greatest(1, ceil(busy_ms / 1080))) AS INTEGER) AS needed FROM m)
+SELECT minute, busy_ms, needed,
+       max(needed) OVER (ORDER BY minute RANGE BETWEEN INTERVAL 4 MINUTES PRECEDING AND CURRENT ROW) AS replicas,
+       busy_ms > 4320 AS overloaded
+FROM n
+"""

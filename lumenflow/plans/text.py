@@ -89,3 +89,17 @@ FROM t GROUP BY file_name
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of the whole corpus, most frequent first (no table written)."""
     return ops.word_count(lines(spark, data_dir))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most characteristic words of every text file."""
+    return ops.file_keywords(lines(spark, data_dir))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+d AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM c),
+s AS (SELECT *, round((1 + ln(count)) * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / n_files), 6) AS score FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM s WHERE score > 0)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, count, n_files, score FROM r WHERE rank <= 10
+"""

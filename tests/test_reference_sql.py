@@ -25,6 +25,8 @@ CASES = {
     "country_stats": (catalog.country_stats, catalog.COUNTRY_STATS_SQL, False),
     "genre_tag_variants": (catalog.genre_tag_variants, catalog.GENRE_TAG_VARIANTS_SQL, False),
     "implausible_years": (catalog.implausible_years, catalog.IMPLAUSIBLE_YEARS_SQL, False),
+    "similar_films": (catalog.similar_films, catalog.SIMILAR_FILMS_SQL, False),
+    "catalog_merge_job": (jobs.catalog_merge_job, cleaning.MERGED_CATALOG_SQL, False),
     "missing_profile": (cleaning.missing_profile, cleaning.MISSING_PROFILE_SQL, True),
     "clean_audit": (cleaning.clean_audit, cleaning.CLEAN_AUDIT_SQL, False),
     "numeric_summary": (cleaning.numeric_summary, cleaning.NUMERIC_SUMMARY_SQL, False),
@@ -43,6 +45,7 @@ CASES = {
     "bigram_count": (text.bigram_count, text.BIGRAM_COUNT_SQL, False),
     "repeated_lines": (text.repeated_lines, text.REPEATED_LINES_SQL, False),
     "text_file_stats": (text.text_file_stats, text.TEXT_FILE_STATS_SQL, False),
+    "file_keywords": (text.file_keywords, text.FILE_KEYWORDS_SQL, False),
     "topic_filter": (telemetry.topic_filter, telemetry.TOPIC_FILTER_SQL, False),
     "device_from_topic": (telemetry.device_from_topic, telemetry.DEVICE_FROM_TOPIC_SQL, False),
     "topic_volume": (telemetry.topic_volume, telemetry.TOPIC_VOLUME_SQL, False),
@@ -54,6 +57,7 @@ CASES = {
     "route_traffic": (requests.route_traffic, requests.ROUTE_TRAFFIC_SQL, False),
     "route_error_rates": (requests.route_error_rates, requests.ROUTE_ERROR_RATES_SQL, False),
     "peak_minutes": (requests.peak_minutes, requests.PEAK_MINUTES_SQL, True),
+    "autoscaler_replay": (requests.autoscaler_replay, requests.AUTOSCALER_REPLAY_SQL, False),
     "replica_hourly_load": (requests.replica_hourly_load, requests.REPLICA_HOURLY_LOAD_SQL, False),
 }
 
