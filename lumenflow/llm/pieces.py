@@ -14,17 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenflow.llm.memory import tidy
 from lumenflow.sources.tables import table_path
 
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 ENCODED_SCHEMA = "doc_id long, ids array<int>, decoded string"
-BATCH_CHARS = 2_000_000
-TABLE_CHUNKS = 400_000
+BATCH_BYTES = 2_000_000
+#: About 25 MB.
+TABLE_CHUNKS = 100_000
 _CHUNKS = re.compile(f"{MARKER}+[^{MARKER}]*")
 _CROSSING = re.compile(f"[^{MARKER}]{MARKER}")
 
@@ -87,7 +90,7 @@ class ChunkTable(dict):
 
 
 def _slices(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
-    """Runs of consecutive texts of about ``most`` characters."""
+    """Runs of consecutive texts of about ``most`` bytes."""
     first = total = 0
     for i, length in enumerate(lengths):
         total += length
@@ -107,13 +110,13 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(load_model(model_file))
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for first, last in _slices([len(text) for text in texts], BATCH_CHARS):
-                ids, decoded = table.encode(texts[first:last])
+            texts = batch.column("text")
+            for first, last in _slices(pc.binary_length(texts).fill_null(0).to_pylist(), BATCH_BYTES):
+                ids, decoded = table.encode([text or "" for text in texts[first:last].to_pylist()])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], ids, decoded],
                                                  names=["doc_id", "ids", "decoded"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(encode), ENCODED_SCHEMA)
 
 
 def default_model() -> str:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.components import components
 from lumenflow.llm.id_sets import stored_ids
+from lumenflow.llm.memory import tidy
 from lumenflow.llm.words import distinct, mix, shingle_set, word_hashes
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
@@ -196,7 +197,7 @@ def shared_entries(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                 key = set_key(shingles)
                 if not len(shingles) or key in seen:
                     continue
-                if len(seen) > 1_000_000:
+                if len(seen) > 200_000:
                     seen.clear()
                 seen.add(key)
                 rarity = np.zeros(len(shingles), np.int64)
@@ -210,9 +211,9 @@ def shared_entries(docs: DataFrame, frequent: pd.DataFrame) -> DataFrame:
                     ids, found = [], []
             yield _entry_rows(ids, found)
 
-    rows = docs.mapInPandas(entries, "entry long, doc_id long")
+    rows = docs.mapInPandas(tidy(entries), "entry long, doc_id long")
     sorted_rows = rows.repartition(F.shiftright("entry", 1)).sortWithinPartitions("entry", "doc_id")
-    return sorted_rows.mapInPandas(_shared_runs, "group long, doc_id long")
+    return sorted_rows.mapInPandas(tidy(_shared_runs), "group long, doc_id long")
 
 
 def _entry_rows(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
@@ -271,7 +272,7 @@ def _star_pairs(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
                                         F.col("sketch").alias(f"sketch_{side}")), side)
-    return pairs.mapInPandas(_possible, "a long, b long, distance long")
+    return pairs.mapInPandas(tidy(_possible), "a long, b long, distance long")
 
 
 def _remaining_pairs(placed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -295,7 +296,7 @@ def _check(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = materialize(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return materialize(pairs.mapInPandas(_checked, "a long, b long"), "links")
+    return materialize(pairs.mapInPandas(tidy(_checked), "a long, b long"), "links")
 
 
 def shingle_components(docs: DataFrame) -> DataFrame:
@@ -307,7 +308,7 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     and further columns are ignored. Rows that share a doc_id should share their text. Sets are told apart by a 64-bit hash.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    found = materialize(docs.mapInPandas(_sets, SET_SCHEMA), "shingle-sets")
+    found = materialize(docs.mapInPandas(tidy(_sets), SET_SCHEMA), "shingle-sets")
     sets = found.where("set_key IS NOT NULL")
     often = found.where("frequent IS NOT NULL").groupBy("frequent").agg(F.sum("texts").alias("texts"))
     often = often.orderBy(F.desc("texts"), "frequent").limit(FREQUENT).toPandas()
