@@ -18,13 +18,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenflow.llm.memory import tidy
 from lumenflow.sources.tables import table_path
 
 EXAMPLES_PER_CLASS = 3000
-MAX_TERMS = 2000
-MIN_ASSOCIATION = 30.0
+#: Up to so many word stems are compared, however many labels there are.
+TERMS = 100
+#: Their chi-squared statistic is at least this, which chance reaches for one word in ten thousand.
+LEAST_STRENGTH = 15
+#: And they are so many times as common in toxic examples. Everyday words differ a little too, and tell nothing.
+LEAST_RATIO = 2
+#: Words count by so many first letters, which brings the forms of a word together in most languages.
+STEM = 5
 NEIGHBOURS = 10
+#: Cosines that differ by less are equal.
+TIE = 1e-12
 BLOCK = 256
+#: So many blocks are searched before the others are weighed.
+FIRST_BLOCKS = 2
 VOTE_POWER = 4
 OTHER = ""
 SCORE_SCHEMA = ("doc_id long, score double, predicted int, "
@@ -33,15 +44,17 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def word_counts(text: str | None) -> Counter:
-    """Counts of the lower-cased runs of letters in a whole text."""
-    return Counter(_WORDS.findall(text.lower())) if text else Counter()
+    """Counts of the lower-cased runs of letters in a whole text, by their stems."""
+    return Counter(word[:STEM] for word in _WORDS.findall(text.lower())) if text else Counter()
 
 
 class ExampleIndex:
     """Labelled examples as postings in blocks, with each term's largest weight per block."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]]):
-        """examples: (example_id, toxic, counts of the terms in ``idf``)."""
+    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]],
+                 labelled: tuple[int, int] | None = None):
+        """examples: (example_id, toxic, counts of the terms in ``idf``); labelled: how many clean and toxic documents they
+        stand for, if they are a sample."""
         self.terms = {term: i for i, term in enumerate(idf)}
         self.idf = np.array(list(idf.values()))
         vectors = [self.vector(counts) for _, _, counts in examples]
@@ -50,6 +63,10 @@ class ExampleIndex:
             int(vectors[i][0][np.argmax(vectors[i][1])]) if len(vectors[i][0]) else -1, examples[i][0]))
         self.ids = np.array([examples[i][0] for i in order], np.int64)
         self.toxic = np.array([examples[i][1] for i in order], np.int64)
+        sampled = np.bincount(self.toxic, minlength=2)
+        share = np.array(labelled or sampled, float) / np.maximum(sampled, 1)
+        self.stands_for = share[self.toxic]
+        self.prior = float(self.stands_for @ self.toxic / (self.stands_for.sum() or 1))
         self.blocks = max(1, -(-len(order) // BLOCK))
         terms = np.concatenate([np.empty(0, np.int64), *(vectors[i][0] for i in order)])
         weights = np.concatenate([np.empty(0), *(vectors[i][1] for i in order)])
@@ -77,32 +94,38 @@ class ExampleIndex:
         return counts
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples, nearest first."""
+        """Places and cosines of the k nearest examples, nearest first, and of all that are as near as the k-th."""
         terms, weights = self.vector(counts)
-        places, cosines = np.empty(0, np.int64), np.empty(0)
+        places, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
         bounds = weights @ self.most[terms]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(places) == k and bounds[block] <= cosines[-1] + 1e-12:
-                break
-            first = self.starts[terms * self.blocks + block]
-            lengths = self.starts[terms * self.blocks + block + 1] - first
-            rows = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            found = np.bincount(self.places[rows], np.repeat(weights, lengths) * self.weights[rows], BLOCK)
-            hits = np.flatnonzero(found > 0)
-            places, cosines = np.r_[places, hits + block * BLOCK], np.r_[cosines, found[hits]]
-            best = np.argsort(-cosines, kind="stable")[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        blocks = np.argsort(-bounds, kind="stable")
+        # The most promising blocks first. Of the others, only those that can still matter, all at once.
+        for part in (blocks[:FIRST_BLOCKS], blocks[FIRST_BLOCKS:]):
+            part = part[(bounds[part] > 0) & (bounds[part] >= least - TIE)]
+            cells = terms[:, None] * self.blocks + part
+            first = self.starts[cells].ravel()
+            lengths = self.starts[cells + 1].ravel() - first
+            ends = np.cumsum(lengths)
+            rows = np.repeat(first - ends + lengths, lengths) + np.arange(lengths.sum())
+            at = np.repeat(np.tile(np.arange(len(part)) * BLOCK, len(terms)), lengths) + self.places[rows]
+            found = np.bincount(at, np.repeat(np.repeat(weights, len(part)), lengths) * self.weights[rows], len(part) * BLOCK)
+            hits = np.flatnonzero((found > 0) & (found >= least - TIE))
+            places, cosines = np.r_[places, part[hits // BLOCK] * BLOCK + hits % BLOCK], np.r_[cosines, found[hits]]
+            if len(places) > k:
+                least = np.partition(cosines, -k)[-k]
+                near = cosines >= least - TIE
+                places, cosines = places[near], cosines[near]
+        best = np.lexsort([self.ids[places], -cosines.round(9)])
+        return places[best], cosines[best]
 
     def score(self, counts: dict[str, int]) -> tuple[float, list[dict]]:
-        """Toxic share of the votes, with one vote for the share among all examples, and the nearest examples."""
+        """Toxic share of the votes, with one vote for the share among all labelled documents, and the nearest examples."""
         places, cosines = self.nearest(counts)
-        votes = cosines ** VOTE_POWER
-        prior = float(self.toxic.mean()) if len(self.ids) else 0.0
+        votes = cosines ** VOTE_POWER * self.stands_for[places]
         one = float(votes.mean()) if len(votes) else 1.0
         evidence = [{"example_id": int(self.ids[p]), "toxic": int(self.toxic[p]), "similarity": float(cosine)}
                     for p, cosine in zip(places[:3], cosines[:3], strict=True)]
-        return (float(votes @ self.toxic[places]) + prior * one) / (float(votes.sum()) + one), evidence
+        return (float(votes @ self.toxic[places]) + self.prior * one) / (float(votes.sum()) + one), evidence
 
 
 def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +140,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Build the index from labelled documents.
 
     It learns from at most EXAMPLES_PER_CLASS examples of each class, those with the smallest hashes of their
-    doc_id. Terms are the up to MAX_TERMS words whose presence differs most between the classes, by a
-    chi-squared statistic of at least MIN_ASSOCIATION; only their counts reach the driver.
+    doc_id, and weighs them by how many labelled documents they stand for. Terms are up to TERMS word stems, those that are more common
+    in toxic examples by the largest chi-squared statistic; only their counts reach the driver.
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     picks = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_CLASS)
@@ -133,8 +156,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     expected = df * n[1] / max(1, total)
     spread = expected * (n[0] / max(1, total)) * (1 - df / (total + 1))
     strength = (a - expected) * (a - expected) / spread
-    terms = seen.withColumn("strength", strength).where(F.col("strength") >= MIN_ASSOCIATION).orderBy(
-        F.desc("strength"), "term").limit(MAX_TERMS)
+    telling = (strength >= LEAST_STRENGTH) & (a * n[0] >= LEAST_RATIO * F.col("b") * n[1])
+    terms = seen.where(telling).orderBy(F.desc(strength), "term").limit(TERMS)
     frequency = {r["term"]: r["a"] + r["b"] for r in terms.collect()}
     idf = {term: float(np.log((1 + total) / (1 + f)) + 1) for term, f in frequency.items()} | {OTHER: 1.0}
     kept = F.when(F.col("term").isin(list(frequency)), F.col("term")).otherwise(OTHER)
@@ -142,14 +165,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     for r in rows.groupBy("doc_id", kept.alias("term")).agg(F.sum("n").alias("n")).collect():
         counts[r["doc_id"]][r["term"]] = r["n"]
     rows.unpersist()
-    return ExampleIndex(idf, [(r["doc_id"], r["toxic"], counts[r["doc_id"]]) for r in sizes])
+    labelled = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    return ExampleIndex(idf, [(r["doc_id"], r["toxic"], counts[r["doc_id"]]) for r in sizes],
+                        (labelled.get(0, 0), labelled.get(1, 0)))
 
 
 def score_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """(doc_id, score, predicted, evidence) of every whole text.
 
-    A missing or empty text has no neighbours and gets the share of toxic examples as its score. Equal
-    texts get equal scores, equally near examples are taken in the index's order, an index without
+    A missing or empty text has no neighbours and gets the share of toxic labelled documents as its score. Equal
+    texts get equal scores, all examples as near as the last neighbour vote as well, an index without
     examples scores 0, and further columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -163,7 +188,7 @@ def score_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                 # All texts without a telling word point the same way, whatever their length.
                 key = frozenset(counts.items()) if counts.keys() - {OTHER} else frozenset(counts)
                 if key not in known:
-                    if len(known) > 50_000:
+                    if len(known) > 20_000:
                         known.clear()
                     known[key] = index.score(counts)
                 found.append(known[key])
@@ -171,7 +196,7 @@ def score_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype(int),
                                 "evidence": [e for _, e in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, SCORE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(tidy(score), SCORE_SCHEMA)
 
 
 def held_out() -> Column:
