@@ -8,6 +8,7 @@ together, and rows without one are never removed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumenflow.llm.decontamination import find_leaks
 from lumenflow.llm.exact_dedup import exact_duplicates
@@ -18,6 +19,8 @@ from lumenflow.llm.toxicity import fit, score_documents
 from lumenflow.session import materialize
 from lumenflow.sources.tables import table_path
 
+LEAKED_WORDS = 8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are mostly toxic."""
@@ -36,8 +39,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))))
+    """Drop documents that hold a benchmark item of at least LEAKED_WORDS words; shorter ones stand in any text."""
+    leaks = find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return without(docs, leaks.where(F.col("item_words") >= LEAKED_WORDS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
