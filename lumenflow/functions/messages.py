@@ -2,7 +2,8 @@
 
 Validation follows the grammar of Python's ``json`` module: any single JSON value is valid, NaN /
 Infinity literals and repeated keys are accepted, and anything after the value (other than space,
-tab, CR, LF) is not. Spark's JSON readers disagree with that grammar on those
+tab, CR, LF) is not; integers may have any length, and nesting is limited only by the parser's stack
+(thousands of levels). Spark's JSON readers disagree with that grammar on those
 edge cases, so the check runs in an Arrow-batched pandas UDF; it also decodes the reading fields in
 the same pass so that a payload is parsed once.
 """
@@ -117,6 +118,11 @@ def _exact_float(text: str) -> Decimal | float:
         return float(text)
 
 
+def _whole_number(text: str) -> int | float:
+    """A JSON integer; one of thousands of digits, which no field can hold and ``int`` refuses, as infinity."""
+    return int(text) if len(text) < 4000 else float(text)
+
+
 def _storable(text: str) -> str:
     """The text with U+FFFD for each lone surrogate, which JSON escapes allow but UTF-8 can't hold."""
     return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
@@ -131,7 +137,7 @@ def inspect_payload_bytes(payload: bytes | None) -> tuple:
     except UnicodeDecodeError:
         return (INVALID_UTF8, None, None, None, None, None, None, None)
     try:
-        value = json.loads(text, parse_float=_exact_float)
+        value = json.loads(text, parse_float=_exact_float, parse_int=_whole_number)
     except Exception:
         return (INVALID_JSON, None, None, None, None, None, None, None)
     if not isinstance(value, dict):
@@ -165,6 +171,35 @@ def _inspect_batch(payloads: pd.Series) -> pd.DataFrame:
 inspect_payload = F.pandas_udf(_inspect_batch, PAYLOAD_STRUCT).asNondeterministic()
 
 
+def field_entries(payload: bytes) -> list[str]:
+    """'<type><path>' of a payload that is a JSON object and of every field in it, objects within it included.
+
+    A path has '/' before each key, as in JSON Pointer: '~' in a key is '~0' and '/' is '~1'. The object itself has an empty
+    path. Other payloads give nothing."""
+    try:
+        # Only the types matter, so numbers are never converted.
+        value = json.loads(bytes(payload).decode("utf-8"), parse_int=lambda _: 0, parse_float=lambda _: 0.0)
+    except Exception:
+        return []
+    if not isinstance(value, dict):
+        return []
+    names = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array", int: "integer", float: "number"}
+    entries, waiting = {"object"}, [("", value)]
+    while waiting:
+        path, parent = waiting.pop()
+        for key, child in parent.items():
+            field = path + "/" + _storable(key).replace("~", "~0").replace("/", "~1")
+            entries.add(names[type(child)] + field)
+            if isinstance(child, dict):
+                waiting.append((field, child))
+    return list(entries)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _inspect_fields(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda p: None if p is None else field_entries(p))
+
+
 def payload_text(payload: str | Column) -> Column:
     """Payload bytes as text; exact for payloads that passed the UTF-8 check."""
     return col_(payload).cast("string")
@@ -193,18 +228,31 @@ def _finite(c: Column) -> Column:
     return F.when(~c.isin(float("inf"), float("-inf")), c)
 
 
+def _canonical_value(payload: str | Column, key: str, end: str) -> Column:
+    """Text of a canonical reading's field, between its key and the next separator."""
+    return F.substring_index(F.substring_index(payload_text(payload), f'"{key}": ', -1), end, 1)
+
+
+def payload_fields(payload: str | Column) -> Column:
+    """The entries of ``field_entries``, by built-in functions for canonical readings."""
+    canonical = is_canonical_reading(payload)
+    numbers = [("temperature", ","), ("humidity", ","), ("voltage", ","), ("timestamp", "}")]
+    kinds = [F.concat(F.when(_canonical_value(payload, key, end).rlike("[.eE]"), "number").otherwise("integer"), F.lit("/" + key))
+             for key, end in numbers]
+    known = F.array(F.lit("object"), F.lit("string/device_id"), F.lit("integer/seq"), *kinds)
+    return F.coalesce(_inspect_fields(F.when(~canonical, F.coalesce(col_(payload), F.lit(b"")))), known)
+
+
 def canonical_reading_check(payload: str | Column) -> Column:
     """The payload check struct for a canonical reading, computed with built-in functions; values
     and rounding equal the Python decoder's (correctly rounded doubles, half-even microseconds).
 
     Only valid for payloads where ``is_canonical_reading`` holds: the layout is then fixed and the
     device id holds no quote, so each field is the text between its key and the next separator."""
-    text = payload_text(payload)
-
     def after(key: str, end: str) -> Column:
-        return F.substring_index(F.substring_index(text, f'"{key}": ', -1), end, 1)
+        return _canonical_value(payload, key, end)
 
-    device = F.substring_index(F.substring(text, len('{"device_id": "') + 1, 1 << 30), '"', 1)
+    device = F.substring_index(F.substring(payload_text(payload), len('{"device_id": "') + 1, 1 << 30), '"', 1)
     micros = F.bround(after("timestamp", "}").try_cast("decimal(28,9)")
                       * F.lit(1_000_000).cast("decimal(7,0)"), 0)
     return F.struct(

@@ -23,6 +23,7 @@ from lumenflow.functions.messages import (
     inspect_payload,
     is_canonical_reading,
     is_telemetry_topic,
+    payload_fields,
     payload_text,
     topic_device,
     topic_matches,
@@ -60,11 +61,11 @@ def device_from_topic(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> Data
 def with_payload_check(df: DataFrame) -> DataFrame:
     """Add the payload check struct ``check`` (see ``functions.messages``). Payloads in the producer's
     canonical form are decoded by built-in functions; the Python parser gets NULL for them, which it
-    passes over. Works on batch and streaming input."""
-    canonical = is_canonical_reading("payload")
-    other = F.when(~canonical, F.coalesce(F.col("payload"), F.lit(b"")))
+    passes over: what it has parsed has a reason or is known to be an object or not. Works on batch and streaming input."""
+    other = F.when(~is_canonical_reading("payload"), F.coalesce(F.col("payload"), F.lit(b"")))
+    passed_over = F.col("_parsed.reason").isNull() & F.col("_parsed.is_object").isNull()
     return (df.withColumn("_parsed", inspect_payload(other))
-            .withColumn("check", F.when(canonical, canonical_reading_check("payload")).otherwise(F.col("_parsed")))
+            .withColumn("check", F.when(passed_over, canonical_reading_check("payload")).otherwise(F.col("_parsed")))
             .drop("_parsed"))
 
 
@@ -298,3 +299,20 @@ def log_volume_by_day(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.countDistinct("device_id").alias("n_devices"),
                  F.sum(F.octet_length("payload").cast("long")).alias("n_bytes")))
+
+
+def payload_field_profile(df: DataFrame, pattern: str = SENSOR_SUBSCRIPTION) -> DataFrame:
+    """The fields that the JSON objects of subscribed messages hold, by kind of message (the fourth topic piece) and type.
+
+    A field within an object is named by all keys on the way, each after a '/'. ``share`` is the part of the kind's objects
+    with the field. Every object also counts under an empty path, which gives the totals."""
+    found = subscribed_messages(df, pattern).select(
+        topic_device("topic", 3, "").alias("kind"), "received_at", F.explode(payload_fields("payload")).alias("_entry"))
+    counts = materialize(found.groupBy("kind", "_entry").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received")), "payload-fields")
+    totals = counts.filter(F.col("_entry") == "object").select("kind", F.col("n_messages").alias("_total"))
+    value_type = F.substring_index("_entry", "/", 1)
+    return (counts.filter(F.contains("_entry", F.lit("/"))).join(totals, "kind")
+            .select("kind", F.expr("substring(_entry, instr(_entry, '/'))").alias("field"), value_type.alias("value_type"),
+                    "n_messages", (F.col("n_messages") / F.col("_total")).alias("share"), "first_received", "last_received"))

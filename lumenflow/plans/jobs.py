@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from lumenflow.functions.time import utc_date
 from lumenflow.operators import catalog as cat
 from lumenflow.operators import cleaning as cln
+from lumenflow.operators import series
 from lumenflow.operators import telemetry as tel
 from lumenflow.operators import text as txt
 from lumenflow.plans import catalog as catalog_sql
@@ -181,6 +183,35 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rejected(spark, out)
 
 
+def run_device_series(messages: DataFrame, output_dir: str) -> str:
+    """Put the readings of all devices on one hourly grid over the time of arrivals. Returns the written table's path."""
+    path = f"{output_dir}/device_series"
+    arrived = messages.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    series.hourly_series(tel.readings(messages), arrived.first, arrived.last).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def device_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, humidity and voltage of every device at every whole hour, gaps interpolated."""
+    return spark.read.parquet(run_device_series(read_table(spark, data_dir, "sensor_messages"), run_dir(spark, "device_series_job")))
+
+
+FORECAST_START = datetime(2026, 3, 23, tzinfo=timezone.utc)
+
+
+def run_traffic_forecast(requests: DataFrame, start: datetime, output_dir: str) -> str:
+    """Write the requests expected in each hour of the week after ``start``. Returns the table's path."""
+    path = f"{output_dir}/traffic_forecast"
+    series.hourly_forecast(requests, start).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def traffic_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual requests in each hour of the week from FORECAST_START on."""
+    path = run_traffic_forecast(read_table(spark, data_dir, "api_requests"), FORECAST_START, run_dir(spark, "traffic_forecast_job"))
+    return spark.read.parquet(path)
+
+
 @dataclass
 class BenchmarkResult:
     result_path: str

@@ -96,6 +96,11 @@ def hourly_active_devices_approx(spark: SparkSession, data_dir: str) -> DataFram
     return ops.hourly_active_devices(ops.telemetry_log(messages(spark, data_dir)))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields, value types and times seen in the devices' JSON messages."""
+    return ops.payload_field_profile(messages(spark, data_dir))
+
+
 def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = messages(spark, data_dir)
     as_of = msgs.agg(F.max("received_at")).first()[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumenflow.operators import mentions
 from lumenflow.operators import text as ops
 from lumenflow.sources.tables import read_table
 
@@ -96,6 +97,11 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.file_keywords(lines(spark, data_dir))
 
 
+def film_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of the catalog that the text files mention, with films, mentions and files."""
+    return mentions.film_mentions(read_table(spark, data_dir, "films"), lines(spark, data_dir))
+
+
 FILE_KEYWORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
 d AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM c),

@@ -15,6 +15,7 @@ PAYLOADS = [
     (CANONICAL, True), (CANONICAL + "\u0085".encode(), False), (CANONICAL + "\u2028".encode(), False),
     (CANONICAL + b"\n", True), (b'{"device_id": "\\ud800"}', True), (b'{"timestamp": 1e1000000}', True),
     (b'{"temperature": 1e99999999999999999999}', True), (b"", False), (b"\xff", False),
+    (b'{"seq": ' + b"7" * 5000 + b', "temperature": -' + b"7" * 5000 + b', "humidity": 50}', True), (b"1" * 5000, True),
 ]
 
 
@@ -31,6 +32,7 @@ def test_every_payload_is_logged_or_rejected(spark):
     assert {r.msg_id for r in telemetry.rejected_messages(df).collect()} == set(range(len(PAYLOADS))) - valid
     decoded = {r.msg_id: r for r in telemetry.decode_telemetry(df).collect()}
     assert decoded[4].device_id == "\ufffd" and decoded[5].reading_time is None and decoded[6].temperature is None
+    assert decoded[9].seq is None and decoded[9].temperature is None and decoded[9].humidity == 50.0
     assert decoded[0].seq == 1 and decoded[0].temperature == 20.0
 
 
