@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import json
+import math
 import re
 import uuid
 import zlib
@@ -32,13 +33,20 @@ MIN_REVISIT_BYTES = 1000
 BLOCK_CAPTURES = 1000
 FILE_BYTES = 256 << 20
 CACHED_BLOCKS = 64
+#: Compressed records that one task reads back; of a small archive, as little as 1 MB, so that all cores have work.
+READ_BYTES, LEAST_READ_BYTES = 64 << 20, 1 << 20
 CAPTURE_SCHEMA = "key string, page_id long, file string, offset long, length long"
-INDEX_SCHEMA = "key string, page_id long, file string, size long"
+INDEX_SCHEMA = "key string, page_id long, file string, size long, record_bytes long"
 RECORD_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
                  "url string, payload binary")
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
 
+def open_store(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a folder and the folder's path in it. Spark's names for S3, s3a and s3n, count as s3."""
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def url_key(url: str | None) -> str:
     """Sort key of a URL: host parts from the last to the first, then port, path and query. What isn't a URL with a host
     keeps its text."""
@@ -91,7 +99,8 @@ def _with_revisits(pages: DataFrame) -> DataFrame:
         F.col("size") >= MIN_REVISIT_BYTES)
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = digests.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    # As text, since pandas would turn a number column with gaps into floats, which don't hold every id.
+    return pages.join(revisits.withColumn("refers_to", F.col("refers_to").cast("string")), "page_id", "left")
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> list[dict]:
@@ -101,7 +110,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         name, out, at = None, None, 0
         for batch in batches:
@@ -113,7 +122,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
                     name, at = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(name, compression=None)
                 record = warc_record(page_id, url, (html or "").encode("utf-8", "replace"),
-                                     None if pd.isna(refers_to) else int(refers_to), date)
+                                     int(refers_to) if refers_to else None, date)
                 member = gzip.compress(record, 6, mtime=0)
                 out.write(member)
                 rows.append((url_key(url), page_id, name, at, len(member)))
@@ -123,8 +132,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
             out.close()
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = FileSystem.from_uri(folder)
-        out, at, directory, waiting = None, 0, [], []
+        store, root = open_store(folder)
+        out, at, directory, waiting, record_bytes = None, 0, [], [], 0
 
         def flush() -> None:
             nonlocal at, waiting
@@ -139,6 +148,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
                 out = store.open_output_stream(name, compression=None)
             for row in batch.itertuples(index=False, name=None):
                 waiting.append(row)
+                record_bytes += row[-1]
                 if len(waiting) == BLOCK_CAPTURES:
                     flush()
         if out is not None:
@@ -147,7 +157,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
             tail = zlib.compress(json.dumps(directory).encode())
             out.write(tail + len(tail).to_bytes(8, "big"))
             out.close()
-            yield pd.DataFrame([(*directory[0][:2], name, at + len(tail) + 8)], columns=["key", "page_id", "file", "size"])
+            yield pd.DataFrame([(*directory[0][:2], name, at + len(tail) + 8, record_bytes)],
+                               columns=["key", "page_id", "file", "size", "record_bytes"])
 
     pages = _with_revisits(pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", "html"))
     captures = f"{folder}/captures"
@@ -161,7 +172,7 @@ class ArchiveReader:
     """Finds records through the index, keeping the blocks that it used last."""
 
     def __init__(self, folder: str, index: list[dict]):
-        self.store, _ = FileSystem.from_uri(folder)
+        self.store, _ = open_store(folder)
         self.index = index
         self.firsts = [(part["key"], part["page_id"]) for part in index]
         self.files, self.directories, self.blocks = OrderedDict(), OrderedDict(), OrderedDict()
@@ -216,12 +227,16 @@ def read_archive(wanted: DataFrame, folder: str, index: list[dict]) -> DataFrame
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]
-                found = [reader.find(key, int(page_id)) for key, page_id in zip(rows["key"], rows["page_id"], strict=True)]
-                yield pd.DataFrame([x for x in found if x], columns=columns).astype({"refers_to": "Int64"})
+                found = [record for key, page_id in zip(rows["key"], rows["page_id"], strict=True)
+                         if (record := reader.find(key, int(page_id)))]
+                yield pd.DataFrame(found, columns=columns).assign(refers_to=pd.array([x["refers_to"] for x in found], "Int64"))
 
     keys = wanted.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url").mapInPandas(
         add_key, "key string, page_id long")
-    return keys.orderBy("key", "page_id").mapInPandas(read, RECORD_SCHEMA)
+    stored = sum(part["record_bytes"] for part in index)
+    tasks = max(1, math.ceil(stored / READ_BYTES),
+                min(wanted.sparkSession.sparkContext.defaultParallelism, math.ceil(stored / LEAST_READ_BYTES)))
+    return keys.repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id").mapInPandas(read, RECORD_SCHEMA)
 
 
 def documents_web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
