@@ -142,11 +142,11 @@ class Lattice:
         return totals
 
 
-def training_kinds(docs: DataFrame, learn: Column, kind: Column) -> tuple[Column, list[int]]:
+def training_kinds(docs: DataFrame, learn: Column, kind: Column, most: int = KINDS) -> tuple[Column, list[int]]:
     """The number of each document's kind, from 0, and the training documents of each number. The last number holds
-    all kinds beyond the first KINDS and documents without one."""
+    all kinds beyond the first ``most`` and documents without one."""
     found = docs.where(learn).groupBy(kind.cast("string").alias("kind")).count()
-    large = found.where("kind IS NOT NULL").orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    large = found.where("kind IS NOT NULL").orderBy(F.desc("count"), "kind").limit(most).collect()
     total = found.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     number = F.lit(len(large))
     for i, row in enumerate(large):
@@ -237,16 +237,17 @@ def own_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places / (places + OWN_WORDS_HALF), times / np.maximum(places[:-1], 1)
 
 
-def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Column | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Column | None = None,
+                    most_kinds: int = KINDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every whole text, learned from the
-    documents for which ``learn`` holds, told apart by ``kind``.
+    documents for which ``learn`` holds, told apart by ``kind``. The ``most_kinds`` largest kinds have word counts of their own.
 
     Tokens are the text's words and one end; ``base_score`` is the log10 probability under single words with one
     added to each count, ``score`` that of the lattice. A missing or empty text is an end alone. Without
     training documents nothing is known and the lattice has only the vocabulary's own scores. Rows
     that share a doc_id are scored as one text; further columns are ignored.
     """
-    number, sizes = training_kinds(docs, learn, F.lit(None) if kind is None else kind)
+    number, sizes = training_kinds(docs, learn, F.lit(None) if kind is None else kind, most_kinds)
     kinds, ends = range(len(sizes)), sum(sizes)
     words = word_counts(docs, learn, number, len(sizes))
     row = words.agg(*(F.coalesce(f, F.lit(0)) for name in ("n", *(f"n_{i}" for i in kinds))
@@ -280,33 +281,32 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str, kind: Colum
                 own, before = own_words(mine)
                 at, repeated = at[here], own[:-1] * before
                 likely = repeated[here, None] + (1 - own[:-1][here, None]) * chance[at]
-                # The first use of a word outside the table gets its own share after the join.
-                others = np.where(before == 0, 1 - own[:-1], repeated)[~here]
-                score = np.log10(likely).sum(axis=0) + np.log10(others).sum() + math.log10(1 - own[-1]) + end_scores
+                score = np.log10(likely).sum(axis=0) + math.log10(1 - own[-1]) + end_scores
                 totals.append((doc_id, len(mine) + 1, len(at) + (ends > 0), base[at].sum() + end_base, *score))
-                key, times = np.unique(mine[~here], return_counts=True)
-                rare.append((np.full(len(key), doc_id), key, times))
+                # Words outside the table get the model's share after the join.
+                rare.append((np.full(np.count_nonzero(~here), doc_id), mine[~here], repeated[~here], 1 - own[:-1][~here]))
             yield pd.DataFrame(totals, columns=["doc_id", "n_tokens", "n_known", "base", *scores]).assign(
-                word_key=None, times=None)
+                word_key=None, repeated=None, fresh=None)
             if rare:
-                frame = pd.DataFrame(dict(zip(("doc_id", "word_key", "times"), map(np.concatenate, zip(*rare)), strict=True)))
+                frame = pd.DataFrame(dict(zip(("doc_id", "word_key", "repeated", "fresh"), map(np.concatenate, zip(*rare)), strict=True)))
                 yield frame.assign(**dict.fromkeys(["n_tokens", "n_known", "base", *scores]))
 
     schema = "doc_id long, n_tokens long, n_known long, base double, " + "".join(
-        f"{name} double, " for name in scores) + "word_key long, times long"
+        f"{name} double, " for name in scores) + "word_key long, repeated double, fresh double"
     found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, schema), "text-parts")
     n = F.coalesce(F.col("n"), F.lit(0))
     spelled = SHARED * n / max(tokens, 1) + (1 - SHARED) * F.exp("spelled")
 
-    def first_use(i: int) -> Column:
+    def one_use(i: int) -> Column:
         share = F.greatest(F.col(f"n_{i}") - DISCOUNT, F.lit(0.0)) / float(of_kind[i]) + float(free[i]) * spelled
         # Very long unknown words are too unlikely for a double before the logarithm.
         tiny = math.log10(free[i] * (1 - SHARED)) + F.col("spelled") / math.log(10)
-        return F.when(share > 1e-290, F.log10(share)).otherwise(tiny).alias(f"score_{i}")
+        return F.when((F.col("repeated") > 0) | (share > 1e-290), F.log10(F.col("repeated") + F.col("fresh") * share)).otherwise(
+            F.log10("fresh") + tiny).alias(f"score_{i}")
 
-    rare = found.where("word_key IS NOT NULL").select("doc_id", "word_key", "times").join(words, "word_key", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * (F.log10(n + 1) - floor)).alias("base"), *(first_use(i) for i in kinds))
+    rare = found.where("word_key IS NOT NULL").select("doc_id", "word_key", "repeated", "fresh").join(words, "word_key", "left").select(
+        "doc_id", F.lit(0).cast("long").alias("n_tokens"), (n > 0).cast("long").alias("n_known"),
+        (F.log10(n + 1) - floor).alias("base"), *(one_use(i) for i in kinds))
     every = found.where("word_key IS NULL").select(rare.columns).unionByName(rare)
     sums = every.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in rare.columns[1:]))
     best = F.array_max(F.array(*scores))
