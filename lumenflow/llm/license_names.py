@@ -18,6 +18,21 @@ _ARTICLES = re.compile(r"(?:(?:the |an? |both |either )*(?:terms|conditions|term
 _NEXT = re.compile(r" (?:and or|or|and) (?:the |an? )?")
 
 
+#: Names of usual licenses in notices of one line, short and in full.
+NOTICE_NAMES = (
+    "gpl", "lgpl", "agpl", "gnu gpl", "gnu lgpl", "gnu agpl", "gnu general public license", "gnu lesser general public license",
+    "gnu library general public license", "gnu affero general public license", "general public license", "gfdl",
+    "gnu free documentation license", "cc by", "cc by nc", "cc by sa", "cc by nd", "cc by nc sa", "cc by nc nd",
+    "a creative commons", "creative commons attribution", "creative commons zero", "cc0", "apache", "apache license",
+    "apache software license", "mozilla public license", "mpl", "eclipse public license", "epl", "european union public license",
+    "eupl", "common development and distribution license", "cddl", "boost software license", "bsl", "artistic license",
+    "sil open font license", "open font license", "ofl", "open database license", "odbl", "python software foundation license",
+    "psf license", "0bsd", "zero clause bsd", "3 clause bsd", "2 clause bsd", "new bsd", "modified bsd", "revised bsd",
+    "simplified bsd", "three clause bsd", "two clause bsd", "bsd", "bsd license", "freebsd license", "mit", "mit license",
+    "expat license", "isc", "isc license", "zlib", "zlib license", "unlicense", "wtfpl",
+)
+
+
 def _versioned(family: str) -> Callable[[re.Match], str]:
     def name(found: re.Match) -> str:
         version = found["version"]
@@ -76,8 +91,8 @@ def _name_at(line: str, at: int) -> tuple[str, int] | None:
     return max(found, key=lambda x: x[0])[::-1] if found else None
 
 
-def named_licenses(words: list[str]) -> Iterator[tuple[str, int]]:
-    """(license, first word of its notice) of every notice, in order."""
+def named_licenses(words: list[str]) -> Iterator[tuple[str, int, int]]:
+    """(license, first word of its notice, last word of its name) of every notice, in order."""
     line = " ".join(words)
     for cue in _CUE.finditer(line):
         at = cue.start()
@@ -92,7 +107,7 @@ def named_licenses(words: list[str]) -> Iterator[tuple[str, int]]:
             license_, end = found
             # Without a word that grants something, "under MIT" may speak of the institute.
             if sure or "licen" in line[name_at:end]:
-                yield license_, line.count(" ", 0, begin)
+                yield license_, line.count(" ", 0, begin), line.count(" ", 0, end)
             if not (more := _NEXT.match(line, end)):
                 break
             name_at = more.end()

@@ -3,7 +3,8 @@
 A text is cut into overlapping windows of shingles, in one size per size class of the templates, so that some window
 holds any notice whole. MinHash bands of one row each retrieve the templates that may be in a window; there are as many
 bands as it takes to miss a notice with a probability below MISS. Retrieved templates are then checked exactly, by the share
-of their shingles that the window holds. Notices of one line are too short for that and are read as a phrase and a name.
+of their shingles that the window holds. Notices of one line have templates of their own, with pairs of words as shingles.
+Where one of them is found, the line is read for the exact name and version, which so few words don't tell apart.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.llm.license_names import named_licenses
+from lumenflow.llm.license_names import NOTICE_NAMES, named_licenses
 from lumenflow.llm.words import SHINGLE_WORDS, WordHashes, mix, run_hashes
 from lumenflow.sources.tables import table_path
 
 MIN_CONTAINMENT = 0.75
 MISS = 1e-6
 FOUND_SCHEMA = "doc_id long, license string, containment double, position long"
+NOTICE_SHINGLE_WORDS = 2
 _WORDS = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
+_PARTS = re.compile(r"[^\W_]+")
 
 #: Headers and terms of usual licenses, by SPDX identifier and form. The words in braces tell a license from its relatives:
 #: without them, nothing is found.
@@ -67,19 +70,24 @@ TEMPLATES = {
         modify, publish, use, compile, sell, or distribute this software""",
 }
 
+#: One-line notices: what comes before a license's name, and the name.
+NOTICES = {f"{before} {name}": f"{before} {name}" for name in NOTICE_NAMES
+           for before in ("under", "under the", "license", "license identifier")} | {
+    "Creative Commons address": "creativecommons org licenses by"}
+
 
 def notice_words(text: str | None) -> list[str]:
     """Lower-cased words of a text without the punctuation around them."""
     return _WORDS.findall(text.lower()) if text else []
 
 
-def word_shingles(words: list[str], hashes: WordHashes) -> np.ndarray:
-    return run_hashes(hashes.of([w.encode("utf-8", "replace") for w in words]), SHINGLE_WORDS)
+def word_shingles(words: list[str], hashes: WordHashes, length: int = SHINGLE_WORDS) -> np.ndarray:
+    return run_hashes(hashes.of([w.encode("utf-8", "replace") for w in words]), length)
 
 
-def notice_shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+def notice_shingles(text: str | None, hashes: WordHashes, length: int = SHINGLE_WORDS) -> np.ndarray:
     """Shingles of a text in order."""
-    return word_shingles(notice_words(text), hashes)
+    return word_shingles(notice_words(text), hashes, length)
 
 
 def decisive_shingles(template: str, hashes: WordHashes) -> list[np.ndarray]:
@@ -96,11 +104,11 @@ def decisive_shingles(template: str, hashes: WordHashes) -> list[np.ndarray]:
 class TemplateIndex:
     """MinHash bands of the templates, by size class."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], length: int = SHINGLE_WORDS):
         hashes = WordHashes()
-        self.shingles = {name: np.unique(notice_shingles(text, hashes)) for name, text in templates.items()}
+        self.shingles = {name: np.unique(notice_shingles(text, hashes, length)) for name, text in templates.items()}
         if short := [name for name, shingles in self.shingles.items() if not len(shingles)]:
-            raise ValueError(f"templates of fewer than {SHINGLE_WORDS} words: {short}")
+            raise ValueError(f"templates of fewer than {length} words: {short}")
         self.decisive = {name: decisive_shingles(text, hashes) for name, text in templates.items()}
         classes: dict[int, list[str]] = {}
         for name, shingles in self.shingles.items():
@@ -116,6 +124,7 @@ class TemplateIndex:
             owner = np.repeat(np.arange(len(names)), bands)
             order = np.argsort(keys)
             self.classes.append((size, bands, names, keys[order], owner[order]))
+        self.used = np.unique(np.concatenate(list(self.shingles.values())))
 
     @staticmethod
     def band_hashes(shingles: np.ndarray, bands: int) -> np.ndarray:
@@ -131,13 +140,25 @@ class TemplateIndex:
     def find(self, shingles: np.ndarray) -> list[tuple[str, float, int]]:
         """(template, containment, first word) of the templates in a text, each at its best window."""
         best: dict[str, tuple[float, int]] = {}
-        if not len(shingles):
-            return []
-        least, width = self.band_hashes(shingles, max(bands for _, bands, *_ in self.classes)), 1
+        for name, share, place, _ in self.matches(shingles):
+            if share > best.get(name, (0, 0))[0]:
+                best[name] = (share, place)
+        return [(name, share, place) for name, (share, place) in best.items()]
+
+    def matches(self, shingles: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
+        """(template, containment, first shingle, last shingle) of every window that holds a template."""
+        at = np.minimum(np.searchsorted(self.used, shingles), len(self.used) - 1)
+        at = np.flatnonzero(self.used[at] == shingles)
+        if not len(at):
+            return
+        # Only blocks with a shingle of some template can share a least hash with one. The last is filled up with its end.
+        largest = self.classes[-1][0]
+        live = np.unique(at // largest)
+        taken = np.minimum((live[:, None] * largest + np.arange(largest)).ravel(), len(shingles) - 1)
+        least, width = self.band_hashes(shingles[taken], max(bands for _, bands, *_ in self.classes)), 1
         for size, bands, names, keys, owner in self.classes:
             while width < size:
-                last = least[:, -1:] if least.shape[1] % 2 else least[:, :0]
-                least, width = np.concatenate([np.minimum(least[:, :-1:2], least[:, 1::2]), last], axis=1), 2 * width
+                least, width = np.minimum(least[:, ::2], least[:, 1::2]), 2 * width
             blocks = self.keys(least[:bands])
             at = np.minimum(np.searchsorted(keys, blocks), len(keys) - 1)
             hits = keys[at] == blocks
@@ -145,25 +166,45 @@ class TemplateIndex:
             for block in np.flatnonzero(hits.any(axis=0)):
                 found = {int(o) for key in blocks[hits[:, block], block]
                          for o in owner[np.searchsorted(keys, key):np.searchsorted(keys, key, side="right")]}
-                for first in {max(0, block - 1) * size, block * size}:
+                place = int(live[block * size // largest]) * largest + block * size % largest
+                for first in {max(0, place - size), place}:
                     window = shingles[first:first + 2 * size]
                     for name in (names[o] for o in found):
                         mine = self.shingles[name]
                         places = np.flatnonzero(np.isin(window, mine))
                         share = len(np.unique(window[places])) / len(mine)
-                        if (share >= MIN_CONTAINMENT and share > best.get(name, (0, 0))[0]
-                                and all(np.isin(group, window).any() for group in self.decisive[name])):
-                            best[name] = (share, int(first + places[0]))
-        return [(name, share, place) for name, (share, place) in best.items()]
-
-
-def find_notices(text: str | None, index: TemplateIndex, hashes: WordHashes) -> list[tuple[str, float, int]]:
-    """(license, containment, first word) of the notices of any length in a text."""
-    words = notice_words(text)
-    named: dict[str, int] = {}
-    for name, place in named_licenses(words):
-        named.setdefault(name, place)
-    return [(name, 1.0, place) for name, place in named.items()] + index.find(word_shingles(words, hashes))
+                        if share >= MIN_CONTAINMENT and all(np.isin(group, window).any() for group in self.decisive[name]):
+                            yield name, share, int(first + places[0]), int(first + places[-1])
+
+
+class LicenseIndex:
+    """The templates of long notices and those of one line."""
+
+    def __init__(self, templates: dict[str, str] = TEMPLATES, notices: dict[str, str] = NOTICES):
+        self.long = TemplateIndex(templates)
+        self.short = TemplateIndex(notices, NOTICE_SHINGLE_WORDS)
+
+    def short_notices(self, words: list[str], hashes: WordHashes) -> Iterator[tuple[str, float, int]]:
+        """(license, containment, first word) of the one-line notices. A notice has the containment of the best template in it."""
+        found = list(self.short.matches(word_shingles(_PARTS.findall(" ".join(words)), hashes, NOTICE_SHINGLE_WORDS)))
+        if not found:
+            return
+        word_of = np.repeat(np.arange(len(words)), [len(_PARTS.findall(word)) for word in words])
+        share, first, last = np.array([match[1:] for match in found]).T
+        first, last = word_of[first.astype(int)], word_of[last.astype(int) + NOTICE_SHINGLE_WORDS - 1]
+        for name, begin, end in named_licenses(words):
+            here = share[(first <= end) & (last >= begin)]
+            if len(here):
+                yield name, float(here.max()), begin
+
+    def find(self, text: str | None, hashes: WordHashes) -> list[tuple[str, float, int]]:
+        """(license, containment, first word) of the notices of any length in a text, each at its best place."""
+        words = notice_words(text)
+        named: dict[str, tuple[float, int]] = {}
+        for name, share, place in self.short_notices(words, hashes):
+            if share > named.get(name, (0, 0))[0]:
+                named[name] = (share, place)
+        return [(name, *found) for name, found in named.items()] + self.long.find(word_shingles(words, hashes))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -173,13 +214,13 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     word at which the best match begins, the earliest among equals. Missing and empty texts hold no notice, repeated
     rows give repeated results and further columns are ignored.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+    index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame([(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                                for found in find_notices(text, index.value, hashes)],
+                                for found in index.value.find(text, hashes)],
                                columns=["doc_id", "license", "containment", "position"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, FOUND_SCHEMA)

@@ -263,11 +263,28 @@ def test_licenses_inside_long_texts():
     ("He studied under MIT professors and was licensed to drive under the old law.", set()),
 ])
 def test_licenses_in_usual_wordings(notice, licenses):
-    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
-    found = license_scan.find_notices("Some words before. " + notice + " And after.", index, WordHashes())
+    found = license_scan.LicenseIndex().find("Some words before. " + notice + " And after.", WordHashes())
     assert {name for name, *_ in found} == licenses
 
 
+def test_containment_equals_brute_force():
+    rng, hashes = random.Random(12), WordHashes()
+    changed = lambda text: " ".join(w if rng.random() > 0.04 else "other" for w in text.replace("{", "").replace("}", "").split())
+    for templates, length in ((license_scan.TEMPLATES, 5), (license_scan.NOTICES, 2)):
+        index, some = license_scan.TemplateIndex(templates, length), rng.sample(sorted(templates), min(20, len(templates)))
+        text = " ".join("filler " * rng.randint(0, 70) + changed(templates[name]) for name in some)
+        shingles, expected = license_scan.notice_shingles(text, hashes, length), {}
+        for size, _, names, *_ in index.classes:
+            for name in names:
+                mine = set(index.shingles[name].tolist())
+                for first in range(0, len(shingles), size):
+                    window = shingles[first:first + 2 * size]
+                    share = len(mine & set(window.tolist())) / len(mine)
+                    if share >= 0.75 and all(np.isin(group, window).any() for group in index.decisive[name]):
+                        expected[name] = max(share, expected.get(name, 0))
+        assert {name: share for name, share, _ in index.find(shingles)} == expected and len(expected) > 5
+
+
 def test_edited_counts_equal_a_new_encoding():
     rng = random.Random(1)
     counter = edited_counts.TokenCounter(edited_counts.default_ranks())
