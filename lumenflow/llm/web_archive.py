@@ -26,6 +26,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenflow.llm.memory import tidy
 from lumenflow.session import run_dir
 from lumenflow.sources.tables import table_path
 
@@ -109,6 +110,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
     Returns the index: the first key of each index file, in order. An attempt that fails leaves files that no index names.
     """
 
+    @tidy
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
@@ -131,6 +133,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
         if out is not None:
             out.close()
 
+    @tidy
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = open_store(folder)
         out, at, directory, waiting, record_bytes = None, 0, [], [], 0
@@ -221,6 +224,7 @@ def read_archive(wanted: DataFrame, folder: str, index: list[dict]) -> DataFrame
         for batch in batches:
             yield pd.DataFrame({"key": batch["url"].map(url_key), "page_id": batch["page_id"]})
 
+    @tidy
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = ArchiveReader(folder, index)
         columns = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
