@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import pathlib
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.operators import mentions, series, telemetry
 from lumenflow.plans import jobs
+from lumenflow.session import checkpoint_root
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -88,6 +90,21 @@ def test_mentions_equal_brute_force(spark):
     assert any(len(title.split()) > mentions.GRAM_WORDS for title in expected)
 
 
+def test_lines_without_titles_are_neither_stored_nor_compared(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=9))
+    lines = spark.createDataFrame([(i, "f", " ".join(word() for _ in range(30))) for i in range(2000)] + [(2000, "f", "On the quiet sea at night, again")],
+                                  "line_id long, file_name string, line string")
+    titles = ["Quiet sea", "the quiet sea at night", "Sea of fog"] + [f"{word()} {word()}" for _ in range(500)]
+    stored = lambda: set(pathlib.Path(checkpoint_root(spark)).rglob("*.parquet"))
+    before = stored()
+    found = mentions.film_mentions(spark.createDataFrame([(t,) for t in titles], "title string"), lines).collect()
+    assert {(r.title, r.n_mentions) for r in found} == {("quiet sea", 1), ("the quiet sea at night", 1)}
+    assert sum(f.stat().st_size for f in stored() - before if f.is_file()) < 100_000
+    plain = spark.createDataFrame([(t.lower(),) for t in titles], "title string")
+    assert 2 <= mentions.possible_mentions(plain, lines).count() < 1000
+
+
 def test_payload_fields(spark):
     reading = {"device_id": "d", "seq": 1, "temperature": 20, "humidity": 5e1, "voltage": 5.0, "timestamp": 1772500000.5}
     payloads = [json.dumps(reading), json.dumps(reading, indent=1), '{"a": {"b/~": [{"x": 1}]}, "a": {"b/~": NaN}}', "{}", "[1]", "{", '{"seq": null, "on": true}']
