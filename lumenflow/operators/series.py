@@ -27,29 +27,29 @@ def hourly_series(rd: DataFrame, first: datetime, last: datetime, fields: tuple[
     A field is NULL before its first and after its last known value, and hours without any value have no row. Readings of
     a device at the same time count as one with their mean; missing values and readings without a time are passed over."""
     points = (rd.filter(F.col("reading_time").isNotNull())
-              .groupBy("device_id", F.unix_micros("reading_time").alias("at")).agg(*[F.avg(f).alias(f) for f in fields])
-              .select("device_id", "at", F.explode(F.array(*[
-                  F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("_p"))
-              .select("device_id", "at", "_p.*").filter(F.col("value").isNotNull()))
+              .groupBy("device_id", F.unix_micros("reading_time").alias("at")).agg(*[F.avg(f).alias(f) for f in fields]))
+    known = {f: F.when(F.col(f).isNotNull(), F.col("at")) for f in fields}
     # The end of the hour in which a reading lies is the first grid time that it can't come after.
-    point = F.struct("at", "value")
-    ends = points.groupBy("device_id", "field", (-_floor_hour(-F.col("at"))).alias("grid")).agg(
-        F.min(point).alias("head"), F.max(point).alias("tail"))
-    ahead = Window.partitionBy("device_id", "field").orderBy("grid")
-    spans = ends.select("device_id", "field", "grid", "tail", F.lead("grid").over(ahead).alias("until"),
-                        F.lead("head").over(ahead).alias("next"))
+    hours = points.groupBy("device_id", (-_floor_hour(-F.col("at"))).alias("grid")).agg(*[c for f, at in known.items() for c in (
+        F.min(at).alias(f"{f}_head_at"), F.min_by(f, at).alias(f"{f}_head"), F.max(at).alias(f"{f}_tail_at"), F.max_by(f, at).alias(f"{f}_tail"))])
+    ahead, back = [Window.partitionBy("device_id").orderBy(order) for order in (F.asc("grid"), F.desc("grid"))]
+    later = back.rowsBetween(Window.unboundedPreceding, -1)
+    # Up to the next hour with readings, each field lies between its last value so far and its first one after that.
+    spans = hours.select("device_id", "grid", F.lead("grid").over(ahead).alias("until"), *[c for f in fields for c in (
+        *[F.last(f"{f}_{end}", ignorenulls=True).over(ahead.rowsBetween(Window.unboundedPreceding, 0)).alias(f"{f}_{end}") for end in ("tail_at", "tail")],
+        *[F.last(f"{f}_{end}", ignorenulls=True).over(later).alias(f"{f}_next{end[4:]}") for end in ("head_at", "head")])])
     low = -_floor_hour(-F.unix_micros(F.lit(first).cast("timestamp")))
     high = _floor_hour(F.unix_micros(F.lit(last).cast("timestamp")))
-    # From a group's last reading to the next group's first one: its own grid time, and those of the empty hours after it.
     begin, end = F.greatest("grid", low), F.least(F.coalesce(F.col("until") - HOUR_US, F.col("grid")), high)
     at_grid = F.explode(F.when(begin <= end, F.sequence(begin, end, F.lit(HOUR_US)))).alias("at")
-    part = (F.col("at") - F.col("tail.at")) / (F.col("next.at") - F.col("tail.at"))
-    value = F.when(F.col("at") == F.col("tail.at"), F.col("tail.value")).otherwise(
-        F.col("tail.value") + (F.col("next.value") - F.col("tail.value")) * part)
-    return (spans.select("device_id", "field", "tail", "next", at_grid)
-            .select("device_id", "field", "at", value.alias("value")).filter(F.col("value").isNotNull())
-            .groupBy("device_id", F.timestamp_micros("at").alias("grid_time"))
-            .agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]))
+
+    def value(f: str) -> Column:
+        tail_at, tail, next_at, next_value = [F.col(f"{f}_{end}") for end in ("tail_at", "tail", "next_at", "next")]
+        part = (F.col("at") - tail_at) / (next_at - tail_at)
+        return F.when(F.col("at") == tail_at, tail).otherwise(tail + (next_value - tail) * part)
+
+    return (spans.select("*", at_grid).select("device_id", F.timestamp_micros("at").alias("grid_time"), *[value(f).alias(f) for f in fields])
+            .filter(F.coalesce(*fields).isNotNull()))
 
 
 def hourly_forecast(requests: DataFrame, start: datetime, days: int = 7) -> DataFrame:

@@ -48,6 +48,14 @@ def test_hourly_series_equals_interpolation(spark):
             assert r[field] == pytest.approx(expected[r.device_id, r.grid_time.timestamp()].get(field))
 
 
+def test_hourly_series_sorts_and_shuffles_only_hours(spark, capsys):
+    readings = spark.createDataFrame([("a", _at(1), 1.0, 2.0, 3.0)], "device_id string, reading_time timestamp, temperature double, humidity double, voltage double")
+    series.hourly_series(readings, _at(0), _at(5)).explain()
+    plan = capsys.readouterr().out
+    # Readings are dealt out by time and by hour, and their hours by device.
+    assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_forecast_ignores_load_tests_and_later_requests(spark):
     # Ten requests an hour by day, two by night, twice as many on the weekday of day 3; a burst on day 9.
     count = lambda hour: (10 if hour % 24 > 7 else 2) * (2 if hour // 24 % 7 == 3 else 1) + (500 if hour == 9 * 24 + 15 else 0)
